@@ -26,9 +26,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[s
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key_names = [f"_k{i}" for i in range(len(key_cols))]
-    ranked = df.select(*[c.alias(n) for c, n in zip(key_cols, key_names)], *order, *identity)
+    ranked_cols = list(dict.fromkeys([*order, *identity]))
+    ranked = df.select(*[c.alias(n) for c, n in zip(key_cols, key_names)], *ranked_cols)
     winners = (ranked.groupBy(*key_names)
-               .agg(F.min(F.struct(*order, *identity)).alias("_w"))
+               .agg(F.min(F.struct(*ranked_cols)).alias("_w"))
                .select(*[F.col(f"_w.{c}").alias(c) for c in identity]))
     return df.join(winners, on=list(identity), how="left_semi")
 
