@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from jobstream.functions.text import first_chars, is_true
 
-ACTIVE = is_true("is_active")
-UNKNOWN = F.col("organization_type") == "unknown"
+def _active():
+    return is_true("is_active")
+
+
+def _unknown():
+    return F.col("organization_type") == "unknown"
 
 
 def fingerprint_coverage(jobs: DataFrame) -> DataFrame:
@@ -25,23 +29,23 @@ def fingerprint_coverage(jobs: DataFrame) -> DataFrame:
 
 def jobs_by_country(jobs: DataFrame, top: int = 20) -> DataFrame:
     country = F.coalesce(F.upper(F.col("location_country")), F.lit("NULL/EMPTY"))
-    return (jobs.filter(ACTIVE).groupBy(country.alias("country")).agg(F.count(F.lit(1)).alias("job_count"))
+    return (jobs.filter(_active()).groupBy(country.alias("country")).agg(F.count(F.lit(1)).alias("job_count"))
             .orderBy(F.col("job_count").desc(), F.col("country")).limit(top))
 
 
 def jobs_by_source(jobs: DataFrame) -> DataFrame:
-    return (jobs.filter(ACTIVE).groupBy("source").agg(F.count(F.lit(1)).alias("job_count"))
+    return (jobs.filter(_active()).groupBy("source").agg(F.count(F.lit(1)).alias("job_count"))
             .orderBy(F.col("job_count").desc(), F.col("source")))
 
 
 def unknowns_by_source(jobs: DataFrame) -> DataFrame:
-    return (jobs.filter(ACTIVE & UNKNOWN).groupBy("source").agg(F.count(F.lit(1)).alias("unknown_count"))
+    return (jobs.filter(_active() & _unknown()).groupBy("source").agg(F.count(F.lit(1)).alias("unknown_count"))
             .orderBy(F.col("unknown_count").desc(), F.col("source")))
 
 
 def unknown_share_by_source(jobs: DataFrame) -> DataFrame:
     """Active unknowns per source and their percentage of all active unknowns (one decimal)."""
-    counts = jobs.filter(ACTIVE & UNKNOWN).groupBy("source").agg(F.count(F.lit(1)).alias("unknown_count"))
+    counts = jobs.filter(_active() & _unknown()).groupBy("source").agg(F.count(F.lit(1)).alias("unknown_count"))
     # The grouped result has one row per source, so a global window over it is tiny.
     total = F.sum("unknown_count").over(Window.partitionBy())
     pct = F.round(F.col("unknown_count").cast("decimal(20,0)") * F.lit(100) / total, 1).cast("double")
@@ -51,19 +55,19 @@ def unknown_share_by_source(jobs: DataFrame) -> DataFrame:
 
 def top_unknown_orgs(jobs: DataFrame, top: int = 40) -> DataFrame:
     org = F.col("organization")
-    return (jobs.filter(ACTIVE & UNKNOWN & org.isNotNull() & (org != ""))
+    return (jobs.filter(_active() & _unknown() & org.isNotNull() & (org != ""))
             .groupBy("organization").agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy(F.col("cnt").desc(), F.col("organization")).limit(top))
 
 
 def top_unknown_orgs_by_source(jobs: DataFrame, top: int = 60) -> DataFrame:
-    return (jobs.filter(ACTIVE & UNKNOWN & F.col("source").isin("jooble", "adzuna"))
+    return (jobs.filter(_active() & _unknown() & F.col("source").isin("jooble", "adzuna"))
             .groupBy("source", "organization").agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy(F.col("source"), F.col("cnt").desc(), F.col("organization").asc_nulls_last()).limit(top))
 
 
 def sample_unknowns(jobs: DataFrame, source: str, n: int = 20) -> DataFrame:
-    return (jobs.filter(ACTIVE & UNKNOWN & (F.col("source") == source))
+    return (jobs.filter(_active() & _unknown() & (F.col("source") == source))
             .select("id", "title", "organization", "location_state",
                     first_chars("description", 120).alias("desc_snippet"))
             .orderBy("id").limit(n))
@@ -79,14 +83,14 @@ def job_stats(jobs: DataFrame, sync_log: DataFrame, as_of, top_states: int = 15)
     close = F.col("closing_date")
     totals = jobs.agg(
         F.count(F.lit(1)).alias("total"),
-        F.count_if(ACTIVE).alias("active"),
-        F.count_if(ACTIVE & (close >= now) & (close <= now + F.expr("INTERVAL 7 DAYS"))).alias("soon"),
+        F.count_if(_active()).alias("active"),
+        F.count_if(_active() & (close >= now) & (close <= now + F.expr("INTERVAL 7 DAYS"))).alias("soon"),
     )
     totals_long = totals.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.lit(None).cast("string").alias("key"), F.col(c).alias("value"))
         for m, c in (("total", "total"), ("active", "active"), ("closing_within_7_days", "soon"))
     ])))
-    active = jobs.filter(ACTIVE).select("source", "organization_type", "location_state")
+    active = jobs.filter(_active()).select("source", "organization_type", "location_state")
     grouped = (active.groupingSets([["source"], ["organization_type"], ["location_state"]],
                                    "source", "organization_type", "location_state")
                .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("value")))

@@ -67,7 +67,7 @@ POST_SYNC_PASSES = [
 ]
 
 
-def _changed(before: str, after: str) -> F.Column:
+def _changed(before: str, after: str):
     return ~F.col(before).eqNullSafe(F.col(after))
 
 
