@@ -92,3 +92,28 @@ def board_regex_filter(jobs: DataFrame, pattern: str) -> DataFrame:
         t = F.col(c).rlike(pattern)
         hit = t if hit is None else (hit | t)
     return jobs.filter(_active() & hit).select("id")
+
+
+# Reference SQL (DuckDB) for board queries with their default parameters, over the tables as views.
+BOARD_CLOSING_SOON_SQL = """
+SELECT id, closing_date FROM jobs
+WHERE is_active AND closing_date >= TIMESTAMPTZ '2024-01-15 00:00:00+00'
+  AND closing_date <= TIMESTAMPTZ '2024-01-15 00:00:00+00' + INTERVAL 7 DAY
+"""
+
+BOARD_TEXT_SEARCH_SQL = """
+SELECT id, title, organization FROM jobs
+WHERE is_active AND (contains(lower(title), 'analyst') OR contains(lower(organization), 'analyst'))
+"""
+
+BOARD_FACET_FILTER_SQL = """
+SELECT id FROM jobs
+WHERE is_active AND location_state IN ('IL', 'Illinois') AND organization_type IN ('state', 'local')
+"""
+
+BOARD_PAGE_SQL = """
+WITH a AS (SELECT * FROM jobs WHERE is_active),
+     p AS (SELECT id, salary_max, row_number() OVER (ORDER BY salary_max DESC NULLS LAST, id) AS r FROM a)
+SELECT CAST(r - 50 AS INTEGER) AS pos, id, salary_max, (SELECT count(*) FROM a) AS total
+FROM p WHERE r BETWEEN 51 AND 75
+"""

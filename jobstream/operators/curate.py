@@ -286,3 +286,68 @@ def deactivate_missing_country(jobs: DataFrame) -> DataFrame:
 def expire_jobs(jobs: DataFrame, as_of) -> DataFrame:
     """Deactivate active rows whose closing date is before ``as_of``; NULL never expires."""
     return deactivate_where(jobs, F.col("closing_date") < F.lit(as_of).cast("timestamp"))
+
+
+# Reference SQL (DuckDB) for the table-wide soft deletes, over the tables as views.
+EXPIRE_JOBS_SQL = """
+SELECT id, CASE WHEN is_active AND closing_date < TIMESTAMPTZ '2024-01-15 00:00:00+00' THEN false
+                ELSE is_active END AS is_active,
+       coalesce(is_active AND closing_date < TIMESTAMPTZ '2024-01-15 00:00:00+00', false) AS changed
+FROM jobs
+"""
+
+DEACTIVATE_MISSING_COUNTRY_SQL = """
+SELECT id, CASE WHEN c THEN false ELSE is_active END AS is_active, c AS changed
+FROM (SELECT *, coalesce(is_active AND location_state = '' AND location_country IS NULL, false) AS c FROM jobs)
+"""
+
+DEACTIVATE_NAMED_ORGS_SQL = """
+SELECT id, CASE WHEN c THEN false ELSE is_active END AS is_active, c AS changed
+FROM (SELECT *, coalesce(organization_type = 'unknown' AND is_active AND organization IN (
+  'TravelNurseSource', 'LocumJobsNetwork', 'LocumJobsOnline', 'CompHealth', 'DocGo', 'Allied Universal',
+  'Allied Universal Inc', 'Inter-Con Security', 'EY', 'Fidelity Investments', 'Citigroup', 'SMBC Group',
+  'TD Bank', 'Compass Inc', 'ClearanceJobs', 'Clearance Jobs', 'Booz Allen Hamilton',
+  'General Dynamics Information Technology', 'Leidos', 'AECOM', 'Serco', 'ProSidian Consulting', 'Genesis10',
+  'MedStar Health', 'Optum', 'Adventist HealthCare', 'AMR', 'Equity Lifestyle Properties',
+  'InSite Real Estate LLC', 'Headway', 'DiversityJobs', 'DiversityJobs Inc', 'Confidential'), false) AS c
+FROM jobs)
+"""
+
+DEACTIVATE_UNLOCATED_SQL = """
+SELECT id, CASE WHEN c THEN false ELSE is_active END AS is_active, c AS changed
+FROM (SELECT *, coalesce(organization_type = 'unknown' AND is_active AND source IN ('jooble', 'adzuna')
+                         AND (location_state IS NULL OR location_state = '')
+                         AND (location_city IS NULL OR location_city = '') AND is_remote = false, false) AS c
+      FROM jobs)
+"""
+
+DEACTIVATE_REMAINING_FEEDS_SQL = """
+SELECT id, CASE WHEN c THEN false ELSE is_active END AS is_active, c AS changed
+FROM (SELECT *, coalesce(organization_type = 'unknown' AND is_active
+        AND source IN ('themuse', 'arbeitnow', 'google_jobs')
+        AND NOT (description ILIKE '%government%' OR description ILIKE '%public sector%'
+                 OR description ILIKE '%nonprofit%' OR description ILIKE '%501(c)%'
+                 OR description ILIKE '%federal%' OR description ILIKE '%municipal%'
+                 OR organization ILIKE '%government%' OR organization ILIKE '%public%'
+                 OR organization ILIKE '%county%' OR organization ILIKE '%city of%'
+                 OR organization ILIKE '%nonprofit%'), false) AS c
+      FROM jobs)
+"""
+
+CLEANUP_NON_US_JOBS_SQL = """
+SELECT id, CASE WHEN c THEN false ELSE is_active END AS is_active, c AS changed
+FROM (SELECT *, coalesce(is_active AND (
+        (location_country IS NOT NULL AND location_country <> ''
+         AND upper(location_country) NOT IN ('US', 'USA', 'UNITED STATES', 'UNITED STATES OF AMERICA'))
+        OR ((location_city ILIKE '%london%' OR location_city ILIKE '%manchester%'
+             OR location_city ILIKE '%birmingham%' OR location_city ILIKE '%edinburgh%'
+             OR location_city ILIKE '%glasgow%' OR location_city ILIKE '%toronto%'
+             OR location_city ILIKE '%vancouver%' OR location_city ILIKE '%montreal%'
+             OR location_city ILIKE '%ottawa%' OR location_city ILIKE '%calgary%'
+             OR location_city ILIKE '%sydney%' OR location_city ILIKE '%melbourne%'
+             OR location_city ILIKE '%brisbane%' OR location_city ILIKE '%berlin%'
+             OR location_city ILIKE '%paris%' OR location_city ILIKE '%amsterdam%'
+             OR location_city ILIKE '%dublin%')
+            AND (location_state IS NULL OR location_state = ''))), false) AS c
+      FROM jobs)
+"""

@@ -100,3 +100,44 @@ def duplicate_cluster_report(jobs: DataFrame) -> DataFrame:
     ).filter(F.col("members") >= 2))
     return (groups.select("key", "members", "sources", "organizations", F.col("_best.id").alias("kept_id"))
             .orderBy(F.col("members").desc(), F.col("key")))
+
+
+# Reference SQL (DuckDB) for the keys and the cross-source dedups, over the tables as views.
+TITLE_STATE_KEY_SQL = """
+SELECT id, md5(regexp_replace(lower(coalesce(title, '')), '[^a-z0-9 ]', '', 'g') || '|'
+               || lower(coalesce(location_state, ''))) AS key
+FROM jobs
+"""
+
+BACKFILL_FINGERPRINTS_SQL = """
+SELECT id, coalesce(fingerprint, md5(lower(coalesce(title, '')) || '|' || lower(coalesce(organization, ''))
+                                     || '|' || lower(coalesce(location_state, '')))) AS fingerprint
+FROM jobs
+"""
+
+_PRIORITY_SQL = """CASE source WHEN 'usajobs' THEN 1 WHEN 'jooble' THEN 2 WHEN 'adzuna' THEN 3
+  WHEN 'google_jobs' THEN 4 WHEN 'findwork' THEN 5 WHEN 'jobicy' THEN 6 WHEN 'careerjet' THEN 7 ELSE 99 END"""
+
+DEDUP_BY_TITLE_STATE_SQL = f"""
+WITH ranked AS (
+  SELECT id, row_number() OVER (
+    PARTITION BY md5(regexp_replace(lower(coalesce(title, '')), '[^a-z0-9 ]', '', 'g') || '|'
+                     || lower(coalesce(location_state, '')))
+    ORDER BY {_PRIORITY_SQL}, created_at ASC NULLS LAST, id) AS rn
+  FROM jobs WHERE is_active)
+SELECT j.id, CASE WHEN r.rn > 1 THEN false ELSE j.is_active END AS is_active,
+       coalesce(r.rn > 1, false) AS changed
+FROM jobs j LEFT JOIN ranked r USING (id)
+"""
+
+DEDUP_BY_FINGERPRINT_SQL = f"""
+WITH ranked AS (
+  SELECT id, row_number() OVER (PARTITION BY fingerprint
+                                ORDER BY {_PRIORITY_SQL}, created_at ASC NULLS LAST, id) AS rn
+  FROM jobs WHERE is_active AND fingerprint IS NOT NULL AND fingerprint <> '')
+SELECT j.id, CASE WHEN r.rn > 1 THEN false ELSE j.is_active END AS is_active,
+       coalesce(r.rn > 1, false) AS changed
+FROM jobs j LEFT JOIN ranked r USING (id)
+"""
+
+ATTACH_SOURCE_PRIORITY_SQL = f"SELECT id, source, {_PRIORITY_SQL} AS priority FROM jobs"

@@ -188,3 +188,47 @@ def format_pick_cards(picks: DataFrame) -> DataFrame:
     return picks.select(F.col("id").alias("pick_id"), blank("title").alias("title"), blank("agency_org").alias("org"),
                         blank("location").alias("location"), blank("notes").alias("notes"),
                         blank("source_note").alias("contact"), blank("url").alias("url"))
+
+
+# Reference SQL (DuckDB) for digest selections with their default parameters, over the tables as views.
+SEGMENT_TOP_JOBS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY closing_date DESC NULLS LAST, id) AS INTEGER) AS rank, id AS job_id,
+       title, organization, organization_type, location_city, location_state, is_remote, salary_min,
+       salary_max, closing_date, application_url
+FROM jobs
+WHERE is_active AND (closing_date IS NULL OR closing_date > TIMESTAMPTZ '2024-01-15 00:00:00+00')
+  AND (location_state IN ('IL', 'DC', 'VA', 'MD', 'NY', 'CA') OR is_remote)
+ORDER BY closing_date DESC NULLS LAST, id LIMIT 10
+"""
+
+FELLOWSHIP_RADAR_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY closing_date, id) AS INTEGER) AS rank, id AS job_id, title,
+       organization, closing_date, application_url
+FROM jobs
+WHERE is_active
+  AND (title ILIKE '%fellow%' OR title ILIKE '%internship%' OR title ILIKE '%intern %')
+  AND (location_state IN ('IL', 'DC', 'VA', 'MD', 'NY', 'CA') OR is_remote)
+  AND closing_date > TIMESTAMPTZ '2024-01-15 00:00:00+00'
+  AND closing_date < TIMESTAMPTZ '2024-01-15 00:00:00+00' + INTERVAL 60 DAY
+ORDER BY closing_date, id LIMIT 4
+"""
+
+LATEST_NETWORK_PICKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank, id AS pick_id,
+       title, agency_org, created_at
+FROM network_picks WHERE include_in_digest
+ORDER BY created_at DESC NULLS LAST, id LIMIT 5
+"""
+
+NETWORK_PICKS_FOR_WEEK_SQL = """
+SELECT id AS pick_id, title, agency_org, location, source_note, url, created_at
+FROM network_picks WHERE digest_week = DATE '2024-01-15'
+ORDER BY created_at ASC NULLS LAST, id
+"""
+
+FORMAT_PICK_CARDS_SQL = """
+SELECT id AS pick_id, coalesce(title, '') AS title, coalesce(agency_org, '') AS org,
+       coalesce(location, '') AS location, coalesce(notes, '') AS notes, coalesce(source_note, '') AS contact,
+       coalesce(url, '') AS url
+FROM network_picks
+"""

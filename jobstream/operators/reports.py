@@ -146,3 +146,87 @@ def feed_run_history(sync_log: DataFrame) -> DataFrame:
         last.alias("_last"),
     ).select("source", "runs", "incomplete", "failed", "fetched", "last_completed",
              F.when(F.col("last_completed").isNotNull(), F.col("_last.f")).alias("last_fetched")))
+
+
+# Reference SQL (DuckDB) for the reports above, over the tables as views.
+ORG_TYPE_CENSUS_SQL = """
+SELECT count(*) FILTER (WHERE is_active AND organization_type = 'federal') AS active_federal,
+       count(*) FILTER (WHERE is_active AND organization_type = 'state') AS active_state,
+       count(*) FILTER (WHERE is_active AND organization_type = 'local') AS active_local,
+       count(*) FILTER (WHERE is_active AND organization_type = 'nonprofit') AS active_nonprofit,
+       count(*) FILTER (WHERE is_active AND organization_type = 'unknown') AS active_unknown,
+       count(*) FILTER (WHERE is_active) AS total_active,
+       count(*) FILTER (WHERE NOT is_active) AS total_inactive
+FROM jobs
+"""
+
+FINGERPRINT_COVERAGE_SQL = """
+SELECT count(*) FILTER (WHERE fingerprint IS NOT NULL) AS with_fingerprint,
+       count(*) FILTER (WHERE fingerprint IS NULL) AS without_fingerprint,
+       count(*) AS total
+FROM jobs
+"""
+
+JOBS_BY_COUNTRY_SQL = """
+SELECT coalesce(upper(location_country), 'NULL/EMPTY') AS country, count(*) AS job_count
+FROM jobs WHERE is_active
+GROUP BY 1 ORDER BY job_count DESC, country LIMIT 20
+"""
+
+JOBS_BY_SOURCE_SQL = """
+SELECT source, count(*) AS job_count FROM jobs WHERE is_active
+GROUP BY source ORDER BY job_count DESC, source
+"""
+
+UNKNOWNS_BY_SOURCE_SQL = """
+SELECT source, count(*) AS unknown_count FROM jobs
+WHERE is_active AND organization_type = 'unknown'
+GROUP BY source ORDER BY unknown_count DESC, source
+"""
+
+UNKNOWN_SHARE_BY_SOURCE_SQL = """
+SELECT source, count(*) AS unknown_count,
+       CAST(round(CAST(count(*) AS DECIMAL(20, 0)) * 100 / sum(count(*)) OVER (), 1) AS DOUBLE) AS pct
+FROM jobs WHERE is_active AND organization_type = 'unknown'
+GROUP BY source ORDER BY unknown_count DESC, source
+"""
+
+TOP_UNKNOWN_ORGS_SQL = """
+SELECT organization, count(*) AS cnt FROM jobs
+WHERE organization_type = 'unknown' AND is_active AND organization IS NOT NULL AND organization <> ''
+GROUP BY organization ORDER BY cnt DESC, organization LIMIT 40
+"""
+
+TOP_UNKNOWN_ORGS_BY_SOURCE_SQL = """
+SELECT source, organization, count(*) AS cnt FROM jobs
+WHERE organization_type = 'unknown' AND is_active AND source IN ('jooble', 'adzuna')
+GROUP BY source, organization ORDER BY source, cnt DESC, organization NULLS LAST LIMIT 60
+"""
+
+SAMPLE_UNKNOWNS_SQL = """
+SELECT id, title, organization, location_state, left(description, 120) AS desc_snippet FROM jobs
+WHERE organization_type = 'unknown' AND is_active AND source = 'jooble'
+ORDER BY id LIMIT 20
+"""
+
+SUBSCRIBER_STATS_SQL = """
+WITH a AS (SELECT * FROM subscribers WHERE is_active)
+SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*) AS subscribers FROM a
+UNION ALL
+SELECT 'gov_level', v, count(*) FROM (SELECT unnest(gov_levels) AS v FROM a) WHERE v IS NOT NULL GROUP BY v
+UNION ALL
+SELECT 'func_area', v, count(*) FROM (SELECT unnest(func_areas) AS v FROM a) WHERE v IS NOT NULL GROUP BY v
+UNION ALL
+SELECT 'school', school, count(*) FROM a WHERE school IS NOT NULL AND school <> '' GROUP BY school
+"""
+
+FEED_RUN_HISTORY_SQL = """
+SELECT source, count(*) AS runs,
+       count(*) FILTER (WHERE completed_at IS NULL) AS incomplete,
+       count(*) FILTER (WHERE coalesce(len(errors), 0) > 0) AS failed,
+       CAST(coalesce(sum(jobs_fetched), 0) AS BIGINT) AS fetched,
+       max(completed_at) AS last_completed,
+       CASE WHEN max(completed_at) IS NULL THEN NULL
+            ELSE arg_max(jobs_fetched, (completed_at, coalesce(jobs_fetched, -1))) END AS last_fetched
+FROM sync_log GROUP BY source
+"""

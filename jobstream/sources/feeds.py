@@ -23,7 +23,7 @@ from jobstream.functions.parsing import (
 )
 from jobstream.functions.text import blank, first_chars, lower_text, strip_html
 from jobstream.operators.classify import org_type_expr
-from jobstream.sources.pages import accepted_items
+from jobstream.sources.pages import accepted_items, spread_pages
 
 DESCRIPTION_CHARS = 2000
 ALL_FEEDS = ["usajobs", "jooble", "adzuna", "google_jobs", "findwork", "careerjet", "jobicy", "idealist"]
@@ -320,7 +320,7 @@ NORMALIZERS = {
 
 def read_feed(pages: DataFrame, feed: str, profile: str = "full") -> DataFrame:
     """Normalized postings of one feed: one row per accepted item, with bookkeeping columns."""
-    return NORMALIZERS[feed](accepted_items(pages, feed), profile)
+    return NORMALIZERS[feed](accepted_items(spread_pages(pages), feed), profile)
 
 
 def read_feed_report(pages: DataFrame, feed: str) -> DataFrame:
@@ -331,6 +331,7 @@ def read_feed_report(pages: DataFrame, feed: str) -> DataFrame:
 def union_feeds(pages: DataFrame, feeds: list[str] | None = None, profile: str = "full") -> DataFrame:
     """All normalized postings of the feeds in one frame; a column a feed lacks is NULL."""
     feeds = feeds or (BASIC_PROFILE_FEEDS if profile == "basic" else FULL_PROFILE_FEEDS)
+    pages = spread_pages(pages)
     out = None
     for feed in feeds:
         df = read_feed(pages, feed, profile)

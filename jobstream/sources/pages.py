@@ -74,6 +74,20 @@ def envelope_schema(feed: str) -> T.StructType:
     return T.StructType(list(dtype.fields) + [T.StructField(_CORRUPT, S)])
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Spread landed pages over the cluster before parsing when the scan gives too few tasks.
+
+    A day's pages may land as a few large files whose bodies would otherwise be
+    parsed by a handful of tasks; a round-robin repartition gives every core a
+    share.  When the scan is already split at least that finely (many landed
+    files), the pages are left as they are and nothing is shuffled.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target)
+
+
 def _parse(body: Column, feed: str) -> Column:
     fmt = ENVELOPES[feed][0]
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
@@ -150,6 +164,7 @@ def quarantine_feed_records(pages: DataFrame, feeds: list[str] | None = None) ->
     other items to the feed's reader.
     """
     feeds = feeds or JSON_FEEDS + RSS_FEEDS
+    pages = spread_pages(pages)
     out = None
     for feed in feeds:
         parsed = parse_pages(pages, feed)
