@@ -31,7 +31,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[s
     winners = (ranked.groupBy(*key_names)
                .agg(F.min(F.struct(*ranked_cols)).alias("_w"))
                .select(*[F.col(f"_w.{c}").alias(c) for c in identity]))
-    return df.join(winners, on=list(identity), how="left_semi")
+    return df.join(winners, on=list(identity), how="left_semi").select(*df.columns)
 
 
 def title_state_key_expr() -> Column:
