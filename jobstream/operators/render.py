@@ -252,7 +252,10 @@ def subscriber_digests(subscribers: DataFrame, jobs: DataFrame, as_of, k: int =
     rn = F.row_number().over(Window.partitionBy("level", "area")
                              .orderBy(F.col("closing_date").desc_nulls_last(), F.col("id")))
     tops = joined.withColumn("_rn", rn).filter(F.col("_rn") <= k).select("level", "area", "id", "closing_date")
-    per_sub = (sub_pairs.join(tops, sub_pairs["level"].eqNullSafe(tops["level"])
+    # At most k rows per distinct pair: broadcast under the same bound, so a pair that a third of all
+    # subscribers share is never gathered into one task.
+    tops_side = F.broadcast(tops) if n_pairs <= max_broadcast_pairs else tops
+    per_sub = (sub_pairs.join(tops_side, sub_pairs["level"].eqNullSafe(tops["level"])
                               & sub_pairs["area"].eqNullSafe(tops["area"]))
                .select("subscriber_id", "id", "closing_date").distinct())
     rn = F.row_number().over(Window.partitionBy("subscriber_id")
