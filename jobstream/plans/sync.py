@@ -122,26 +122,40 @@ class SyncResult:
     table: DataFrame
     sync_log: DataFrame
     quarantine: DataFrame
-    stats: DataFrame
+    stats: DataFrame | None
     folder: str
 
 
 def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: str = "full",
               stage_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One sync over ``pages``: (merged table with merge_status, sync_log rows, rejects)."""
+    """One sync over ``pages``: (merged table with merge_status, sync_log rows, rejects).
+
+    With ``stage_dir`` every intermediate that is used twice (postings, the
+    merge batch, the merged table, the rejects) is written once and read back,
+    so no feed is parsed and no dedup join is run more than once.
+    """
+    spark = pages.sparkSession
     feeds = FE.BASIC_PROFILE_FEEDS if profile == "basic" else FE.FULL_PROFILE_FEEDS
     result = ingest(pages, profile, stage_dir)
-    merged = upsert_jobs(jobs, result.batch, as_of)
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        if stage_dir is None:
+            return df
+        df.write.parquet(f"{stage_dir}/{name}")
+        return spark.read.parquet(f"{stage_dir}/{name}")
+
+    batch = stage(result.batch, "batch")
+    merged = stage(upsert_jobs(jobs, batch, as_of), "merged")
+    rejects = stage(quarantine_feed_records(pages, feeds), "quarantine")
     written = (merged.filter(F.col("merge_status").isNotNull()).select("source", "source_id", "merge_status")
-               .join(result.batch.select("source", "source_id", "batch_id"), ["source", "source_id"]))
-    rejects = quarantine_feed_records(pages, feeds)
+               .join(batch.select("source", "source_id", "batch_id"), ["source", "source_id"]))
     log = sync_log_rows(pages, result.fetched, written, rejects, feeds, as_of)
     return merged, log, rejects
 
 
 def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEFAULT_AS_OF,
-               batches: list[int] | None = None, profile: str = "full", folder: str | None = None
-               ) -> SyncResult:
+               batches: list[int] | None = None, profile: str = "full", folder: str | None = None,
+               with_stats: bool = True) -> SyncResult:
     """Run the whole sync and write quarantine, sync_log rows, the new snapshot and its stats.
 
     The merged table is written once, cutting lineage before the table-wide
@@ -151,15 +165,13 @@ def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEF
     folder = folder or session.run_folder(spark, f"daily_sync_{profile}")
     pages = select_batches(pages, batches)
     merged, log, rejects = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
-    rejects.write.parquet(f"{folder}/quarantine")
     log.write.parquet(f"{folder}/sync_log")
-    merged.write.parquet(f"{folder}/merged")
-    merged = spark.read.parquet(f"{folder}/merged")
     curated = post_sync_curation(merged.drop("merge_status"), as_of, profile)
     curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/snapshot")
     table = spark.read.parquet(f"{folder}/snapshot")
     sync_log = spark.read.parquet(f"{folder}/sync_log")
-    job_stats(table, sync_log, as_of).write.parquet(f"{folder}/job_stats")
-    return SyncResult(spark.read.parquet(f"{folder}/snapshot"), sync_log,
-                      spark.read.parquet(f"{folder}/quarantine"), spark.read.parquet(f"{folder}/job_stats"),
-                      folder)
+    stats = None
+    if with_stats:
+        job_stats(table, sync_log, as_of).write.parquet(f"{folder}/job_stats")
+        stats = spark.read.parquet(f"{folder}/job_stats")
+    return SyncResult(table, sync_log, rejects, stats, folder)
