@@ -55,12 +55,16 @@ def state_from_area(display_state: Column, area: Column) -> Column:
     return F.when(display_state != "", display_state).otherwise(from_area)
 
 
-_AMOUNT = r"\$?([\d,]+\.?\d*)"
+# A number candidate: a maximal run of digits, commas and dots.
+_AMOUNT = r"[\d,.]+"
 
 
 def salary_amounts(raw: str | Column) -> Column:
-    """Every number in the text (commas removed); runs that are not numbers are skipped."""
-    found = F.regexp_extract_all(blank(raw), F.lit(_AMOUNT), 1)
+    """Every number in the text (commas removed); runs that are not numbers are skipped.
+
+    A trailing 'k' is not part of a run, so '$55k' reads as 55.
+    """
+    found = F.regexp_extract_all(blank(raw), F.lit(_AMOUNT), 0)
     nums = F.transform(found, lambda a: F.regexp_replace(a, ",", "").try_cast("double"))
     return F.filter(nums, lambda x: x.isNotNull())
 

@@ -55,6 +55,8 @@ def test_parse_locations(spark, raw, city, state):
     ("$900 per week", (900.0, 900.0, "annual")),
     ("$5,250 - $5,500 a month", (5250.0, 5500.0, "monthly")),
     ("Competitive", (None, None, None)),
+    ("Pay 12.5.2023 review, 60,000", (60000.0, 60000.0, "annual")),
+    ("$.50 bonus", (0.5, 0.5, "annual")),
     ("", (None, None, None)),
 ])
 def test_parse_salaries(spark, raw, expected):
