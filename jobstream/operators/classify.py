@@ -204,3 +204,78 @@ __all__ = [
     "classify_entry_levels", "normalize_state_names", "normalize_employment_types",
     "source_priority_expr", "attach_source_priority", "display_state",
 ]
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+#
+# Generated from the same vocabularies: plain substring and regular-expression
+# tests as the database runs them, to check the Spark expressions above.
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _contains_sql(text: str, terms: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({text}, {_q(t)})" for t in terms) + ")"
+
+
+def _first_match_sql(classes: list[tuple[str, str]], default: str) -> str:
+    return "CASE " + " ".join(f"WHEN {cond} THEN {_q(value)}" for value, cond in classes) + f" ELSE {_q(default)} END"
+
+
+def _re_sql(col: str, pattern: str) -> str:
+    return f"regexp_matches({col}, {_q('(?s)' + pattern)})"
+
+
+_ORG_TEXT = "lower(coalesce(organization, '') || ' ' || coalesce(title, '') || ' ' || coalesce(description, ''))"
+_TITLE = "lower(coalesce(title, ''))"
+
+INFER_ORG_TYPE_SQL = ("SELECT id, " + _first_match_sql(
+    [(c, _contains_sql(_ORG_TEXT, vocab.ORG_TYPE_TERMS[c])) for c in vocab.ORG_TYPE_ORDER], "unknown")
+    + " AS org_type FROM jobs")
+
+INFER_SECTOR_SQL = ("SELECT id, " + _first_match_sql(
+    [(c, _contains_sql(_TITLE, vocab.SECTOR_KEYWORDS[c])) for c in vocab.SECTOR_ORDER], vocab.DEFAULT_SECTOR)
+    + " AS sector FROM jobs")
+
+_GRADE = r"TRY_CAST(regexp_extract(pay_grade, 'GS-(\d+)', 1) AS INTEGER)"
+_ENTRY_CASE = (
+    f"CASE WHEN employment_type = 'internship' OR contains({_TITLE}, 'intern') THEN true "
+    f"WHEN {_contains_sql(_TITLE, vocab.SENIOR_TITLE_TERMS)} THEN false "
+    f"WHEN {_GRADE} <= 9 THEN true WHEN {_GRADE} >= 12 THEN false "
+    f"WHEN {_contains_sql(_TITLE, vocab.ENTRY_LEVEL_TITLE_TERMS)} THEN true "
+    "WHEN salary_max IS NOT NULL AND salary_max <> 0 AND salary_max < 70000 THEN true "
+    "WHEN salary_max IS NOT NULL AND salary_max <> 0 AND salary_max > 120000 THEN false END")
+
+INFER_ENTRY_LEVEL_SQL = f"SELECT id, {_ENTRY_CASE} AS entry FROM jobs"
+
+CLASSIFY_EXPERIENCE_LEVELS_SQL = (
+    f"SELECT id, CASE WHEN e IS NULL THEN 'mid' WHEN e THEN 'entry' ELSE 'senior' END AS experience_level "
+    f"FROM (SELECT id, {_ENTRY_CASE} AS e FROM jobs)")
+
+_TABLE_SECTOR_CASE = "CASE " + " ".join(
+    f"WHEN {_re_sql('lower(title)', p)}"
+    + (f" OR {_re_sql('lower(organization)', R.TABLE_POLITICS_ORG_PATTERN)}" if s == "politics" else "")
+    + f" THEN {_q(s)}" for s, p in R.TABLE_SECTOR_PATTERNS) + f" ELSE {_q(vocab.DEFAULT_SECTOR)} END"
+
+CLASSIFY_JOB_SECTORS_SQL = (
+    f"SELECT id, CASE WHEN is_active AND sector IS NULL THEN {_TABLE_SECTOR_CASE} ELSE sector END AS sector "
+    "FROM jobs")
+
+_TABLE_ENTRY_CASE = (
+    f"CASE WHEN employment_type = 'internship' OR {_re_sql('lower(title)', R.TABLE_INTERN_PATTERN)} THEN true "
+    f"WHEN {_re_sql('pay_grade', R.TABLE_ENTRY_GRADE_PATTERN)} THEN true "
+    f"WHEN {_re_sql('pay_grade', R.TABLE_SENIOR_GRADE_PATTERN)} THEN false "
+    f"WHEN {_re_sql('lower(title)', R.TABLE_ENTRY_TITLE_PATTERN)} THEN true "
+    f"WHEN {_re_sql('lower(title)', R.TABLE_SENIOR_TITLE_PATTERN)} THEN false "
+    f"WHEN salary_max IS NOT NULL AND salary_max < {R.TABLE_ENTRY_SALARY_BELOW} AND salary_basis = 'annual' THEN true "
+    f"WHEN salary_max IS NOT NULL AND salary_max > {R.TABLE_SENIOR_SALARY_ABOVE} THEN false ELSE true END")
+
+CLASSIFY_ENTRY_LEVELS_SQL = (
+    f"SELECT id, CASE WHEN is_active AND is_entry_level IS NULL THEN {_TABLE_ENTRY_CASE} ELSE is_entry_level END "
+    "AS is_entry_level FROM jobs")
+
+STRIP_HTML_SQL = (
+    r"SELECT id, regexp_replace(regexp_replace(coalesce(description, ''), '<[^>]+>', '', 'g'), "
+    r"'^\s+|\s+$', '', 'g') AS description_clean FROM jobs")

@@ -151,6 +151,7 @@ CLEANUP_STAGES: list[list[str]] = [
     ["deactivate_aggregator_residue", "deactivate_remaining_feeds"],
 ]
 CLEANUP_ORDER = [name for stage in CLEANUP_STAGES for name in stage]
+TYPE_PASSES = {"reclassify_by_org_name", "reclassify_by_description", "rescue_local_orgs"}
 
 PASS_BUILDERS = {
     "reclassify_by_org_name": reclassify_by_org_name_pass,
@@ -351,3 +352,124 @@ FROM (SELECT *, coalesce(is_active AND (
             AND (location_state IS NULL OR location_state = ''))), false) AS c
       FROM jobs)
 """
+
+
+# ------------------------------------------------ reference SQL (DuckDB, staged)
+#
+# The statements below restate the passes as the database would run them: one
+# UPDATE-like step per class or pass, each reading the previous step, with the
+# patterns as plain ILIKE tests.  They are generated from the same rule data and
+# check the single-CASE form and the regex folding of the patterns.
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _any_sql(tests: list[tuple[str, str]]) -> str:
+    return "(" + " OR ".join(f"{c} ILIKE {_q(p)}" for c, p in tests) + ")"
+
+
+def _in_sql(values: list[str]) -> str:
+    return "(" + ", ".join(_q(v) for v in values) + ")"
+
+
+def _pass_steps_sql(name: str) -> list[tuple[str, str, str]]:
+    """(condition, column, new value) steps of one pass, in the order they run."""
+    src = "source"
+    if name == "reclassify_by_org_name":
+        return [(_any_sql(t), "organization_type", _q(c)) for c, t in R.ORG_NAME_PASS.items()]
+    if name == "reclassify_by_description":
+        return [(_any_sql(t), "organization_type", _q(c)) for c, t in R.DESCRIPTION_PASS.items()]
+    if name == "rescue_local_orgs":
+        prefix = _any_sql([("organization", p) for p in R.LOCAL_NAME_PATTERNS])
+        board = f"(organization ILIKE {_q(R.LOCAL_BOARD_PATTERN)} AND {_any_sql(R.LOCAL_BOARD_SIGNALS)})"
+        return [(f"organization IN {_in_sql(R.LOCAL_EXACT_NAMES)}", "organization_type", "'local'"),
+                (prefix, "organization_type", "'local'"), (board, "organization_type", "'local'")]
+    off = "false"
+    if name == "deactivate_private_brands":
+        brands = _any_sql([("organization", f"%{b}%") for b in R.PRIVATE_BRANDS])
+        return [(f"({src} IN {_in_sql(R.PRIVATE_BRAND_SOURCES)} AND {brands})", "is_active", off)]
+    if name == "deactivate_unlocated":
+        return [(f"((location_state IS NULL OR location_state = '') AND (location_city IS NULL OR location_city = '')"
+                 f" AND is_remote = false AND {src} IN {_in_sql(R.UNLOCATED_SOURCES)})", "is_active", off)]
+    if name == "deactivate_no_signal":
+        return [(f"({src} IN {_in_sql(R.NO_SIGNAL_SOURCES)} AND NOT {_any_sql(R.NO_SIGNAL_KEEP)})", "is_active", off)]
+    if name == "deactivate_named_orgs":
+        return [(f"organization IN {_in_sql(R.NAMED_PRIVATE_ORGS)}", "is_active", off)]
+    if name == "deactivate_private_patterns":
+        security = (f"(organization ILIKE {_q(R.SECURITY_PATTERN)}"
+                    + "".join(f" AND organization NOT ILIKE {_q(e)}" for e in R.SECURITY_EXCEPTIONS) + ")")
+        private = "(" + _any_sql([("organization", p) for p in R.PRIVATE_ORG_PATTERNS]) + f" OR {security})"
+        return [(f"({private} AND NOT {_any_sql(R.PRIVATE_PATTERN_PUBLIC_SIGNALS)})", "is_active", off)]
+    if name == "deactivate_minor_feeds":
+        return [(f"({src} = 'arbeitnow' AND NOT {_any_sql(R.ARBEITNOW_KEEP)})", "is_active", off),
+                (f"({src} IN {_in_sql(R.THEMUSE_REMOTIVE_SOURCES)} AND NOT {_any_sql(R.THEMUSE_REMOTIVE_KEEP)})",
+                 "is_active", off)]
+    if name == "deactivate_aggregator_residue":
+        return [(f"({src} = 'jooble' AND NOT {_any_sql(R.JOOBLE_RESIDUE_KEEP)})", "is_active", off),
+                (f"({src} = 'adzuna' AND NOT {_any_sql(R.ADZUNA_RESIDUE_KEEP)})", "is_active", off)]
+    if name == "deactivate_remaining_feeds":
+        return [(f"({src} IN {_in_sql(R.REMAINING_FEEDS_SOURCES)} AND NOT {_any_sql(R.REMAINING_FEEDS_KEEP)})",
+                 "is_active", off)]
+    raise KeyError(name)
+
+
+_CARRIED = ["id", "source", "title", "organization", "description", "location_city", "location_state", "is_remote"]
+
+
+def staged_cleanup_sql(names: list[str], census_after: list[int] | None = None) -> str:
+    """SQL running the passes as sequential steps over ``jobs``; with ``census_after``, the stage census.
+
+    Each step sets its column where the row is still an active unknown and the
+    step's condition is true, and records the pass name the first time a row changes.
+    """
+    ctes = ["s0 AS (SELECT " + ", ".join(_CARRIED)
+            + ", organization_type, is_active, CAST(NULL AS VARCHAR) AS rule FROM jobs)"]
+    k = 0
+    pass_end = []
+    for name in names:
+        for cond, column, value in _pass_steps_sql(name):
+            fire = f"(organization_type = 'unknown' AND is_active AND {cond})"
+            other = "is_active" if column == "organization_type" else "organization_type"
+            ctes.append(
+                f"s{k + 1} AS (SELECT " + ", ".join(_CARRIED)
+                + f", CASE WHEN {fire} THEN {value} ELSE {column} END AS {column}, {other}, "
+                + f"CASE WHEN rule IS NULL AND {fire} THEN {_q(name)} ELSE rule END AS rule FROM s{k})")
+            k += 1
+        pass_end.append(k)
+    head = "WITH " + ",\n".join(ctes) + "\n"
+    if census_after is None:
+        return head + f"SELECT id, organization_type, is_active, rule FROM s{k}"
+    parts = []
+    for stage, after in enumerate(census_after):
+        step = 0 if after == 0 else pass_end[after - 1]
+        parts.append(
+            f"SELECT {stage} AS stage, "
+            + ", ".join(f"count(*) FILTER (WHERE is_active AND organization_type = '{t}') AS active_{t}"
+                        for t in CENSUS_TYPES)
+            + ", count(*) FILTER (WHERE is_active) AS total_active, "
+            + f"count(*) FILTER (WHERE NOT is_active) AS total_inactive FROM s{step}")
+    return head + "\nUNION ALL\n".join(parts)
+
+
+def single_pass_sql(name: str) -> str:
+    column = "organization_type" if name in TYPE_PASSES else "is_active"
+    staged = staged_cleanup_sql([name])
+    return (f"SELECT c.id, c.{column}, c.rule IS NOT NULL AS changed FROM ({staged}) c")
+
+
+UNKNOWN_CLEANUP_SQL = staged_cleanup_sql(CLEANUP_ORDER)
+CLEANUP_PASS_CENSUS_SQL = staged_cleanup_sql(
+    CLEANUP_ORDER, census_after=[0] + [sum(len(st) for st in CLEANUP_STAGES[:i + 1]) for i in range(len(CLEANUP_STAGES))])
+RECLASSIFY_ORG_TYPES_SQL = (
+    "SELECT c.id, c.organization_type FROM ("
+    + staged_cleanup_sql(["reclassify_by_org_name", "reclassify_by_description", "rescue_local_orgs"]) + ") c")
+RECLASSIFY_BY_ORG_NAME_SQL = single_pass_sql("reclassify_by_org_name")
+RECLASSIFY_BY_DESCRIPTION_SQL = single_pass_sql("reclassify_by_description")
+RESCUE_LOCAL_ORGS_SQL = single_pass_sql("rescue_local_orgs")
+DEACTIVATE_PRIVATE_BRANDS_SQL = single_pass_sql("deactivate_private_brands")
+DEACTIVATE_NO_SIGNAL_SQL = single_pass_sql("deactivate_no_signal")
+DEACTIVATE_PRIVATE_PATTERNS_SQL = single_pass_sql("deactivate_private_patterns")
+DEACTIVATE_MINOR_FEEDS_SQL = single_pass_sql("deactivate_minor_feeds")
+DEACTIVATE_AGGREGATOR_RESIDUE_SQL = single_pass_sql("deactivate_aggregator_residue")
