@@ -279,3 +279,18 @@ CLASSIFY_ENTRY_LEVELS_SQL = (
 STRIP_HTML_SQL = (
     r"SELECT id, regexp_replace(regexp_replace(coalesce(description, ''), '<[^>]+>', '', 'g'), "
     r"'^\s+|\s+$', '', 'g') AS description_clean FROM jobs")
+
+NORMALIZE_EMPLOYMENT_TYPES_SQL = r"""
+SELECT id, CASE WHEN v IS NULL THEN NULL WHEN contains(v, 'part') THEN 'part_time'
+                WHEN contains(v, 'intern') THEN 'internship' WHEN contains(v, 'full') THEN 'full_time' ELSE v END
+         AS employment_type
+FROM (SELECT id, regexp_replace(regexp_replace(replace(lower(employment_type), '-', '_'), '\s+', '_', 'g'),
+                                '^_+|_+$', '', 'g') AS v FROM jobs)
+"""
+
+NORMALIZE_STATE_NAMES_SQL = ("SELECT j.id, coalesce(m.code, j.location_state) AS location_state FROM jobs j "
+                             "LEFT JOIN (VALUES " + ", ".join(
+                                 f"({_q(k)}, {_q(k)}), ({_q(v.upper())}, {_q(k)})"
+                                 for k, v in vocab.STATE_NAMES.items())
+                             + r") m(name, code) ON upper(regexp_replace(j.location_state, '^\s+|\s+$', '', 'g'))"
+                             " = m.name")

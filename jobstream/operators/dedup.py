@@ -141,3 +141,12 @@ FROM jobs j LEFT JOIN ranked r USING (id)
 """
 
 ATTACH_SOURCE_PRIORITY_SQL = f"SELECT id, source, {_PRIORITY_SQL} AS priority FROM jobs"
+
+DUPLICATE_CLUSTER_REPORT_SQL = f"""
+WITH k AS (SELECT *, md5(regexp_replace(lower(coalesce(title, '')), '[^a-z0-9 ]', '', 'g') || '|'
+                         || lower(coalesce(location_state, ''))) AS key FROM jobs WHERE is_active)
+SELECT key, count(*) AS members, list_sort(list_distinct(list(source))) AS sources,
+       count(DISTINCT organization) AS organizations,
+       arg_min(id, ({_PRIORITY_SQL}, created_at IS NULL, created_at, id)) AS kept_id
+FROM k GROUP BY key HAVING count(*) >= 2
+"""

@@ -232,3 +232,69 @@ SELECT id AS pick_id, coalesce(title, '') AS title, coalesce(agency_org, '') AS
        coalesce(url, '') AS url
 FROM network_picks
 """
+
+_OPEN_SQL = """is_active AND (closing_date IS NULL OR closing_date > TIMESTAMPTZ '2024-01-15 00:00:00+00')
+  AND (location_state IN ('IL', 'DC', 'VA', 'MD', 'NY', 'CA') OR is_remote)"""
+
+STATE_LOCAL_QUOTA_SQL = f"""
+SELECT CAST(r + CASE WHEN organization_type = 'local' THEN 5 ELSE 0 END AS INTEGER) AS rank, id AS job_id,
+       organization_type
+FROM (SELECT *, row_number() OVER (PARTITION BY organization_type ORDER BY closing_date DESC NULLS LAST, id) AS r
+      FROM jobs WHERE {_OPEN_SQL} AND organization_type IN ('state', 'local'))
+WHERE r <= 5
+"""
+
+_RADAR_SQL = """SELECT id, application_url, row_number() OVER (ORDER BY closing_date, id) AS r FROM jobs
+  WHERE is_active AND (title ILIKE '%fellow%' OR title ILIKE '%internship%' OR title ILIKE '%intern %')
+    AND (location_state IN ('IL', 'DC', 'VA', 'MD', 'NY', 'CA') OR is_remote)
+    AND closing_date > TIMESTAMPTZ '2024-01-15 00:00:00+00'
+    AND closing_date < TIMESTAMPTZ '2024-01-15 00:00:00+00' + INTERVAL 60 DAY
+  QUALIFY r <= 4"""
+
+EXCLUDE_RADAR_JOBS_SQL = f"""
+WITH radar AS ({_RADAR_SQL}),
+top AS (SELECT id, application_url, row_number() OVER (ORDER BY closing_date DESC NULLS LAST, id) AS r
+        FROM jobs WHERE {_OPEN_SQL} QUALIFY r <= 10)
+SELECT CAST(r AS INTEGER) AS rank, id AS job_id, application_url FROM top t
+WHERE NOT EXISTS (SELECT 1 FROM radar x WHERE x.application_url IS NOT DISTINCT FROM t.application_url)
+"""
+
+DIGEST_SELECTIONS_SQL = f"""
+WITH radar AS ({_RADAR_SQL}),
+fed AS (SELECT 'federal' AS segment, id, application_url,
+               row_number() OVER (ORDER BY closing_date DESC NULLS LAST, id) AS r
+        FROM jobs WHERE {_OPEN_SQL} AND organization_type = 'federal' QUALIFY r <= 10),
+alls AS (SELECT 'all' AS segment, id, application_url,
+                row_number() OVER (ORDER BY closing_date DESC NULLS LAST, id) AS r
+         FROM jobs WHERE {_OPEN_SQL} QUALIFY r <= 10),
+sl AS (SELECT 'state_local' AS segment, id, application_url,
+              r + CASE WHEN organization_type = 'local' THEN 5 ELSE 0 END AS r
+       FROM (SELECT *, row_number() OVER (PARTITION BY organization_type
+                                          ORDER BY closing_date DESC NULLS LAST, id) AS r
+             FROM jobs WHERE {_OPEN_SQL} AND organization_type IN ('state', 'local')) WHERE r <= 5),
+top AS (SELECT * FROM fed UNION ALL SELECT * FROM alls UNION ALL SELECT * FROM sl),
+picks AS (SELECT id, row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS r
+          FROM network_picks WHERE include_in_digest QUALIFY r <= 5),
+segs AS (SELECT unnest(['federal', 'state_local', 'all']) AS segment)
+SELECT segment, 'top' AS section, CAST(r AS INTEGER) AS rank, id AS item_id FROM top t
+WHERE NOT EXISTS (SELECT 1 FROM radar x WHERE x.application_url IS NOT DISTINCT FROM t.application_url)
+UNION ALL SELECT segment, 'radar', CAST(r AS INTEGER), id FROM segs, radar
+UNION ALL SELECT segment, 'pick', CAST(r AS INTEGER), id FROM segs, picks
+"""
+
+FORMAT_JOB_CARDS_SQL = """
+SELECT id, coalesce(title, 'Untitled') AS title, coalesce(organization, '') AS org,
+       array_to_string(list_filter([location_city,
+           CASE WHEN upper(location_state) IN ('AL','AK','AZ','AR','CA','CO','CT','DE','DC','FL','GA','HI','ID',
+             'IL','IN','IA','KS','KY','LA','ME','MD','MA','MI','MN','MS','MO','MT','NE','NV','NH','NJ','NM','NY',
+             'NC','ND','OH','OK','OR','PA','RI','SC','SD','TN','TX','UT','VT','VA','WA','WV','WI','WY')
+                THEN upper(location_state) ELSE location_state END], lambda x: x IS NOT NULL AND x <> ''), ', ')
+         AS location,
+       CASE WHEN salary_min IS NOT NULL AND salary_max IS NOT NULL AND salary_min <> 0 AND salary_max <> 0
+            THEN ' | $' || format('{:,}', CAST(trunc(salary_min) AS BIGINT)) || ' - $'
+                 || format('{:,}', CAST(trunc(salary_max) AS BIGINT))
+            ELSE '' END AS salary,
+       CASE WHEN closing_date IS NOT NULL THEN ' | Closes ' || strftime(closing_date, '%b %d') ELSE '' END AS closing,
+       coalesce(application_url, '') AS url
+FROM jobs
+"""

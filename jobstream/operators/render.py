@@ -262,3 +262,26 @@ def subscriber_digests(subscribers: DataFrame, jobs: DataFrame, as_of, k: int =
                              .orderBy(F.col("closing_date").desc_nulls_last(), F.col("id")))
     return (per_sub.withColumn("rank", rn).filter(F.col("rank") <= k)
             .select("subscriber_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("job_id")))
+
+
+# Reference SQL (DuckDB): every active subscriber checked against every open listing, k = 10.
+SUBSCRIBER_DIGESTS_SQL = """
+WITH s AS (SELECT id,
+             list_distinct(list_filter(coalesce(gov_levels, []), lambda x: x IS NOT NULL)) AS lv,
+             list_distinct(list_filter(coalesce(func_areas, []), lambda x: x IS NOT NULL)) AS ar
+           FROM subscribers WHERE is_active),
+levels AS (SELECT id, unnest(CASE WHEN len(lv) > 0 THEN lv ELSE [NULL] END) AS level FROM s),
+areas AS (SELECT id, unnest(CASE WHEN len(ar) > 0 THEN ar ELSE [NULL] END) AS area FROM s),
+pairs AS (SELECT l.id, l.level, a.area FROM levels l JOIN areas a USING (id)),
+open AS (SELECT * FROM jobs
+         WHERE is_active AND (closing_date IS NULL OR closing_date > TIMESTAMPTZ '2024-01-15 00:00:00+00')
+           AND (location_state IN ('IL', 'DC', 'VA', 'MD', 'NY', 'CA') OR is_remote)),
+hits AS (SELECT DISTINCT p.id AS subscriber_id, j.id AS job_id, j.closing_date
+         FROM pairs p JOIN open j
+           ON (p.level IS NULL OR j.organization_type = p.level)
+          AND (p.area IS NULL OR contains(lower(j.title), lower(CASE p.area WHEN 'comms' THEN 'communications'
+                 WHEN 'finance' THEN 'budget' WHEN 'legal' THEN 'attorney' ELSE p.area END))))
+SELECT subscriber_id, CAST(rank AS INTEGER) AS rank, job_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY closing_date DESC NULLS LAST, job_id) AS rank
+  FROM hits) WHERE rank <= 10
+"""

@@ -230,3 +230,20 @@ SELECT source, count(*) AS runs,
             ELSE arg_max(jobs_fetched, (completed_at, coalesce(jobs_fetched, -1))) END AS last_fetched
 FROM sync_log GROUP BY source
 """
+
+JOB_STATS_SQL = """
+WITH a AS (SELECT * FROM jobs WHERE is_active)
+SELECT 'total' AS metric, CAST(NULL AS VARCHAR) AS key, count(*) AS value FROM jobs
+UNION ALL SELECT 'active', NULL, count(*) FROM a
+UNION ALL SELECT 'closing_within_7_days', NULL, count(*) FROM a
+  WHERE closing_date >= TIMESTAMPTZ '2024-01-15 00:00:00+00'
+    AND closing_date <= TIMESTAMPTZ '2024-01-15 00:00:00+00' + INTERVAL 7 DAY
+UNION ALL SELECT 'by_source', source, count(*) FROM a GROUP BY source
+UNION ALL SELECT 'by_org_type', organization_type, count(*) FROM a GROUP BY organization_type
+UNION ALL SELECT 'by_state', k, n FROM (
+  SELECT location_state AS k, count(*) AS n FROM a GROUP BY location_state
+  ORDER BY n DESC, k ASC NULLS FIRST LIMIT 15)
+UNION ALL SELECT 'last_sync', source, jobs_fetched FROM (
+  SELECT source, jobs_fetched FROM sync_log WHERE completed_at IS NOT NULL
+  ORDER BY completed_at DESC, source LIMIT 1)
+"""
