@@ -69,22 +69,23 @@ def salary_amounts(raw: str | Column) -> Column:
     return F.filter(nums, lambda x: x.isNotNull())
 
 
-def salary_min(raw: str | Column) -> Column:
-    return F.array_min(salary_amounts(raw))
+def salary_min(raw: str | Column, amounts: Column | None = None) -> Column:
+    """Least number in the text; ``amounts`` may pass an already extracted number list."""
+    return F.array_min(salary_amounts(raw) if amounts is None else amounts)
 
 
-def salary_max(raw: str | Column) -> Column:
-    return F.array_max(salary_amounts(raw))
+def salary_max(raw: str | Column, amounts: Column | None = None) -> Column:
+    return F.array_max(salary_amounts(raw) if amounts is None else amounts)
 
 
-def salary_basis(raw: str | Column, weekly: bool = False) -> Column:
+def salary_basis(raw: str | Column, weekly: bool = False, amounts: Column | None = None) -> Column:
     """hourly, monthly (weekly when enabled) or annual; NULL when the text has no number."""
     low = F.lower(blank(raw))
     basis = F.when(low.contains("hour"), "hourly").when(low.contains("month"), "monthly")
     if weekly:
         basis = basis.when(low.contains("week"), "weekly")
     basis = basis.otherwise("annual")
-    return F.when(F.size(salary_amounts(raw)) > 0, basis)
+    return F.when(F.size(salary_amounts(raw) if amounts is None else amounts) > 0, basis)
 
 
 def feed_timestamp(raw: str | Column) -> Column:

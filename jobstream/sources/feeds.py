@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobstream.functions import vocab
 from jobstream.functions.parsing import (
-    feed_timestamp, ingest_fingerprint, location_city, location_state, md5_text, salary_basis,
+    feed_timestamp, ingest_fingerprint, location_city, location_state, md5_text, salary_amounts, salary_basis,
     salary_max, salary_min, split_org, split_title, state_from_area,
 )
 from jobstream.functions.text import blank, first_chars, lower_text, strip_html
@@ -103,7 +103,8 @@ def normalize_usajobs(items: DataFrame, profile: str = "full") -> DataFrame:
     tw = F.lower(d["TeleworkEligible"])
     hiring = _json_list(d["HiringPath"])
     low = d["LowGrade"]
-    desc = strip_html(m["QualificationSummary"])
+    items = items.withColumn("_desc", strip_html(m["QualificationSummary"]))
+    desc = F.col("_desc")
     apply = F.get(_json_list(m["ApplyURI"]), 0)
 
     def amount(c: Column) -> Column:
@@ -133,9 +134,12 @@ def normalize_usajobs(items: DataFrame, profile: str = "full") -> DataFrame:
 
 def normalize_jooble(items: DataFrame, profile: str = "full") -> DataFrame:
     it = F.col("item")
+    items = items.withColumns({"_state": location_state(blank(it["location"])),
+                               "_amounts": salary_amounts(it["salary"])})
+    items = items.withColumn("_desc", strip_html(it["snippet"]))
     title, org, loc_raw, link = blank(it["title"]), blank(it["company"]), blank(it["location"]), blank(it["link"])
-    desc = strip_html(it["snippet"])
-    state = location_state(loc_raw)
+    desc = F.col("_desc")
+    state, amounts = F.col("_state"), F.col("_amounts")
     sid = F.when(blank(it["id"]) != "", it["id"]).otherwise(F.md5(link))
     return items.select(
         *_common("jooble"),
@@ -144,8 +148,8 @@ def normalize_jooble(items: DataFrame, profile: str = "full") -> DataFrame:
         desc.alias("description"), location_city(loc_raw).alias("location_city"), state.alias("location_state"),
         F.lit("US").alias("location_country"),
         (_has(title, "remote") | _has(loc_raw, "remote")).alias("is_remote"),
-        salary_min(it["salary"]).alias("salary_min"), salary_max(it["salary"]).alias("salary_max"),
-        salary_basis(it["salary"], weekly=profile == "basic").alias("salary_basis"),
+        salary_min(it["salary"], amounts).alias("salary_min"), salary_max(it["salary"], amounts).alias("salary_max"),
+        salary_basis(it["salary"], weekly=profile == "basic", amounts=amounts).alias("salary_basis"),
         F.coalesce(it["type"], F.lit("full_time")).alias("employment_type"),
         link.alias("application_url"), feed_timestamp(it["updated"]).alias("posted_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
@@ -159,8 +163,9 @@ def normalize_adzuna(items: DataFrame, profile: str = "full") -> DataFrame:
     raw_title = blank(it["title"])
     org = blank(it["company"]["display_name"])
     display = blank(it["location"]["display_name"])
-    desc = strip_html(it["description"])
-    state = state_from_area(location_state(display), it["location"]["area"])
+    items = items.withColumns({"_desc": strip_html(it["description"]),
+                               "_state": state_from_area(location_state(display), it["location"]["area"])})
+    desc, state = F.col("_desc"), F.col("_state")
     ct = it["contract_time"]
     emp = (F.when(ct == "part_time", "part_time").when(_has(raw_title, "intern"), "internship")
            .otherwise("full_time"))
@@ -187,7 +192,8 @@ def normalize_google_jobs(items: DataFrame, profile: str = "full") -> DataFrame:
     ext = it["detected_extensions"]
     title, org, loc_raw = blank(it["title"]), blank(it["company_name"]), blank(it["location"])
     desc = blank(it["description"])
-    state = location_state(loc_raw)
+    items = items.withColumn("_state", location_state(loc_raw))
+    state = F.col("_state")
     smin = ext["salary_min"].try_cast("double")
     emp = (F.when(_has(ext["schedule_type"], "part"), "part_time").when(_has(title, "intern"), "internship")
            .otherwise("full_time"))
@@ -211,8 +217,8 @@ def normalize_google_jobs(items: DataFrame, profile: str = "full") -> DataFrame:
 def normalize_findwork(items: DataFrame, profile: str = "full") -> DataFrame:
     it = F.col("item")
     title, org, loc_raw = blank(it["role"]), blank(it["company_name"]), blank(it["location"])
-    full_desc = strip_html(it["text"])
-    state = location_state(loc_raw)
+    items = items.withColumns({"_state": location_state(loc_raw), "_full_desc": strip_html(it["text"])})
+    full_desc, state = F.col("_full_desc"), F.col("_state")
     emp = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(it["employment_type"], F.lit("full_time"))),
                                             "-", "_"), " ", "_")
     return items.select(
@@ -234,12 +240,14 @@ def normalize_findwork(items: DataFrame, profile: str = "full") -> DataFrame:
 def normalize_careerjet(items: DataFrame, profile: str = "full") -> DataFrame:
     it = F.col("item")
     title, org, loc_raw, url = blank(it["title"]), blank(it["company"]), blank(it["locations"]), blank(it["url"])
-    desc = strip_html(it["description"])
-    state = location_state(loc_raw)
+    items = items.withColumns({"_state": location_state(loc_raw), "_amounts": salary_amounts(it["salary"]),
+                               "_desc": strip_html(it["description"])})
+    desc, state, amounts = F.col("_desc"), F.col("_state"), F.col("_amounts")
     if profile == "basic":
         org_type = org_type_expr(lower_text(org, title, desc), _org_terms(profile))
         remote = _has(title, "remote") | _has(loc_raw, "remote")
-        sal = [salary_min(it["salary"]), salary_max(it["salary"]), salary_basis(it["salary"], weekly=True)]
+        sal = [salary_min(it["salary"], amounts), salary_max(it["salary"], amounts),
+               salary_basis(it["salary"], weekly=True, amounts=amounts)]
     else:
         org_type = org_type_expr(lower_text(org, title), _org_terms(profile))
         remote = _has(title, "remote")
@@ -267,7 +275,8 @@ def _rss_categories(it: Column) -> Column:
 def normalize_jobicy(items: DataFrame, profile: str = "full") -> DataFrame:
     it = F.col("item")
     title, link = blank(it["title"]), blank(it["link"])
-    full_desc = strip_html(it["description"])
+    items = items.withColumn("_full_desc", strip_html(it["description"]))
+    full_desc = F.col("_full_desc")
     cats = _rss_categories(it)
     fp = F.md5(F.concat(F.lower(F.trim(title)), F.lit("||")))
     return items.select(
@@ -290,10 +299,11 @@ def normalize_idealist(items: DataFrame, profile: str = "full") -> DataFrame:
     it = F.col("item")
     raw_title, link = blank(it["title"]), blank(it["link"])
     title, org = split_title(raw_title), split_org(raw_title)
-    full_desc = strip_html(it["description"])
     loc = it["location"]
     has_loc = loc.isNotNull() & (loc != "")
-    state = F.when(has_loc, location_state(loc)).otherwise(F.lit(""))
+    items = items.withColumns({"_full_desc": strip_html(it["description"]),
+                               "_state": F.when(has_loc, location_state(loc)).otherwise(F.lit(""))})
+    full_desc, state = F.col("_full_desc"), F.col("_state")
     return items.select(
         *_common("idealist"),
         F.concat(F.lit("idealist_"), F.md5(link)).alias("source_id"), title.alias("title"),

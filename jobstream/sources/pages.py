@@ -120,8 +120,10 @@ def parse_pages(pages: DataFrame, feed: str) -> DataFrame:
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(doc.isNull() | doc.getField(_CORRUPT).isNotNull(), F.lit("unparseable"))
               .when(missing, F.lit("no_envelope")))
-    return p.select("page_id", "feed", "batch_id", "fetched_at", "http_status", "body",
-                    reason.alias("reason"), F.when(reason.isNull(), items).alias("items"))
+    # The outcome leaves through a generator: a later filter on it cannot be pushed below the
+    # parse, where it would inline from_json and parse every body again.
+    outcome = F.inline(F.array(F.struct(reason.alias("reason"), F.when(reason.isNull(), items).alias("items"))))
+    return p.select("page_id", "feed", "batch_id", "fetched_at", "http_status", "body", outcome)
 
 
 def page_items(parsed: DataFrame) -> DataFrame:
