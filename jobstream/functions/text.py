@@ -86,23 +86,53 @@ def like_to_regex(pattern: str) -> str:
     return head + body + tail
 
 
+def _contained_in(text: Column):
+    """Predicate ``t -> text contains t`` for a higher-order function."""
+    def pred(t: Column) -> Column:
+        return text.contains(t)
+    return pred
+
+
+def _plain_infix(pattern: str) -> str | None:
+    """The literal of a '%literal%' pattern (no other wildcards), else None."""
+    if len(pattern) >= 2 and pattern.startswith("%") and pattern.endswith("%"):
+        inner = pattern[1:-1]
+        if inner and "%" not in inner and "_" not in inner:
+            return inner
+    return None
+
+
 def ilike_any(tests: Iterable[tuple[str, str]], lowered: dict[str, str] | None = None) -> Column:
     """OR of ``column ILIKE pattern`` tests with SQL three-valued logic kept.
 
-    Tests on one column are folded into a single regular expression over the
-    lower-cased column, which keeps generated code small for long rule lists.
-    ``lowered`` maps a column to an already lower-cased copy of it.  A NULL
-    column makes its own test NULL, so the disjunction is NULL (not false)
+    Tests on one column are grouped: plain '%literal%' tests become one
+    substring search over an array of literals, the others one regular
+    expression.  Both read a lower-cased copy of the column (``lowered`` maps
+    a column to an already lower-cased one), which keeps generated code small
+    for long rule lists and scans long texts without regex backtracking.  A
+    NULL column makes its tests NULL, so the disjunction is NULL (not false)
     when nothing else matches.
     """
-    by_col: dict[str, list[str]] = {}
+    literals: dict[str, list[str]] = {}
+    regexes: dict[str, list[str]] = {}
     for column, pattern in tests:
-        by_col.setdefault(column, []).append(like_to_regex(pattern.lower()))
+        low_pattern = pattern.lower()
+        plain = _plain_infix(low_pattern)
+        if plain is not None:
+            literals.setdefault(column, []).append(plain)
+        else:
+            regexes.setdefault(column, []).append(like_to_regex(low_pattern))
     cond = None
-    for column, regexes in by_col.items():
+    for column in dict.fromkeys([*literals, *regexes]):
         low = F.col(lowered[column]) if lowered and column in lowered else F.lower(F.col(column))
-        t = low.rlike("(?s)(?:" + "|".join(regexes) + ")")
-        cond = t if cond is None else (cond | t)
+        parts = []
+        if column in literals:
+            lits = F.array(*[F.lit(x) for x in literals[column]])
+            parts.append(F.exists(lits, _contained_in(low)))
+        if column in regexes:
+            parts.append(low.rlike("(?s)(?:" + "|".join(regexes[column]) + ")"))
+        for t in parts:
+            cond = t if cond is None else (cond | t)
     return cond if cond is not None else F.lit(False)
 
 

@@ -42,7 +42,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _jobs(spark, data_dir):
-    return _t(spark, data_dir, "jobs")
+    return session.spread(_t(spark, data_dir, "jobs"))
 
 
 def _pages(spark, data_dir):

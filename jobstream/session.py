@@ -52,6 +52,20 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer tasks than the cluster has.
+
+    A table stored as a few large files (or row groups) is otherwise processed by
+    that many tasks only; the rule passes are CPU-bound per row, so a
+    round-robin repartition pays for itself.  A table already split at least
+    that finely, as any large table is, is returned unchanged with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder on shared storage and read it back.
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobstream.session import spread
+
 S = T.StringType()
 
 
@@ -75,17 +77,12 @@ def envelope_schema(feed: str) -> T.StructType:
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread landed pages over the cluster before parsing when the scan gives too few tasks.
+    """Spread landed pages over the cluster before parsing (see :func:`jobstream.session.spread`).
 
     A day's pages may land as a few large files whose bodies would otherwise be
-    parsed by a handful of tasks; a round-robin repartition gives every core a
-    share.  When the scan is already split at least that finely (many landed
-    files), the pages are left as they are and nothing is shuffled.
+    parsed by a handful of tasks.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= target:
-        return pages
-    return pages.repartition(target)
+    return spread(pages)
 
 
 def _parse(body: Column, feed: str) -> Column:
