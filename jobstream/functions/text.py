@@ -50,16 +50,30 @@ def lower_text(*parts: str | Column) -> Column:
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """True when ``text`` holds any term as a plain substring (no word boundaries)."""
+    """True when ``text`` holds any term as a plain substring (no word boundaries).
+
+    Long lists are one substring search over an array literal, which keeps the
+    generated code (and its compile time) small however long the list is.
+    NULL text gives NULL.
+    """
     terms = list(terms)
     if not terms:
         return F.lit(False)
+    if len(terms) > 4:
+        return F.exists(F.array(*[F.lit(t) for t in terms]), _contained_in(text))
     cond = text.contains(terms[0])
     for t in terms[1:]:
         cond = cond | text.contains(t)
     return cond
 
 
+def _contained_in(text: Column):
+    """Predicate ``t -> text contains t`` for a higher-order function."""
+    def pred(t: Column) -> Column:
+        return text.contains(t)
+    return pred
+
+
 def like_to_regex(pattern: str) -> str:
     """Java regex that a ``find`` matches exactly when SQL ``LIKE pattern`` matches.
 
@@ -86,13 +100,6 @@ def like_to_regex(pattern: str) -> str:
     return head + body + tail
 
 
-def _contained_in(text: Column):
-    """Predicate ``t -> text contains t`` for a higher-order function."""
-    def pred(t: Column) -> Column:
-        return text.contains(t)
-    return pred
-
-
 def _plain_infix(pattern: str) -> str | None:
     """The literal of a '%literal%' pattern (no other wildcards), else None."""
     if len(pattern) >= 2 and pattern.startswith("%") and pattern.endswith("%"):

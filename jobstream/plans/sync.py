@@ -53,7 +53,7 @@ def ingest(pages: DataFrame, profile: str = "full", stage_dir: str | None = None
     if profile == "basic":
         fetched = postings
         batch = I.dedup_batch_keys(fetched)
-        blocked = fetched.limit(0).groupBy("source").agg(F.count(F.lit(1)).alias("blocked"))
+        blocked = pages.sparkSession.createDataFrame([], "source string, blocked bigint")
         return IngestResult(fetched, batch, blocked)
     fetched = I.dedup_within_feed(I.public_sector_gate(postings))
     kept = I.drop_blocklisted_orgs(fetched)
@@ -127,8 +127,8 @@ class SyncResult:
 
 
 def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: str = "full",
-              stage_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One sync over ``pages``: (merged table with merge_status, sync_log rows, rejects).
+              stage_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """One sync over ``pages``: (merged table with merge_status, sync_log rows, rejects, blocked counts).
 
     With ``stage_dir`` every intermediate that is used twice (postings, the
     merge batch, the merged table, the rejects) is written once and read back,
@@ -150,7 +150,7 @@ def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: s
     written = (merged.filter(F.col("merge_status").isNotNull()).select("source", "source_id", "merge_status")
                .join(batch.select("source", "source_id", "batch_id"), ["source", "source_id"]))
     log = sync_log_rows(pages, result.fetched, written, rejects, feeds, as_of)
-    return merged, log, rejects
+    return merged, log, rejects, result.blocked
 
 
 def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEFAULT_AS_OF,
@@ -164,8 +164,9 @@ def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEF
     """
     folder = folder or session.run_folder(spark, f"daily_sync_{profile}")
     pages = select_batches(pages, batches)
-    merged, log, rejects = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
+    merged, log, rejects, blocked = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
     log.write.parquet(f"{folder}/sync_log")
+    blocked.write.parquet(f"{folder}/blocked")
     curated = post_sync_curation(merged.drop("merge_status"), as_of, profile)
     curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/snapshot")
     table = spark.read.parquet(f"{folder}/snapshot")

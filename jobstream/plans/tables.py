@@ -65,8 +65,11 @@ def run_daily_sync_basic(spark, data_dir, as_of=AS_OF):
 
 
 def run_post_sync_curation(spark, data_dir, as_of=AS_OF):
-    curated = SY.post_sync_curation(_jobs(spark, data_dir), as_of)
-    snap = session.materialize(curated, spark, "post_sync_curation")
+    """Curated snapshot; the pass change counts are written beside it."""
+    folder = session.run_folder(spark, "post_sync_curation")
+    SY.post_sync_curation(_jobs(spark, data_dir), as_of).write.parquet(f"{folder}/curated")
+    snap = spark.read.parquet(f"{folder}/curated")
+    SY.change_counts(snap).write.parquet(f"{folder}/change_counts")
     return snap.select("id", "employment_type", "location_state", "organization_type", "sector",
                        "is_entry_level", "experience_level", "is_active")
 
@@ -76,7 +79,11 @@ def run_change_counts(spark, data_dir, as_of=AS_OF):
 
 
 def run_unknown_cleanup(spark, data_dir):
-    cleaned = session.materialize(C.unknown_cleanup(_jobs(spark, data_dir)), spark, "unknown_cleanup")
+    """Cleaned snapshot; the organization-type census after the cleanup is written beside it."""
+    folder = session.run_folder(spark, "unknown_cleanup")
+    C.unknown_cleanup(_jobs(spark, data_dir)).write.parquet(f"{folder}/cleaned")
+    cleaned = spark.read.parquet(f"{folder}/cleaned")
+    C.org_type_census(cleaned).write.parquet(f"{folder}/census")
     return cleaned.select("id", "organization_type", "is_active", "rule")
 
 
@@ -146,7 +153,10 @@ def run_dedup_within_feed(spark, data_dir):
 
 
 def run_drop_blocklisted_orgs(spark, data_dir):
-    fetched = I.dedup_within_feed(I.public_sector_gate(_staged_postings(spark, data_dir)))
+    """Postings that pass the blocklist; blocked counts per source are written beside them."""
+    fetched = session.materialize(I.dedup_within_feed(I.public_sector_gate(_staged_postings(spark, data_dir))),
+                                  spark, "blocklist_input")
+    I.blocked_counts(fetched).write.parquet(session.run_folder(spark, "blocked_counts"))
     return I.drop_blocklisted_orgs(fetched).select("source", "page_id", "item_pos", "source_id", "organization")
 
 
@@ -174,13 +184,19 @@ def run_upsert_jobs(spark, data_dir, as_of=AS_OF):
 def run_write_sync_log(spark, data_dir, as_of=AS_OF):
     folder = session.run_folder(spark, "sync_log")
     pages = _pages(spark, data_dir)
-    _, log, _ = SY.sync_once(_jobs(spark, data_dir), pages, as_of, stage_dir=folder)
+    _, log, _, _ = SY.sync_once(_jobs(spark, data_dir), pages, as_of, stage_dir=folder)
     log.write.parquet(f"{folder}/rows")
     return spark.read.parquet(f"{folder}/rows")
 
 
 def run_upsert_network_picks(spark, data_dir, as_of=AS_OF):
-    table, _ = merge_picks(_t(spark, data_dir, "network_picks"), _t(spark, data_dir, "pick_submissions"), as_of)
+    """New picks snapshot; rejected submissions and their reasons are written beside it."""
+    folder = session.run_folder(spark, "network_picks")
+    table, rejected = merge_picks(_t(spark, data_dir, "network_picks"), _t(spark, data_dir, "pick_submissions"),
+                                  as_of)
+    rejected.write.parquet(f"{folder}/rejected_submissions")
+    table.write.parquet(f"{folder}/picks")
+    table = spark.read.parquet(f"{folder}/picks")
     return table.select("id", "title", "agency_org", "url", "closing_date", "digest_week", "included",
                         "include_in_digest", "updated_at")
 
@@ -271,7 +287,11 @@ def run_fingerprint_jobs(spark, data_dir):
 
 
 def run_backfill_fingerprints(spark, data_dir):
-    filled = session.materialize(D.backfill_fingerprints(_jobs(spark, data_dir)), spark, "backfill_fingerprints")
+    """Filled snapshot; fingerprint coverage after the fill is written beside it."""
+    folder = session.run_folder(spark, "backfill_fingerprints")
+    D.backfill_fingerprints(_jobs(spark, data_dir)).write.parquet(f"{folder}/filled")
+    filled = spark.read.parquet(f"{folder}/filled")
+    R.fingerprint_coverage(filled).write.parquet(f"{folder}/coverage")
     return filled.select("id", "fingerprint")
 
 
