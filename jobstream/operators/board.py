@@ -117,3 +117,21 @@ WITH a AS (SELECT * FROM jobs WHERE is_active),
 SELECT CAST(r - 50 AS INTEGER) AS pos, id, salary_max, (SELECT count(*) FROM a) AS total
 FROM p WHERE r BETWEEN 51 AND 75
 """
+
+
+def _terms_sql(text: str, terms: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{t.lower()}')" for t in terms) + ")"
+
+
+BOARD_CAREER_FILTER_SQL = (
+    "SELECT id FROM jobs WHERE is_active AND (is_entry_level OR employment_type = 'internship' OR "
+    + _terms_sql("lower(title)", vocab.ENTRY_LEVEL_TITLE_TERMS) + ")")
+
+BOARD_REGEX_FILTER_SQL = r"""
+SELECT id FROM jobs
+WHERE is_active AND (regexp_matches(title, '(?i)\b(policy|budget) analyst\b')
+  OR regexp_matches(organization, '(?i)\b(policy|budget) analyst\b')
+  OR regexp_matches(description, '(?i)\b(policy|budget) analyst\b')
+  OR regexp_matches(location_city, '(?i)\b(policy|budget) analyst\b')
+  OR regexp_matches(location_state, '(?i)\b(policy|budget) analyst\b'))
+"""
