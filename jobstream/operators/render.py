@@ -84,7 +84,7 @@ def _section_text(blocks: DataFrame, html: bool) -> DataFrame:
     gorder = F.create_map(*[x for i, g in enumerate(GROUP_ORDER) for x in (F.lit(g), F.lit(i))])
     keyed = blocks.withColumn("_g", F.coalesce(F.try_element_at(gorder, F.col("grp")), F.lit(0)))
     first_in_group = F.row_number().over(Window.partitionBy("segment", "section", "_g").orderBy("rank")) == 1
-    heading = (F.concat(F.lit("<p><strong>"), F.col("grp"), F.lit("</strong></p>\n")) if html
+    heading = (F.concat(F.lit("<p><strong>"), html_escape(F.col("grp")), F.lit("</strong></p>\n")) if html
                else F.concat(F.lit("\n  "), F.col("grp"), F.lit(":\n")))
     keyed = keyed.withColumn("block", F.when((F.col("section") == "top") & first_in_group,
                                              F.concat(heading, F.col("block"))).otherwise(F.col("block")))
