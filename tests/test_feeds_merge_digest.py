@@ -183,3 +183,25 @@ def test_job_cards(spark):
     assert (cards["a"].title, cards["a"].location, cards["a"].salary, cards["a"].closing, cards["a"].url) == (
         "Untitled", "Chicago, IL", " | $50,000 - $65,000", " | Closes Mar 04", "")
     assert (cards["b"].location, cards["b"].salary, cards["b"].closing) == ("Illinois", "", "")
+
+
+def _picks(spark, rows):
+    return spark.createDataFrame(rows, "id string, title string, agency_org string, location string, url string, "
+                                       "notes string, source_note string, include_in_digest boolean, "
+                                       "created_at timestamp")
+
+
+def test_rendered_bodies_escape_and_empty_sections(spark):
+    from jobstream.operators.render import render_digest
+    as_of = "2024-01-15 00:00:00"
+    jobs = _listing(spark, [("a", "Analyst <b>&</b>", "state", "IL", False, True, None, "u?a=1&b=2", None, None,
+                             "Chicago")])
+    picks = _picks(spark, [("p", "Pick", "Org", "", None, None, None, False, T0)])
+    html = {r.segment: r.body for r in render_digest(jobs, picks, as_of, html=True).collect()}
+    assert "Analyst &lt;b&gt;&amp;&lt;/b&gt;" in html["state_local"] and "<b>" not in html["state_local"]
+    assert "State &amp; Local" in html["state_local"]
+    assert "No matching jobs found this week." in html["federal"]
+    assert "No network picks this week." in html["all"]
+    text = {r.segment: r.body for r in render_digest(jobs, picks, as_of).collect()}
+    assert "Analyst <b>&</b>" in text["all"] and "State & Local:" in text["all"]
+    assert "No fellowships or programs closing soon." in text["federal"]
