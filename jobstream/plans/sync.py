@@ -156,11 +156,13 @@ def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: s
 def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEFAULT_AS_OF,
                batches: list[int] | None = None, profile: str = "full", folder: str | None = None,
                with_stats: bool = True) -> SyncResult:
-    """Run the whole sync and write quarantine, sync_log rows, the new snapshot and its stats.
+    """Run the whole sync and write quarantine, sync_log rows, stats and the new snapshot.
 
     The merged table is written once, cutting lineage before the table-wide
-    passes; the curated snapshot goes to its own new folder, never over the
-    table being read, and the statistics are computed from it.
+    passes.  The curated table is written to a staging folder, the statistics
+    are computed from it, and only then is it published as ``snapshot`` with one
+    rename: the new snapshot appears last and complete, in its own folder,
+    never over the table being read.
     """
     folder = folder or session.run_folder(spark, f"daily_sync_{profile}")
     pages = select_batches(pages, batches)
@@ -168,11 +170,12 @@ def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEF
     log.write.parquet(f"{folder}/sync_log")
     blocked.write.parquet(f"{folder}/blocked")
     curated = post_sync_curation(merged.drop("merge_status"), as_of, profile)
-    curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/snapshot")
-    table = spark.read.parquet(f"{folder}/snapshot")
+    curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/_snapshot_staged")
     sync_log = spark.read.parquet(f"{folder}/sync_log")
     stats = None
     if with_stats:
-        job_stats(table, sync_log, as_of).write.parquet(f"{folder}/job_stats")
+        job_stats(spark.read.parquet(f"{folder}/_snapshot_staged"), sync_log, as_of) \
+            .write.parquet(f"{folder}/job_stats")
         stats = spark.read.parquet(f"{folder}/job_stats")
-    return SyncResult(table, sync_log, rejects, stats, folder)
+    session.publish(spark, f"{folder}/_snapshot_staged", f"{folder}/snapshot")
+    return SyncResult(spark.read.parquet(f"{folder}/snapshot"), sync_log, rejects, stats, folder)
