@@ -205,3 +205,23 @@ def test_rendered_bodies_escape_and_empty_sections(spark):
     text = {r.segment: r.body for r in render_digest(jobs, picks, as_of).collect()}
     assert "Analyst <b>&</b>" in text["all"] and "State & Local:" in text["all"]
     assert "No fellowships or programs closing soon." in text["federal"]
+
+
+def test_fill_digest_template(spark, sf_small):
+    from jobstream import session
+    from jobstream.operators.render import fill_digest_template
+    jobs = session.load(spark, sf_small, "jobs")
+    picks = session.load(spark, sf_small, "network_picks")
+    subs = session.load(spark, sf_small, "subscribers")
+    row = fill_digest_template(jobs, picks, subs, "2024-01-15 00:00:00").collect()
+    assert len(row) == 1
+    html = row[0].html
+    assert "{{" not in html and row[0].week == "January 15, 2024"
+    active_subs = subs.filter("is_active = true").count()
+    assert f"{active_subs} readers" in html
+    top = G.digest_selections(jobs, picks, "2024-01-15 00:00:00")
+    first_fed = top.filter("segment = 'federal' AND section = 'top'").orderBy("rank").first()
+    if first_fed is not None:
+        title = jobs.filter(F.col("id") == first_fed.item_id).first().title
+        from html import escape
+        assert escape(title or "Untitled", quote=True).replace("&#x27;", "&#39;") in html
