@@ -23,7 +23,7 @@ from jobstream.operators.merge import sync_log_rows, upsert_jobs
 from jobstream.operators.reports import job_stats
 from jobstream.schemas import JOBS_COLUMNS
 from jobstream.sources import feeds as FE
-from jobstream.sources.pages import quarantine_feed_records
+from jobstream.sources.pages import quarantine_feed_records, rejects_of
 
 DEFAULT_AS_OF = "2024-01-15 00:00:00"
 
@@ -33,6 +33,7 @@ class IngestResult:
     fetched: DataFrame      # postings after the gate and within-feed dedup
     batch: DataFrame        # one enriched row per (source, source_id)
     blocked: DataFrame      # blocked rows per source
+    rejects: DataFrame      # quarantined pages and items, from the same parse
 
 
 def select_batches(pages: DataFrame, batches: list[int] | None) -> DataFrame:
@@ -42,23 +43,29 @@ def select_batches(pages: DataFrame, batches: list[int] | None) -> DataFrame:
 def ingest(pages: DataFrame, profile: str = "full", stage_dir: str | None = None) -> IngestResult:
     """Landed pages to one merge batch, following the profile's steps in order.
 
-    With ``stage_dir`` the normalized postings are written there once and read
-    back, so the dedup joins below start from a scan instead of re-planning
-    (and re-parsing) every feed.
+    With ``stage_dir`` the parsed records (postings and rejects from one parse
+    of every body) are written there once and read back, so the dedup joins
+    below start from a scan and no body is parsed twice.
     """
-    postings = I.filter_valid_postings(FE.union_feeds(pages, profile=profile))
+    feeds = FE.BASIC_PROFILE_FEEDS if profile == "basic" else FE.FULL_PROFILE_FEEDS
     if stage_dir is not None:
-        postings.write.parquet(f"{stage_dir}/postings")
-        postings = pages.sparkSession.read.parquet(f"{stage_dir}/postings")
+        FE.union_feeds(pages, feeds, profile, with_rejects=True).write.parquet(f"{stage_dir}/records")
+        records = pages.sparkSession.read.parquet(f"{stage_dir}/records")
+        parsed = records.filter(F.col("_reject").isNull()).drop(*FE.REJECT_COLUMNS)
+        rejects = rejects_of(records.withColumnRenamed("source", "feed"))
+    else:
+        parsed = FE.union_feeds(pages, feeds, profile)
+        rejects = quarantine_feed_records(pages, feeds)
+    postings = I.filter_valid_postings(parsed)
     if profile == "basic":
         fetched = postings
         batch = I.dedup_batch_keys(fetched)
         blocked = pages.sparkSession.createDataFrame([], "source string, blocked bigint")
-        return IngestResult(fetched, batch, blocked)
+        return IngestResult(fetched, batch, blocked, rejects)
     fetched = I.dedup_within_feed(I.public_sector_gate(postings))
     kept = I.drop_blocklisted_orgs(fetched)
     batch = K.enrich_jobs(I.dedup_batch_keys(kept))
-    return IngestResult(fetched, batch, I.blocked_counts(fetched))
+    return IngestResult(fetched, batch, I.blocked_counts(fetched), rejects)
 
 
 POST_SYNC_PASSES = [
@@ -146,7 +153,7 @@ def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: s
 
     batch = stage(result.batch, "batch")
     merged = stage(upsert_jobs(jobs, batch, as_of), "merged")
-    rejects = stage(quarantine_feed_records(pages, feeds), "quarantine")
+    rejects = stage(result.rejects, "quarantine")
     written = (merged.filter(F.col("merge_status").isNotNull()).select("source", "source_id", "merge_status")
                .join(batch.select("source", "source_id", "batch_id"), ["source", "source_id"]))
     log = sync_log_rows(pages, result.fetched, written, rejects, feeds, as_of)

@@ -23,7 +23,7 @@ from jobstream.functions.parsing import (
 )
 from jobstream.functions.text import blank, first_chars, lower_text, strip_html
 from jobstream.operators.classify import org_type_expr
-from jobstream.sources.pages import accepted_items, spread_pages
+from jobstream.sources.pages import page_records, spread_pages
 
 DESCRIPTION_CHARS = 2000
 ALL_FEEDS = ["usajobs", "jooble", "adzuna", "google_jobs", "findwork", "careerjet", "jobicy", "idealist"]
@@ -85,7 +85,7 @@ def _json_list(text: Column) -> Column:
 
 
 def _common(source: str) -> list[Column]:
-    return [F.lit(source).alias("source"), "page_id", "batch_id", "item_pos"]
+    return [F.lit(source).alias("source"), "page_id", "batch_id", "item_pos", "_reject", "_raw"]
 
 
 def normalize_usajobs(items: DataFrame, profile: str = "full") -> DataFrame:
@@ -101,7 +101,8 @@ def normalize_usajobs(items: DataFrame, profile: str = "full") -> DataFrame:
     emp = (F.when(sched_name.contains("part"), "part_time").when(sched_name.contains("intern"), "internship")
            .otherwise("full_time"))
     tw = F.lower(d["TeleworkEligible"])
-    hiring = _json_list(d["HiringPath"])
+    items = items.withColumn("_hiring", _json_list(d["HiringPath"]))
+    hiring = F.col("_hiring")
     low = d["LowGrade"]
     items = items.withColumn("_desc", strip_html(m["QualificationSummary"]))
     desc = F.col("_desc")
@@ -328,9 +329,18 @@ NORMALIZERS = {
 }
 
 
+REJECT_COLUMNS = ["_reject", "_raw"]
+
+
+def feed_records(pages: DataFrame, feed: str, profile: str = "full") -> DataFrame:
+    """Normalized postings of one feed together with its rejected pages and items (one parse)."""
+    return NORMALIZERS[feed](page_records(pages, feed), profile)
+
+
 def read_feed(pages: DataFrame, feed: str, profile: str = "full") -> DataFrame:
     """Normalized postings of one feed: one row per accepted item, with bookkeeping columns."""
-    return NORMALIZERS[feed](accepted_items(spread_pages(pages), feed), profile)
+    records = feed_records(spread_pages(pages), feed, profile)
+    return records.filter(F.col("_reject").isNull()).drop(*REJECT_COLUMNS)
 
 
 def read_feed_report(pages: DataFrame, feed: str) -> DataFrame:
@@ -338,12 +348,20 @@ def read_feed_report(pages: DataFrame, feed: str) -> DataFrame:
     return read_feed(pages, feed).select(*READER_COLUMNS[feed])
 
 
-def union_feeds(pages: DataFrame, feeds: list[str] | None = None, profile: str = "full") -> DataFrame:
-    """All normalized postings of the feeds in one frame; a column a feed lacks is NULL."""
+def union_feeds(pages: DataFrame, feeds: list[str] | None = None, profile: str = "full",
+                with_rejects: bool = False) -> DataFrame:
+    """All normalized postings of the feeds in one frame; a column a feed lacks is NULL.
+
+    With ``with_rejects`` the frame also holds the rejected pages and items
+    (``_reject`` set, the posting columns meaningless), so one parse of every
+    body serves both the postings and the quarantine table.
+    """
     feeds = feeds or (BASIC_PROFILE_FEEDS if profile == "basic" else FULL_PROFILE_FEEDS)
     pages = spread_pages(pages)
     out = None
     for feed in feeds:
-        df = read_feed(pages, feed, profile)
+        df = feed_records(pages, feed, profile)
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
+    if with_rejects:
+        return out
+    return out.filter(F.col("_reject").isNull()).drop(*REJECT_COLUMNS)

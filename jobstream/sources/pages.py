@@ -150,6 +150,34 @@ def item_identity(feed: str) -> Column:
     return F.lit("always")
 
 
+def page_records(pages: DataFrame, feed: str) -> DataFrame:
+    """Every item of every page of ``feed`` from one parse, with rejected units marked.
+
+    Rows: one per item of an accepted page, plus one (item_pos NULL) per
+    rejected page.  ``_reject`` is the reject reason or NULL, and ``_raw`` the
+    rejected text (the page body, or the item as JSON).  The body is carried
+    only for rejected pages, so items never copy their page's body.
+    """
+    parsed = parse_pages(pages, feed)
+    reason = F.col("reason")
+    ex = (parsed.select("page_id", "feed", "batch_id", "fetched_at", "reason",
+                        F.when(reason.isNotNull(), F.col("body")).alias("_page_raw"),
+                        F.posexplode_outer("items").alias("item_pos", "item"))
+          .filter(reason.isNotNull() | F.col("item_pos").isNotNull()))
+    ident = item_identity(feed)
+    reject = F.when(reason.isNotNull(), reason).when(ident.isNull(), F.lit("no_key"))
+    raw = F.when(reason.isNotNull(), F.col("_page_raw")).when(ident.isNull(), F.to_json("item"))
+    return ex.select("page_id", "feed", "batch_id", "fetched_at", "item_pos", "item",
+                     reject.alias("_reject"), raw.alias("_raw"))
+
+
+def rejects_of(records: DataFrame) -> DataFrame:
+    """The quarantine rows among page records: (page_id, item_pos, feed, reason, batch_id, raw)."""
+    return records.filter(F.col("_reject").isNotNull()).select(
+        "page_id", F.col("item_pos").cast("int").alias("item_pos"), "feed", F.col("_reject").alias("reason"),
+        "batch_id", F.col("_raw").alias("raw"))
+
+
 def accepted_items(pages: DataFrame, feed: str) -> DataFrame:
     """Items of accepted pages that carry their identity."""
     items = page_items(parse_pages(pages, feed))
@@ -166,13 +194,6 @@ def quarantine_feed_records(pages: DataFrame, feeds: list[str] | None = None) ->
     pages = spread_pages(pages)
     out = None
     for feed in feeds:
-        parsed = parse_pages(pages, feed)
-        bad_pages = parsed.filter(F.col("reason").isNotNull()).select(
-            "page_id", F.lit(None).cast("int").alias("item_pos"), "feed", "reason", "batch_id",
-            F.col("body").alias("raw"))
-        bad_items = (page_items(parsed).filter(item_identity(feed).isNull())
-                     .select("page_id", "item_pos", "feed", F.lit("no_key").alias("reason"), "batch_id",
-                             F.to_json("item").alias("raw")))
-        both = bad_pages.unionByName(bad_items)
-        out = both if out is None else out.unionByName(both)
+        rejects = rejects_of(page_records(pages, feed))
+        out = rejects if out is None else out.unionByName(rejects)
     return out

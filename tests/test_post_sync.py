@@ -51,3 +51,21 @@ def test_curation_equals_passes_in_turn(spark, request, which):
     for name, value in expected_counts.items():
         if value is not None:
             assert counts[name] == value, name
+
+
+def test_sync_quarantine_matches_standalone(spark, data_root, tmp_path):
+    import os
+
+    from jobstream.sources import feeds as FE
+    from jobstream.sources.pages import quarantine_feed_records
+    data_dir = os.path.join(data_root, "sf0.01")
+    pages = session.load(spark, data_dir, "feed_pages")
+    jobs = session.load(spark, data_dir, "jobs")
+    merged, log, rejects, _ = SY.sync_once(jobs, pages, AS_OF, stage_dir=str(tmp_path / "run"))
+    cols = ["page_id", "item_pos", "feed", "reason", "batch_id", "raw"]
+    got = sorted(tuple(r) for r in rejects.select(*cols).collect())
+    want = sorted(tuple(r) for r in quarantine_feed_records(pages, FE.FULL_PROFILE_FEEDS).select(*cols).collect())
+    assert got == want
+    written = merged.filter(F.col("merge_status").isNotNull()).count()
+    totals = log.agg(F.sum("jobs_new"), F.sum("jobs_updated")).first()
+    assert totals[0] + totals[1] == written
