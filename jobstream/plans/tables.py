@@ -25,6 +25,7 @@ from jobstream.operators import digest as G
 from jobstream.operators import ingest as I
 from jobstream.operators import render as RD
 from jobstream.operators import reports as R
+from jobstream.operators.merge import append_sync_log
 from jobstream.operators.merge import upsert_jobs as merge_jobs
 from jobstream.operators.merge import upsert_network_picks as merge_picks
 from jobstream.plans import sync as SY
@@ -182,11 +183,19 @@ def run_upsert_jobs(spark, data_dir, as_of=AS_OF):
 
 
 def run_write_sync_log(spark, data_dir, as_of=AS_OF):
+    """Run rows of a sync over all landed batches, appended to a copy of the run log.
+
+    The copy lives in the run folder because the input folder is only read.
+    """
     folder = session.run_folder(spark, "sync_log")
     pages = _pages(spark, data_dir)
     _, log, _, _ = SY.sync_once(_jobs(spark, data_dir), pages, as_of, stage_dir=folder)
     log.write.parquet(f"{folder}/rows")
-    return spark.read.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    table = f"{folder}/sync_log_table"
+    append_sync_log(_t(spark, data_dir, "sync_log"), table)
+    append_sync_log(rows, table)
+    return rows
 
 
 def run_upsert_network_picks(spark, data_dir, as_of=AS_OF):
