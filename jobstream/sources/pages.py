@@ -160,9 +160,12 @@ def page_records(pages: DataFrame, feed: str) -> DataFrame:
     """
     parsed = parse_pages(pages, feed)
     reason = F.col("reason")
-    ex = (parsed.select("page_id", "feed", "batch_id", "fetched_at", "reason",
-                        F.when(reason.isNotNull(), F.col("body")).alias("_page_raw"),
-                        F.posexplode_outer("items").alias("item_pos", "item"))
+    # The rejected body is chosen before the explode: an expression next to a generator is
+    # evaluated above it, which would copy each page's body onto every one of its items.
+    slim = parsed.select("page_id", "feed", "batch_id", "fetched_at", "reason",
+                         F.when(reason.isNotNull(), F.col("body")).alias("_page_raw"), "items")
+    ex = (slim.select("page_id", "feed", "batch_id", "fetched_at", "reason", "_page_raw",
+                      F.posexplode_outer("items").alias("item_pos", "item"))
           .filter(reason.isNotNull() | F.col("item_pos").isNotNull()))
     ident = item_identity(feed)
     reject = F.when(reason.isNotNull(), reason).when(ident.isNull(), F.lit("no_key"))
