@@ -54,6 +54,7 @@ def _pages(spark, data_dir):
 
 
 def run_daily_sync(spark, data_dir, as_of=AS_OF, batches=None, profile="full"):
+    """Full daily sync over the landed pages: ingest, merge into the listings, curate; returns the new snapshot."""
     res = SY.daily_sync(spark, _pages(spark, data_dir), _jobs(spark, data_dir), as_of, batches, profile)
     return res.table.select(
         "id", "source", "source_id", "title", "organization", "organization_type", "location_city",
@@ -62,6 +63,7 @@ def run_daily_sync(spark, data_dir, as_of=AS_OF, batches=None, profile="full"):
 
 
 def run_daily_sync_basic(spark, data_dir, as_of=AS_OF):
+    """Daily sync with the simpler profile (five feeds, no gate, blocklist, fingerprints or enrichment)."""
     return run_daily_sync(spark, data_dir, as_of, profile="basic")
 
 
@@ -76,6 +78,7 @@ def run_post_sync_curation(spark, data_dir, as_of=AS_OF):
 
 
 def run_change_counts(spark, data_dir, as_of=AS_OF):
+    """Rows each post-merge pass changed, with the sector and entry-level totals."""
     return SY.change_counts(SY.post_sync_curation(_jobs(spark, data_dir), as_of))
 
 
@@ -89,6 +92,7 @@ def run_unknown_cleanup(spark, data_dir):
 
 
 def run_cleanup_pass_census(spark, data_dir):
+    """Organization-type census of the listings before and after each curation script."""
     return C.cleanup_pass_census(_jobs(spark, data_dir))
 
 
@@ -114,11 +118,13 @@ run_read_idealist_feed = _reader("idealist")
 
 
 def run_quarantine_feed_records(spark, data_dir):
+    """Rejected pages and items with a reason, written as a quarantine table with their raw text."""
     rejects = session.materialize(quarantine(_pages(spark, data_dir)), spark, "quarantine")
     return rejects.select("page_id", "item_pos", "feed", "reason")
 
 
 def run_quarantine_report(spark, data_dir):
+    """Rejected pages and items counted by feed, batch and reason."""
     rejects = quarantine(_pages(spark, data_dir))
     return (rejects.groupBy("feed", "batch_id", "reason")
             .agg(F.count(F.lit(1)).alias("rejected"), F.count_distinct("page_id").alias("pages")))
@@ -129,11 +135,13 @@ def _union(spark, data_dir):
 
 
 def run_union_feeds(spark, data_dir):
+    """Normalized postings of all full-profile feeds in one frame."""
     return _union(spark, data_dir).select("source", "page_id", "item_pos", "source_id", "title", "closing_date",
                                           "categories")
 
 
 def run_filter_valid_postings(spark, data_dir):
+    """Postings that have an identity (and a link or US country where the feed needs one)."""
     return I.filter_valid_postings(_union(spark, data_dir)).select(
         "source", "page_id", "item_pos", "source_id", "location_country")
 
@@ -144,11 +152,13 @@ def _staged_postings(spark, data_dir):
 
 
 def run_public_sector_gate(spark, data_dir):
+    """Postings left after the public-sector term gate on the aggregator feeds."""
     return I.public_sector_gate(I.filter_valid_postings(_union(spark, data_dir))).select(
         "source", "page_id", "item_pos", "source_id")
 
 
 def run_dedup_within_feed(spark, data_dir):
+    """First-arriving posting per feed-specific identity."""
     return I.dedup_within_feed(I.public_sector_gate(_staged_postings(spark, data_dir))).select(
         "source", "page_id", "item_pos", "source_id")
 
@@ -167,14 +177,17 @@ def _batch(spark, data_dir):
 
 
 def run_dedup_batch_keys(spark, data_dir):
+    """First surviving posting per (source, source_id) of the batch."""
     return _batch(spark, data_dir).select("source", "source_id", "page_id", "item_pos")
 
 
 def run_enrich_jobs(spark, data_dir):
+    """Sector and entry-level flag set on the batch before it is merged."""
     return K.enrich_jobs(_batch(spark, data_dir)).select("source", "source_id", "sector", "is_entry_level")
 
 
 def run_upsert_jobs(spark, data_dir, as_of=AS_OF):
+    """The listings merged with the enriched batch on (source, source_id)."""
     batch = K.enrich_jobs(_batch(spark, data_dir))
     merged = session.materialize(merge_jobs(_jobs(spark, data_dir), batch, as_of), spark, "upsert_jobs")
     return merged.select("id", "source", "source_id", "title", "organization", "organization_type", "description",
@@ -211,6 +224,7 @@ def run_upsert_network_picks(spark, data_dir, as_of=AS_OF):
 
 
 def run_conform_schema(spark, data_dir):
+    """A listings projection brought back to the full listings schema."""
     jobs = _jobs(spark, data_dir).drop("fingerprint", "sector", "is_entry_level")
     return conform(jobs).select("id", "fingerprint", "sector", "is_entry_level")
 
@@ -231,6 +245,7 @@ RAW_DATE = {
 
 
 def run_parse_locations(spark, data_dir):
+    """City and state code parsed from each item's free-text location."""
     pages = _pages(spark, data_dir)
     out = None
     for feed, raw_fn in RAW_LOCATION.items():
@@ -246,12 +261,14 @@ def run_parse_locations(spark, data_dir):
 
 
 def run_state_from_area(spark, data_dir):
+    """State of adzuna items recovered from their area list when the display name has none."""
     raw = blank(F.col("item.location.display_name"))
     return accepted_items(_pages(spark, data_dir), "adzuna").select(
         "page_id", "item_pos", state_from_area(location_state(raw), F.col("item.location.area")).alias("location_state"))
 
 
 def run_parse_salaries(spark, data_dir):
+    """Salary range and basis parsed from each jooble item's salary text."""
     raw = blank(F.col("item.salary"))
     return accepted_items(_pages(spark, data_dir), "jooble").select(
         "page_id", "item_pos", raw.alias("raw"), salary_min(raw).alias("salary_min"),
@@ -259,6 +276,7 @@ def run_parse_salaries(spark, data_dir):
 
 
 def run_parse_feed_timestamps(spark, data_dir):
+    """Posting dates of every item parsed from ISO or RFC 822 text into UTC."""
     pages = _pages(spark, data_dir)
     out = None
     for feed, raw_fn in RAW_DATE.items():
@@ -270,16 +288,19 @@ def run_parse_feed_timestamps(spark, data_dir):
 
 
 def run_split_title_org(spark, data_dir):
+    """Role and organization split from civic-board titles."""
     raw = blank(F.col("item.title"))
     return accepted_items(_pages(spark, data_dir), "idealist").select(
         "page_id", "item_pos", split_title(raw).alias("title"), split_org(raw).alias("organization"))
 
 
 def run_derive_employment_type(spark, data_dir):
+    """Employment type each feed's reader derives per item."""
     return _union(spark, data_dir).select("source", "page_id", "item_pos", "employment_type")
 
 
 def run_derive_remote_flag(spark, data_dir):
+    """Remote flag each feed's reader derives per item."""
     return _union(spark, data_dir).select("source", "page_id", "item_pos", "is_remote")
 
 
@@ -287,10 +308,12 @@ def run_derive_remote_flag(spark, data_dir):
 
 
 def run_strip_html(spark, data_dir):
+    """Stored descriptions with markup tags removed and entities kept."""
     return _jobs(spark, data_dir).select("id", strip_html_expr("description").alias("description_clean"))
 
 
 def run_fingerprint_jobs(spark, data_dir):
+    """Ingest fingerprint of every listing from title, organization and state."""
     return _jobs(spark, data_dir).select(
         "id", ingest_fingerprint("title", "organization", "location_state").alias("fp"))
 
@@ -305,46 +328,57 @@ def run_backfill_fingerprints(spark, data_dir):
 
 
 def run_title_state_key(spark, data_dir):
+    """Cross-source dedup key of every listing from its reduced title and state."""
     return D.title_state_key(_jobs(spark, data_dir))
 
 
 def run_normalize_state_names(spark, data_dir):
+    """Stored states as two-letter codes where they name a state."""
     return K.normalize_state_names(_jobs(spark, data_dir)).select("id", "location_state")
 
 
 def run_normalize_employment_types(spark, data_dir):
+    """Stored employment types folded into the standard values."""
     return K.normalize_employment_types(_jobs(spark, data_dir)).select("id", "employment_type")
 
 
 def run_infer_org_type(spark, data_dir):
+    """Employer type of every listing by the ingest term lists."""
     return K.infer_org_type(_jobs(spark, data_dir))
 
 
 def run_infer_sector(spark, data_dir):
+    """Sector of every listing by the ingest title keywords."""
     return K.infer_sector(_jobs(spark, data_dir))
 
 
 def run_infer_entry_level(spark, data_dir):
+    """Ingest entry-level decision (true, false or unclear) of every listing."""
     return K.infer_entry_level(_jobs(spark, data_dir))
 
 
 def run_classify_job_sectors(spark, data_dir):
+    """Missing sectors of active listings filled by the table-side rules."""
     return K.classify_job_sectors(_jobs(spark, data_dir)).select("id", "sector")
 
 
 def run_classify_entry_levels(spark, data_dir):
+    """Missing entry-level flags of active listings filled, unclear ones as entry level."""
     return K.classify_entry_levels(_jobs(spark, data_dir)).select("id", "is_entry_level")
 
 
 def run_classify_experience_levels(spark, data_dir):
+    """Experience level of every listing from the ingest entry-level rule."""
     return K.classify_experience_levels(_jobs(spark, data_dir)).select("id", "experience_level")
 
 
 def run_reclassify_org_types(spark, data_dir):
+    """Active unknown employers reclassified by name, description and local-name rescue."""
     return C.reclassify_org_types(_jobs(spark, data_dir)).select("id", "organization_type")
 
 
 def run_attach_source_priority(spark, data_dir):
+    """Cross-source priority of each listing's source."""
     return K.attach_source_priority(_jobs(spark, data_dir)).select("id", "source", "priority")
 
 
@@ -373,26 +407,32 @@ run_deactivate_remaining_feeds = _pass("deactivate_remaining_feeds", "is_active"
 
 
 def run_cleanup_non_us_jobs(spark, data_dir):
+    """Active listings outside the US soft-deleted."""
     return C.cleanup_non_us_jobs(_jobs(spark, data_dir)).select("id", "is_active", "changed")
 
 
 def run_deactivate_missing_country(spark, data_dir):
+    """Active listings with an empty state and no country soft-deleted."""
     return C.deactivate_missing_country(_jobs(spark, data_dir)).select("id", "is_active", "changed")
 
 
 def run_expire_jobs(spark, data_dir, as_of=AS_OF):
+    """Active listings past their closing date soft-deleted."""
     return C.expire_jobs(_jobs(spark, data_dir), as_of).select("id", "is_active", "changed")
 
 
 def run_dedup_by_fingerprint(spark, data_dir):
+    """Active duplicates sharing a fingerprint soft-deleted, best source kept."""
     return D.dedup_by_fingerprint(_jobs(spark, data_dir)).select("id", "is_active", "changed")
 
 
 def run_dedup_by_title_state(spark, data_dir):
+    """Active duplicates sharing a title-and-state key soft-deleted, best source kept."""
     return D.dedup_by_title_state(_jobs(spark, data_dir)).select("id", "is_active", "changed")
 
 
 def run_duplicate_cluster_report(spark, data_dir):
+    """Title-and-state duplicate groups with their size, sources and kept listing."""
     return D.duplicate_cluster_report(_jobs(spark, data_dir))
 
 
@@ -400,50 +440,62 @@ def run_duplicate_cluster_report(spark, data_dir):
 
 
 def run_org_type_census(spark, data_dir):
+    """Active listings per organization type, with totals."""
     return C.org_type_census(_jobs(spark, data_dir))
 
 
 def run_fingerprint_coverage(spark, data_dir):
+    """Listings with and without a fingerprint."""
     return R.fingerprint_coverage(_jobs(spark, data_dir))
 
 
 def run_jobs_by_country(spark, data_dir):
+    """The twenty commonest countries of active listings."""
     return R.jobs_by_country(_jobs(spark, data_dir))
 
 
 def run_jobs_by_source(spark, data_dir):
+    """Active listings per source."""
     return R.jobs_by_source(_jobs(spark, data_dir))
 
 
 def run_unknowns_by_source(spark, data_dir):
+    """Active unknown-type listings per source."""
     return R.unknowns_by_source(_jobs(spark, data_dir))
 
 
 def run_unknown_share_by_source(spark, data_dir):
+    """Active unknown-type listings per source with their percentage."""
     return R.unknown_share_by_source(_jobs(spark, data_dir))
 
 
 def run_top_unknown_orgs(spark, data_dir):
+    """The forty commonest organizations among active unknown-type listings."""
     return R.top_unknown_orgs(_jobs(spark, data_dir))
 
 
 def run_top_unknown_orgs_by_source(spark, data_dir):
+    """Organization counts of active unknown jooble and adzuna listings, first sixty."""
     return R.top_unknown_orgs_by_source(_jobs(spark, data_dir))
 
 
 def run_sample_unknowns(spark, data_dir, source="jooble"):
+    """Twenty active unknown-type listings of one source with a description snippet."""
     return R.sample_unknowns(_jobs(spark, data_dir), source)
 
 
 def run_job_stats(spark, data_dir, as_of=AS_OF):
+    """Listings statistics and the last feed run, as (metric, key, value) rows."""
     return R.job_stats(_jobs(spark, data_dir), _t(spark, data_dir, "sync_log"), as_of)
 
 
 def run_subscriber_stats(spark, data_dir):
+    """Active subscribers and their chosen levels, areas and schools."""
     return R.subscriber_stats(_t(spark, data_dir, "subscribers"))
 
 
 def run_feed_run_history(spark, data_dir):
+    """Per feed: runs, failures, fetched volume and the latest completed run."""
     return R.feed_run_history(_t(spark, data_dir, "sync_log"))
 
 
@@ -451,59 +503,72 @@ def run_feed_run_history(spark, data_dir):
 
 
 def run_segment_top_jobs(spark, data_dir, as_of=AS_OF, level=None, area=None, state=None, k=10):
+    """Top open listings of one digest segment, latest closing first."""
     return G.segment_top_jobs(_jobs(spark, data_dir), as_of, level, area, state, k)
 
 
 def run_fellowship_radar(spark, data_dir, as_of=AS_OF):
+    """The four soonest-closing open fellowships and internships."""
     return G.fellowship_radar(_jobs(spark, data_dir), as_of).select(
         "rank", "job_id", "title", "organization", "closing_date", "application_url")
 
 
 def run_latest_network_picks(spark, data_dir):
+    """The five newest network picks flagged for the digest."""
     return G.latest_network_picks(_t(spark, data_dir, "network_picks")).select(
         "rank", "pick_id", "title", "agency_org", "created_at")
 
 
 def run_network_picks_for_week(spark, data_dir, as_of=AS_OF):
+    """Network picks filed for the week of as_of, oldest first."""
     return G.network_picks_for_week(_t(spark, data_dir, "network_picks"), as_of)
 
 
 def run_state_local_quota(spark, data_dir, as_of=AS_OF):
+    """Top five state and top five local listings of the state-and-local segment."""
     return G.state_local_quota(_jobs(spark, data_dir), as_of).select("rank", "job_id", "organization_type")
 
 
 def run_exclude_radar_jobs(spark, data_dir, as_of=AS_OF):
+    """Top listings minus those sharing a link with a radar item, ranks kept."""
     jobs = _jobs(spark, data_dir)
     top = G.segment_top_jobs(jobs, as_of, k=10)
     return G.exclude_radar_jobs(top, G.fellowship_radar(jobs, as_of)).select("rank", "job_id", "application_url")
 
 
 def run_digest_selections(spark, data_dir, as_of=AS_OF):
+    """Items of this week's digest per segment and section."""
     return G.digest_selections(_jobs(spark, data_dir), _t(spark, data_dir, "network_picks"), as_of)
 
 
 def run_format_job_cards(spark, data_dir):
+    """Listings formatted as digest cards."""
     return G.format_job_cards(_jobs(spark, data_dir))
 
 
 def run_format_pick_cards(spark, data_dir):
+    """Network picks formatted as digest cards."""
     return G.format_pick_cards(_t(spark, data_dir, "network_picks"))
 
 
 def run_weekly_digest_text(spark, data_dir, as_of=AS_OF):
+    """Plain-text digest body per segment."""
     return RD.render_digest(_jobs(spark, data_dir), _t(spark, data_dir, "network_picks"), as_of, html=False)
 
 
 def run_weekly_digest_html(spark, data_dir, as_of=AS_OF):
+    """HTML digest body per segment, values escaped."""
     return RD.render_digest(_jobs(spark, data_dir), _t(spark, data_dir, "network_picks"), as_of, html=True)
 
 
 def run_fill_digest_template(spark, data_dir, as_of=AS_OF):
+    """The weekly mail template filled with this week's items and counts."""
     return RD.fill_digest_template(_jobs(spark, data_dir), _t(spark, data_dir, "network_picks"),
                                    _t(spark, data_dir, "subscribers"), as_of)
 
 
 def run_subscriber_digests(spark, data_dir, as_of=AS_OF, k=10):
+    """Top listings per active subscriber from their preferences."""
     return RD.subscriber_digests(_t(spark, data_dir, "subscribers"), _jobs(spark, data_dir), as_of, k)
 
 
@@ -511,28 +576,34 @@ def run_subscriber_digests(spark, data_dir, as_of=AS_OF, k=10):
 
 
 def run_board_text_search(spark, data_dir, q="analyst"):
+    """Job-board text search over titles and organizations."""
     return B.board_text_search(_jobs(spark, data_dir), q)
 
 
 def run_board_facet_filter(spark, data_dir, sector=None, state="IL", org_types=("state", "local"),
                            employment_types=None, remote_only=False):
+    """Job-board facet filter (sector, state, organization and employment types, remote)."""
     return B.board_facet_filter(_jobs(spark, data_dir), sector, state, list(org_types) if org_types else None,
                                 employment_types, remote_only)
 
 
 def run_board_career_filter(spark, data_dir, fellowship=False, level="entry"):
+    """Job-board fellowship and experience-level filter."""
     return B.board_career_filter(_jobs(spark, data_dir), fellowship, level)
 
 
 def run_board_closing_soon(spark, data_dir, as_of=AS_OF):
+    """Active listings closing within the next seven days."""
     return B.board_closing_soon(_jobs(spark, data_dir), as_of)
 
 
 def run_board_page(spark, data_dir, sort="salary", page=3):
+    """One 25-row page of active listings in a chosen order, with the total."""
     return B.board_page(_jobs(spark, data_dir), sort, page).select("pos", "id", "salary_max", "total")
 
 
 def run_board_regex_filter(spark, data_dir, pattern=r"(?i)\b(policy|budget) analyst\b"):
+    """Regular-expression search over five text columns of active listings."""
     return B.board_regex_filter(_jobs(spark, data_dir), pattern)
 
 
@@ -540,6 +611,7 @@ def run_board_regex_filter(spark, data_dir, pattern=r"(?i)\b(policy|budget) anal
 
 
 def run_incremental_sync(spark, data_dir, as_of=AS_OF):
+    """Landed pages processed as a stream, one daily sync per batch; returns the final table."""
     table = incremental_sync(spark, data_dir, _jobs(spark, data_dir), as_of=as_of)
     return table.select("id", "source", "source_id", "organization_type", "sector", "is_entry_level",
                         "is_active", "updated_at")
