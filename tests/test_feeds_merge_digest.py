@@ -6,6 +6,7 @@ All page bodies, listings and picks below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import functions as F
@@ -225,3 +226,22 @@ def test_fill_digest_template(spark, sf_small):
         title = jobs.filter(F.col("id") == first_fed.item_id).first().title
         from html import escape
         assert escape(title or "Untitled", quote=True).replace("&#x27;", "&#39;") in html
+
+
+def test_basic_profile_differences(spark):
+    from jobstream.plans.sync import ingest
+    # Made-up pages: a private jooble posting with no public-sector term, and a careerjet posting.
+    jooble = jooble_body([{"id": 5, "title": "Barista", "company": "Cafe", "location": "Austin, TX",
+                           "salary": "$600 per week", "snippet": "coffee", "link": "https://jb.example/5"}])
+    careerjet = json.dumps({"jobs": [{"title": "Clerk", "company": "City of Austin", "locations": "Austin, TX",
+                                      "description": "x", "salary": "$20 an hour", "url": "https://cj.example/1",
+                                      "date": "Wed, 10 Jan 2024 14:00:00 GMT"}]})
+    df = pages(spark, [(1, "jooble", 1, 200, jooble), (2, "careerjet", 1, 200, careerjet)])
+    basic = {(r.source, r.source_id): r for r in ingest(df, "basic").batch.collect()}
+    full = {(r.source, r.source_id): r for r in ingest(df, "full").batch.collect()}
+    assert set(basic) == {("jooble", "5"), ("careerjet", hashlib.md5(b"https://cj.example/1").hexdigest())}
+    assert full == {}
+    jb = basic[("jooble", "5")]
+    assert jb.fingerprint is None and jb.salary_basis == "weekly"
+    cj = basic[("careerjet", hashlib.md5(b"https://cj.example/1").hexdigest())]
+    assert (cj.salary_min, cj.salary_basis, cj.organization_type) == (20.0, "hourly", "local")
