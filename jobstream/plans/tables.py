@@ -171,6 +171,12 @@ def run_drop_blocklisted_orgs(spark, data_dir):
     return I.drop_blocklisted_orgs(fetched).select("source", "page_id", "item_pos", "source_id", "organization")
 
 
+def run_blocked_postings_report(spark, data_dir):
+    """Postings the employer blocklist dropped, per feed and batch, with the names matched."""
+    fetched = I.dedup_within_feed(I.public_sector_gate(_staged_postings(spark, data_dir)))
+    return I.blocked_postings_report(fetched)
+
+
 def _batch(spark, data_dir):
     fetched = I.dedup_within_feed(I.public_sector_gate(_staged_postings(spark, data_dir)))
     return I.dedup_batch_keys(I.drop_blocklisted_orgs(fetched))

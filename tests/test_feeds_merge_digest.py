@@ -245,3 +245,12 @@ def test_basic_profile_differences(spark):
     assert jb.fingerprint is None and jb.salary_basis == "weekly"
     cj = basic[("careerjet", hashlib.md5(b"https://cj.example/1").hexdigest())]
     assert (cj.salary_min, cj.salary_basis, cj.organization_type) == (20.0, "hourly", "local")
+
+
+def test_blocked_postings_report(spark):
+    from jobstream.operators.ingest import blocked_postings_report
+    rows = spark.createDataFrame([("jooble", 1, " Deloitte "), ("jooble", 1, "DELOITTE"), ("jooble", 2, "KPMG"),
+                                  ("adzuna", 1, "City of Austin"), ("adzuna", 1, None)],
+                                 "source string, batch_id int, organization string")
+    got = [tuple(r) for r in blocked_postings_report(rows).collect()]
+    assert got == [("jooble", 1, 2, ["deloitte"]), ("jooble", 2, 1, ["kpmg"])]
