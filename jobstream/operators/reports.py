@@ -19,6 +19,20 @@ def _unknown():
     return F.col("organization_type") == "unknown"
 
 
+def source_freshness(jobs: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Per source, over active listings: count, posted in the last ``days`` before as_of, newest
+    posting date, and how many carry a closing date.  A stale feed shows few recent postings."""
+    now = F.lit(as_of).cast("timestamp")
+    posted = F.col("posted_date")
+    recent = (posted <= now) & (posted > now - F.expr(f"INTERVAL {int(days)} DAYS"))
+    return (jobs.filter(_active()).groupBy("source").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count_if(recent).alias("posted_last_7_days"),
+        F.max(posted).alias("newest_posted"),
+        F.count_if(F.col("closing_date").isNotNull()).alias("with_closing_date"),
+    ).orderBy("source"))
+
+
 def fingerprint_coverage(jobs: DataFrame) -> DataFrame:
     return jobs.agg(
         F.count_if(F.col("fingerprint").isNotNull()).alias("with_fingerprint"),
@@ -247,3 +261,13 @@ UNION ALL SELECT 'last_sync', source, jobs_fetched FROM (
   SELECT source, jobs_fetched FROM sync_log WHERE completed_at IS NOT NULL
   ORDER BY completed_at DESC, source LIMIT 1)
 """
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source, count(*) AS active,
+       count(*) FILTER (WHERE posted_date <= TIMESTAMPTZ '2024-01-15 00:00:00+00'
+                          AND posted_date > TIMESTAMPTZ '2024-01-15 00:00:00+00' - INTERVAL 7 DAY)
+         AS posted_last_7_days,
+       max(posted_date) AS newest_posted,
+       count(*) FILTER (WHERE closing_date IS NOT NULL) AS with_closing_date
+FROM jobs WHERE is_active GROUP BY source ORDER BY source
+"""

@@ -495,6 +495,11 @@ def run_job_stats(spark, data_dir, as_of=AS_OF):
     return R.job_stats(_jobs(spark, data_dir), _t(spark, data_dir, "sync_log"), as_of)
 
 
+def run_source_freshness(spark, data_dir, as_of=AS_OF):
+    """Per source: active listings, recent postings, newest posting and closing-date coverage."""
+    return R.source_freshness(_jobs(spark, data_dir), as_of)
+
+
 def run_subscriber_stats(spark, data_dir):
     """Active subscribers and their chosen levels, areas and schools."""
     return R.subscriber_stats(_t(spark, data_dir, "subscribers"))
