@@ -130,6 +130,48 @@ def render_digest(jobs: DataFrame, picks: DataFrame, as_of, html: bool = False,
     return frame.select("segment", "label", body.alias("body"))
 
 
+def subscriber_digest_text(subscribers: DataFrame, jobs: DataFrame, picks: DataFrame, as_of, k: int = 10,
+                           browse_url: str = "https://example.org/jobs") -> DataFrame:
+    """One plain-text digest per active subscriber: their own top listings, then the shared
+    network picks and radar items.
+
+    A subscriber's listings are gathered with an ordered ``collect_list`` bounded by k.  The
+    shared sections are rendered once (one row) and attached to every subscriber by a broadcast
+    of that single row.  Subscribers with no matching listing get the empty-section message.
+    """
+    active = subscribers.filter(is_true("is_active")).select(F.col("id").alias("subscriber_id"), "email")
+    mine = subscriber_digests(subscribers, jobs, as_of, k, with_fields=True)
+    blocks = mine.withColumns({"section": F.lit("top"), "segment": F.col("subscriber_id"),
+                               **{c: F.lit(None).cast("string") for c in ("pick_location", "pick_url", "notes",
+                                                                          "contact")}})
+    blocks = _item_blocks(blocks, html=False)
+    own = (blocks.groupBy(F.col("segment").alias("subscriber_id"))
+           .agg(F.array_sort(F.collect_list(F.struct("rank", "block"))).alias("_b"))
+           .select("subscriber_id", F.array_join(F.transform("_b", lambda x: x["block"]), "\n").alias("top")))
+    shared_items = G.digest_items(jobs, picks, as_of).filter(
+        (F.col("segment") == "all") & F.col("section").isin("pick", "radar"))
+    shared = (_item_blocks(shared_items, html=False).groupBy("section")
+              .agg(F.array_sort(F.collect_list(F.struct("rank", "block"))).alias("_b"))
+              .agg(F.map_from_entries(F.collect_list(F.struct(
+                  "section", F.array_join(F.transform("_b", lambda x: x["block"]), "\n")))).alias("_t")))
+    # A global aggregate: exactly one row, an empty map when there are no picks or radar items.
+    frame = active.join(own, "subscriber_id", "left").join(F.broadcast(shared), how="inner")
+
+    def sec(name: str, empty: str) -> Column:
+        return F.coalesce(F.try_element_at(F.col("_t"), F.lit(name)), F.lit(empty))
+
+    day = F.date_format(F.lit(as_of).cast("timestamp"), "MMMM dd, yyyy")
+    body = F.concat_ws("\n",
+                       F.concat(F.lit("Weekly public-service jobs — "), day), F.lit(RULE),
+                       F.lit("YOUR TOP PICKS"), F.lit(RULE),
+                       F.coalesce(F.col("top"), F.lit("  No matching jobs found for your preferences.")), F.lit(RULE),
+                       F.lit("FROM OUR NETWORK"), F.lit(RULE), sec("pick", "  No network picks this week."),
+                       F.lit(RULE), F.lit("ON OUR RADAR"), F.lit(RULE),
+                       sec("radar", "  No fellowships or programs closing soon."), F.lit(RULE),
+                       F.lit(f"Browse all jobs: {browse_url}"))
+    return frame.select("subscriber_id", "email", body.alias("body"))
+
+
 # ------------------------------------------------------------ mail template
 
 # Our weekly mail layout; {{name}} marks a slot.
@@ -215,7 +257,7 @@ def fill_digest_template(jobs: DataFrame, picks: DataFrame, subscribers: DataFra
 
 
 def subscriber_digests(subscribers: DataFrame, jobs: DataFrame, as_of, k: int = 10,
-                       max_broadcast_pairs: int = 10000) -> DataFrame:
+                       max_broadcast_pairs: int = 10000, with_fields: bool = False) -> DataFrame:
     """Top k listings per active subscriber over all their (level, area) preference pairs.
 
     The global order is the same for every pair, so a subscriber's top k is
@@ -237,8 +279,9 @@ def subscriber_digests(subscribers: DataFrame, jobs: DataFrame, as_of, k: int =
     n_pairs = pairs.count()
     area_map = F.create_map(*[x for a, kw in vocab.AREA_KEYWORDS.items() for x in (F.lit(a), F.lit(kw))])
     pairs = pairs.withColumn("_kw", F.lower(F.coalesce(F.try_element_at(area_map, F.col("area")), F.col("area"))))
+    fields = [c for c in G.JOB_FIELDS if c not in ("closing_date", "organization_type")] if with_fields else []
     cand = jobs.filter(G.open_in_pilot_area(as_of)).select(
-        "id", "closing_date", "organization_type", F.lower(F.col("title")).alias("_lt"))
+        "id", "closing_date", "organization_type", F.lower(F.col("title")).alias("_lt"), *fields)
     area_ok = F.col("area").isNull() | F.col("_lt").contains(F.col("_kw"))
     if n_pairs <= max_broadcast_pairs:
         level_ok = F.col("level").isNull() | (F.col("organization_type") == F.col("level"))
@@ -251,17 +294,21 @@ def subscriber_digests(subscribers: DataFrame, jobs: DataFrame, as_of, k: int =
         joined = tagged.join(keyed, "_lvl").filter(area_ok).drop("_lvl")
     rn = F.row_number().over(Window.partitionBy("level", "area")
                              .orderBy(F.col("closing_date").desc_nulls_last(), F.col("id")))
-    tops = joined.withColumn("_rn", rn).filter(F.col("_rn") <= k).select("level", "area", "id", "closing_date")
+    tops = joined.withColumn("_rn", rn).filter(F.col("_rn") <= k).select(
+        "level", "area", "id", "closing_date", *(["organization_type"] + fields if with_fields else []))
     # At most k rows per distinct pair: broadcast under the same bound, so a pair that a third of all
     # subscribers share is never gathered into one task.
     tops_side = F.broadcast(tops) if n_pairs <= max_broadcast_pairs else tops
     per_sub = (sub_pairs.join(tops_side, sub_pairs["level"].eqNullSafe(tops["level"])
                               & sub_pairs["area"].eqNullSafe(tops["area"]))
-               .select("subscriber_id", "id", "closing_date").distinct())
+               .select("subscriber_id", "id", "closing_date",
+                       *(["organization_type"] + fields if with_fields else [])).distinct())
     rn = F.row_number().over(Window.partitionBy("subscriber_id")
                              .orderBy(F.col("closing_date").desc_nulls_last(), F.col("id")))
-    return (per_sub.withColumn("rank", rn).filter(F.col("rank") <= k)
-            .select("subscriber_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("job_id")))
+    ranked = per_sub.withColumn("rank", rn).filter(F.col("rank") <= k)
+    if with_fields:
+        return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return ranked.select("subscriber_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("job_id"))
 
 
 # Reference SQL (DuckDB): every active subscriber checked against every open listing, k = 10.

@@ -583,6 +583,12 @@ def run_subscriber_digests(spark, data_dir, as_of=AS_OF, k=10):
     return RD.subscriber_digests(_t(spark, data_dir, "subscribers"), _jobs(spark, data_dir), as_of, k)
 
 
+def run_subscriber_digest_text(spark, data_dir, as_of=AS_OF, k=10):
+    """Plain-text digest per active subscriber: their top listings plus shared picks and radar."""
+    return RD.subscriber_digest_text(_t(spark, data_dir, "subscribers"), _jobs(spark, data_dir),
+                                     _t(spark, data_dir, "network_picks"), as_of, k)
+
+
 # -------------------------------------------------------------------- board
 
 

@@ -254,3 +254,25 @@ def test_blocked_postings_report(spark):
                                  "source string, batch_id int, organization string")
     got = [tuple(r) for r in blocked_postings_report(rows).collect()]
     assert got == [("jooble", 1, 2, ["deloitte"]), ("jooble", 2, 1, ["kpmg"])]
+
+
+def test_subscriber_digest_text(spark):
+    from jobstream.operators.render import subscriber_digest_text
+    as_of = "2024-01-15 00:00:00"
+    jobs = _listing(spark, [
+        ("a", "Budget Analyst", "state", "IL", False, True, dt.datetime(2024, 3, 1), "u1", None, None, "X"),
+        ("b", "Policy Analyst", "federal", "NY", False, True, dt.datetime(2024, 2, 1), "u2", None, None, "Y"),
+    ])
+    subs = spark.createDataFrame([
+        ("s1", "a@example.org", True, ["state"], ["finance"]),
+        ("s2", "b@example.org", True, None, None),
+        ("s3", "c@example.org", True, ["nonprofit"], []),
+        ("s4", "d@example.org", False, None, None),
+    ], "id string, email string, is_active boolean, gov_levels array<string>, func_areas array<string>")
+    picks = _picks(spark, [("p", "Pick", "Org", "", None, None, None, True, T0)])
+    bodies = {r.subscriber_id: r.body for r in subscriber_digest_text(subs, jobs, picks, as_of).collect()}
+    assert set(bodies) == {"s1", "s2", "s3"}
+    assert "Budget Analyst" in bodies["s1"] and "Policy Analyst" not in bodies["s1"]
+    assert bodies["s2"].index("Budget Analyst") < bodies["s2"].index("Policy Analyst")
+    assert "No matching jobs found for your preferences." in bodies["s3"]
+    assert all("• Pick" in b for b in bodies.values())
