@@ -151,11 +151,10 @@ def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: s
         df.write.parquet(f"{stage_dir}/{name}")
         return spark.read.parquet(f"{stage_dir}/{name}")
 
-    batch = stage(result.batch, "batch")
-    merged = stage(upsert_jobs(jobs, batch, as_of), "merged")
+    merged = stage(upsert_jobs(jobs, result.batch, as_of), "merged")
     rejects = stage(result.rejects, "quarantine")
-    written = (merged.filter(F.col("merge_status").isNotNull()).select("source", "source_id", "merge_status")
-               .join(batch.select("source", "source_id", "batch_id"), ["source", "source_id"]))
+    written = (merged.filter(F.col("merge_status").isNotNull())
+               .select("source", F.col("merge_batch_id").alias("batch_id"), "merge_status"))
     log = sync_log_rows(pages, result.fetched, written, rejects, feeds, as_of)
     return merged, log, rejects, result.blocked
 
@@ -176,7 +175,7 @@ def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEF
     merged, log, rejects, blocked = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
     log.write.parquet(f"{folder}/sync_log")
     blocked.write.parquet(f"{folder}/blocked")
-    curated = post_sync_curation(merged.drop("merge_status"), as_of, profile)
+    curated = post_sync_curation(merged.drop("merge_status", "merge_batch_id"), as_of, profile)
     curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/_snapshot_staged")
     sync_log = spark.read.parquet(f"{folder}/sync_log")
     stats = None
