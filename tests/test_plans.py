@@ -60,3 +60,11 @@ def test_no_python_evaluation(spark, data_root, name):
 def test_cleanup_plan_stays_small(spark, sf_small):
     jobs = session.load(spark, sf_small, "jobs")
     assert len(optimized(C.unknown_cleanup(jobs))) < 200_000
+
+
+def test_subscriber_top_lists_are_limited_before_the_shuffle(spark, sf_small):
+    df = T.run_subscriber_digests(spark, sf_small)
+    df.collect()
+    plan = executed(df)
+    partial = [line for line in plan.split("\n") if "WindowGroupLimit" in line and "Partial" in line]
+    assert len(partial) >= 2
