@@ -124,6 +124,29 @@ def change_counts(curated: DataFrame, profile: str = "full") -> DataFrame:
         F.struct(F.lit(n).alias("pass"), F.col(n).cast("bigint").alias("value")) for n in names])))
 
 
+def sync_lifecycle(merged: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per source, what one sync run did to the listings.
+
+    ``merged`` is the merge output (merge_status, merge_was_active) and
+    ``curated`` the post-merge curation with its pass flags: new and updated
+    keys, revived keys (stored inactive, seen again), and rows the run expired
+    or removed as cross-source duplicates.
+    """
+    m = merged.groupBy("source").agg(
+        F.count_if(F.col("merge_status") == "new").alias("new"),
+        F.count_if(F.col("merge_status") == "updated").alias("updated"),
+        F.count_if((F.col("merge_status") == "updated") & (F.col("merge_was_active") == F.lit(False)))
+        .alias("revived"))
+    dedup_flag = "_chg_dedup_by_title_state"
+    c = curated.groupBy("source").agg(
+        F.count_if(F.col("_chg_expire_jobs")).alias("expired"),
+        (F.count_if(F.col(dedup_flag)) if dedup_flag in curated.columns else F.lit(0).cast("bigint"))
+        .alias("deduplicated"))
+    return m.join(c, "source", "full").select(
+        "source", *[F.coalesce(F.col(x), F.lit(0)).cast("bigint").alias(x)
+                    for x in ("new", "updated", "revived", "expired", "deduplicated")]).orderBy("source")
+
+
 @dataclass
 class SyncResult:
     table: DataFrame
@@ -175,7 +198,8 @@ def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEF
     merged, log, rejects, blocked = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
     log.write.parquet(f"{folder}/sync_log")
     blocked.write.parquet(f"{folder}/blocked")
-    curated = post_sync_curation(merged.drop("merge_status", "merge_batch_id"), as_of, profile)
+    curated = post_sync_curation(merged.drop(*[c for c in merged.columns if c.startswith("merge_")]), as_of,
+                                 profile)
     curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/_snapshot_staged")
     sync_log = spark.read.parquet(f"{folder}/sync_log")
     stats = None

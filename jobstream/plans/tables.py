@@ -201,6 +201,15 @@ def run_upsert_jobs(spark, data_dir, as_of=AS_OF):
                          "updated_at")
 
 
+def run_sync_lifecycle_report(spark, data_dir, as_of=AS_OF):
+    """Per source, what a sync over all landed batches did: new, updated, revived, expired, deduplicated."""
+    folder = session.run_folder(spark, "sync_lifecycle")
+    merged, _, _, _ = SY.sync_once(_jobs(spark, data_dir), _pages(spark, data_dir), as_of, stage_dir=folder)
+    curated = SY.post_sync_curation(merged.drop(*[c for c in merged.columns if c.startswith("merge_")]), as_of)
+    curated.write.parquet(f"{folder}/curated")
+    return SY.sync_lifecycle(merged, spark.read.parquet(f"{folder}/curated"))
+
+
 def run_write_sync_log(spark, data_dir, as_of=AS_OF):
     """Run rows of a sync over all landed batches, appended to a copy of the run log.
 

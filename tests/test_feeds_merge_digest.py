@@ -103,8 +103,9 @@ def test_upsert_semantics(spark):
     import hashlib
     assert out["9"].id == hashlib.md5(b"adzuna|9").hexdigest() and out["9"].organization == ""
     assert out["9"].created_at == dt.datetime(2024, 1, 15) and out["9"].merge_status == "new"
-    again = upsert_jobs(upsert_jobs(stored, batch, as_of).drop("merge_status"), batch, as_of).drop("merge_status")
-    once = upsert_jobs(stored, batch, as_of).drop("merge_status")
+    from jobstream.schemas import JOBS_COLUMNS
+    once = upsert_jobs(stored, batch, as_of).select(*JOBS_COLUMNS)
+    again = upsert_jobs(once, batch, as_of).select(*JOBS_COLUMNS)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
 
 

@@ -69,3 +69,25 @@ def test_sync_quarantine_matches_standalone(spark, data_root, tmp_path):
     written = merged.filter(F.col("merge_status").isNotNull()).count()
     totals = log.agg(F.sum("jobs_new"), F.sum("jobs_updated")).first()
     assert totals[0] + totals[1] == written
+
+
+def test_sync_lifecycle_report(spark, data_root, tmp_path):
+    import os
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    pages = session.load(spark, data_dir, "feed_pages")
+    jobs = session.load(spark, data_dir, "jobs")
+    merged, log, _, _ = SY.sync_once(jobs, pages, AS_OF, stage_dir=str(tmp_path / "run"))
+    curated = session.materialize(
+        SY.post_sync_curation(merged.drop(*[c for c in merged.columns if c.startswith("merge_")]), AS_OF),
+        spark, "lifecycle")
+    report = {r.source: r for r in SY.sync_lifecycle(merged, curated).collect()}
+    per_log = {r.source: (r.n, r.u) for r in log.groupBy("source").agg(
+        F.sum("jobs_new").alias("n"), F.sum("jobs_updated").alias("u")).collect()}
+    for source, (n, u) in per_log.items():
+        row = report.get(source)
+        assert (row.new if row else 0) == n and (row.updated if row else 0) == u
+    stored_inactive = {r.source_id for r in jobs.filter("is_active = false").select("source_id").collect()}
+    revived = merged.filter((F.col("merge_status") == "updated") & F.col("source_id").isin(list(stored_inactive)))
+    assert sum(r.revived for r in report.values()) == revived.count()
+    assert sum(r.expired for r in report.values()) == curated.filter("_chg_expire_jobs").count()
