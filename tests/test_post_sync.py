@@ -87,7 +87,7 @@ def test_sync_lifecycle_report(spark, data_root, tmp_path):
     for source, (n, u) in per_log.items():
         row = report.get(source)
         assert (row.new if row else 0) == n and (row.updated if row else 0) == u
-    stored_inactive = {r.source_id for r in jobs.filter("is_active = false").select("source_id").collect()}
-    revived = merged.filter((F.col("merge_status") == "updated") & F.col("source_id").isin(list(stored_inactive)))
+    stored_inactive = jobs.filter("is_active = false").select("source", "source_id")
+    revived = merged.filter(F.col("merge_status") == "updated").join(stored_inactive, ["source", "source_id"])
     assert sum(r.revived for r in report.values()) == revived.count()
     assert sum(r.expired for r in report.values()) == curated.filter("_chg_expire_jobs").count()
