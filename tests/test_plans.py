@@ -68,3 +68,15 @@ def test_subscriber_top_lists_are_limited_before_the_shuffle(spark, sf_small):
     plan = executed(df)
     partial = [line for line in plan.split("\n") if "WindowGroupLimit" in line and "Partial" in line]
     assert len(partial) >= 2
+
+
+@pytest.mark.parametrize("name,columns", [
+    ("run_board_text_search", {"id", "title", "organization", "is_active"}),
+    ("run_jobs_by_source", {"source", "is_active"}),
+])
+def test_filters_and_pruning_reach_the_scan(spark, sf_small, name, columns):
+    import re
+    plan = executed(getattr(T, name)(spark, sf_small))
+    assert "EqualTo(is_active,true)" in plan
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert {f.split(":")[0] for f in read.split(",")} == columns
