@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstream.llm.words import FOLD, hash_words, mix, text_slices
@@ -168,15 +168,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_similarity: f
     return found
 
 
+def _clean(index: ItemIndex, text: Column, least: float) -> Column:
+    """Whether no item of an index is found in a text column."""
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        out = np.ones(len(texts), bool)
+        out[[hit[0] for hit in index.search([t and bytes(t) for t in texts], least)]] = False
+        return pd.Series(out)
+    return clean(text.cast("binary"))
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """Documents, with all their columns, in which no benchmark item is found."""
     for index in item_indexes(benchmark):
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, index: ItemIndex = index) -> pd.Series:
-            out = np.ones(len(texts), bool)
-            out[[hit[0] for hit in index.search([t and bytes(t) for t in texts], least_similarity)]] = False
-            return pd.Series(out)
-        docs = docs.where(clean(F.col("text").cast("binary")))
+        docs = docs.where(_clean(index, F.col("text"), least_similarity))
     return docs
 
 
