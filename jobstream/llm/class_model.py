@@ -19,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobstream.llm.settings import prepare_corpus
 from jobstream.llm.words import hash_words, text_slices
-from jobstream.session import load, materialize, prepare
+from jobstream.session import load, materialize
 
 #: Bytes as they count in words: A-Z in lower case, white space as a blank.
 _PLAIN = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256)).lower()
@@ -212,7 +213,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of the documents that aren't held out."""
-    prepare(spark)
+    prepare_corpus(spark)
     docs = load(spark, data_dir, "documents")
     held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     model = ClassModel(docs.where(~held_out()).select(F.col("text").cast("binary")))

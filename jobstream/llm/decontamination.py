@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobstream.llm.settings import prepare_corpus
 from jobstream.llm.words import FOLD, hash_words, mix, text_slices
-from jobstream.session import load, prepare
+from jobstream.session import load
 
 MAX_BITS = 7
 _BLOCK = np.uint64(0xFFFF)
@@ -187,5 +188,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_similarity: f
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in every document, with its place and similarity."""
-    prepare(spark)
+    prepare_corpus(spark)
     return benchmark_matches(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))

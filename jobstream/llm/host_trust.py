@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstream.session import load, materialize, prepare
+from jobstream.llm.settings import prepare_corpus
+from jobstream.session import load, materialize
 
 #: (verdict, host, path): hold for the host and its subdomains, for paths that start so.
 RULES = (
@@ -115,5 +116,5 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every page's url."""
-    prepare(spark)
+    prepare_corpus(spark)
     return judge_urls(load(spark, data_dir, "pages"))

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstream.session import load, prepare
+from jobstream.llm.settings import prepare_corpus
+from jobstream.session import load
 
 UNDETERMINED = "und"
 _CHARS_AT_ONCE = 1 << 21
@@ -216,7 +217,7 @@ def keep_identified(docs: DataFrame, least_score: float = 0.35) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learnt from the documents that aren't held out."""
-    prepare(spark)
+    prepare_corpus(spark)
     docs = load(spark, data_dir, "documents")
     held_out = _held_out("doc_id")
     model = train(docs.where(~held_out & F.col("doc_id").isNotNull()))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstream.session import load, prepare
+from jobstream.llm.settings import prepare_corpus
+from jobstream.session import load
 
 KINDS = ("assign", "access", "hex")
 LEARNT = "format"
@@ -218,6 +219,6 @@ def scan_documents(docs: DataFrame, model: FormatModel, least_score: float = 5.0
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by fixed patterns and by formats learnt from the corpus."""
-    prepare(spark)
+    prepare_corpus(spark)
     docs = load(spark, data_dir, "documents")
     return scan_documents(docs, learn_formats(docs))

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from jobstream.llm.words import mix, range_hashes, text_slices
-from jobstream.session import load, prepare
+from jobstream.llm.settings import prepare_corpus
+from jobstream.llm.words import mix, length_slices, range_hashes
+from jobstream.session import load
 
 _BLANK = "▁"  # how pieces write a space
 _LITERAL = 0xDC00  # stands for that very character in a text; no valid text holds it
@@ -156,8 +157,10 @@ class Lattice:
         parts.append((unknown, unknown + 1, which + n))
         # By node, longest piece first: that is the likeliest, so draws find it at once.
         node, to, symbol = (np.concatenate(x).astype(np.int32) for x in zip(*parts[::-1]))
+        del parts, at, keys
         order = np.argsort(node, kind="stable")
         self.node, self.to, self.symbol = node[order], to[order], symbol[order]
+        del node, to, symbol, order
         lengths = np.array([*map(len, spelt)], np.int64)
         self.written = np.concatenate([np.arange(n), *map(np.array, spelt)]).astype(np.int32)
         self.starts = np.concatenate((np.arange(n), n + np.cumsum(lengths) - lengths))
@@ -165,7 +168,8 @@ class Lattice:
         weight = np.concatenate((vocabulary.weights, [vocabulary.weights[s].sum() for s in spelt]))
 
         # Total weight of the paths from each node, for nodes ever further from their unit's end.
-        heads = np.flatnonzero(np.diff(self.node, prepend=-1))
+        self.more = np.append(self.node[1:] == self.node[:-1], False)  # whether the next edge has the same node
+        heads = np.flatnonzero(~np.append(False, self.more[:-1])) if len(self.node) else np.empty(0, np.int64)
         degree = np.diff(np.append(heads, len(self.node)))
         self.head = np.zeros(len(chars), np.int64)
         self.head[self.node[heads]] = heads
@@ -180,9 +184,7 @@ class Lattice:
             edges = np.repeat(heads[nodes] - first, count) + np.arange(first[-1] + count[-1])
             total[within[nodes]] = np.logaddexp.reduceat(value[edges] + total[self.to[edges]], first)
         self.chance = np.minimum(value + total[self.to] - total[self.node], 0)
-        running = np.cumsum(np.exp(self.chance))
-        self.share = running - np.repeat(np.concatenate(([0], running))[heads], degree)
-        self.share[heads + degree - 1] = 2  # the last edge takes what rounding leaves
+        self.share = np.exp(self.chance)
 
     def finish(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from nodes to the ends of their units: all edges, and where each path starts."""
@@ -191,10 +193,11 @@ class Lattice:
         while len(open_):
             draw = _uniform(seeds[open_] + np.uint64((len(steps) + 1) * int(_STEP) % (1 << 64)))
             edge = self.head[at]
-            missed = np.flatnonzero(self.share[edge] < draw)
+            missed = np.flatnonzero((draw > self.share[edge]) & self.more[edge])
             while len(missed):
+                draw[missed] -= self.share[edge[missed]]
                 edge[missed] += 1
-                missed = missed[self.share[edge[missed]] < draw[missed]]
+                missed = missed[(draw[missed] > self.share[edge[missed]]) & self.more[edge[missed]]]
             steps.append((open_, edge))
             counts[open_ + 1] += 1
             at = self.to[edge]
@@ -322,16 +325,17 @@ def encode_documents(docs: DataFrame, model_path: str, samples: int = 2,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, seeds = batch.column(2).to_pylist(), batch.column(1).to_pylist()
-            for a, b in text_slices(texts, 1 << 22):
-                rows = [(a + i, n, *sample) for i, found in
-                        enumerate(sample_segmentations(vocabulary, texts[a:b], seeds[a:b], samples))
+            seeds = batch.column(1).to_pylist()
+            for a, b in length_slices(batch.column(2), 1 << 21):
+                texts = batch.column(2).slice(a, b - a).to_pylist()
+                rows = [(i, n, *sample) for i, found in
+                        enumerate(sample_segmentations(vocabulary, texts, seeds[a:b], samples))
                         for n, sample in enumerate(found)]
                 text, number, pieces, log_p, included = zip(*rows)
                 ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
                 exact = [vocabulary.decode(p) == (texts[t] or "").encode() for t, p in zip(text, pieces)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text)), pa.array(number, pa.int32()),
+                    [batch.column(0).slice(a, b - a).take(pa.array(text)), pa.array(number, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces))),
                      pa.array(log_p), pa.array(included), pa.array(exact)], names=names)
 
@@ -348,5 +352,5 @@ def default_model() -> str:
 
 def sampled_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
-    prepare(spark)
+    prepare_corpus(spark)
     return encode_documents(load(spark, data_dir, "documents"), default_model())

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstream.llm.components import connected_components
-from jobstream.session import load, materialize, prepare
+from jobstream.llm.settings import prepare_corpus
+from jobstream.session import load, materialize
 
 _HASHES_AT_ONCE = 1 << 16
 
@@ -157,6 +158,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the id of its near-duplicate group."""
-    prepare(spark)
+    prepare_corpus(spark)
     groups = near_duplicate_groups(load(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobstream.session import load, materialize, prepare
+from jobstream.llm.settings import prepare_corpus
+from jobstream.session import load, materialize
 
 _INT64 = 2 ** 63 - 1
 
@@ -114,5 +115,5 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches, among all other vectors, of every vector whose id is divisible by 100."""
-    prepare(spark)
+    prepare_corpus(spark)
     return top_products(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -27,7 +27,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstream.session import load, materialize, prepare, run_folder
+from jobstream.llm.settings import prepare_corpus
+from jobstream.session import load, materialize, run_folder
 
 _NO_ID = -2 ** 63
 CAPTURES = ("key string, id long, page_id long, url string, file string, offset long, length long, "
@@ -213,7 +214,7 @@ def look_up(requests: DataFrame, index_folder: str, files: list[tuple[str, int,
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, index the captures, and read each back through the index."""
-    prepare(spark)
+    prepare_corpus(spark)
     archive, index = run_folder(spark, "archive"), run_folder(spark, "capture-index")
     captures = write_archives(load(spark, data_dir, "pages"), archive)
     files = write_index(captures, index)

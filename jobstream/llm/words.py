@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -57,13 +59,22 @@ def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(places)
 
 
-def text_slices(texts: list[bytes | None], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
-    """Ranges of a list of texts that hold about ``size`` bytes each, one text at least."""
+def _slices(lengths: list[int], size: int) -> Iterator[tuple[int, int]]:
     start, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text or b"") > size:
+    for i, length in enumerate(lengths):
+        if held and held + length > size:
             yield start, i
             start, held = i, 0
-        held += len(text or b"")
-    if start < len(texts):
-        yield start, len(texts)
+        held += length
+    if start < len(lengths):
+        yield start, len(lengths)
+
+
+def text_slices(texts: list[bytes | None], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Ranges of a list of texts that hold about ``size`` bytes each, one text at least."""
+    return _slices([len(t or b"") for t in texts], size)
+
+
+def length_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """The same for a string or binary column."""
+    return _slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), size)
