@@ -97,7 +97,7 @@ def feed_timestamp(raw: str | Column) -> Column:
     s = strip_ws(col_(raw))
     rfc = F.regexp_replace(s, r"^[A-Za-z]{3},\s*", "")
     return F.coalesce(
-        F.try_to_timestamp(s),
+        F.when(s.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(s)),  # a time alone would take today's date
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss Z")),
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss z")),
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm Z")),

@@ -31,7 +31,7 @@ from jobstream.operators.merge import upsert_network_picks as merge_picks
 from jobstream.plans import sync as SY
 from jobstream.schemas import conform_schema as conform
 from jobstream.sources import feeds as FE
-from jobstream.sources.pages import accepted_items, quarantine_feed_records as quarantine
+from jobstream.sources.pages import accepted_items, quarantine_feed_records as quarantine, split_pages
 from jobstream.streaming.incremental import incremental_sync
 
 AS_OF = SY.DEFAULT_AS_OF
@@ -261,14 +261,14 @@ RAW_DATE = {
 
 def run_parse_locations(spark, data_dir):
     """City and state code parsed from each item's free-text location."""
-    pages = _pages(spark, data_dir)
+    texts = split_pages(_pages(spark, data_dir), list(RAW_LOCATION))
     out = None
     for feed, raw_fn in RAW_LOCATION.items():
         raw = blank(raw_fn(F.col("item")))
         state = location_state(raw)
         if feed == "adzuna":
             state = state_from_area(state, F.col("item.location.area"))
-        df = accepted_items(pages, feed).select("page_id", "item_pos", raw.alias("raw"),
+        df = accepted_items(texts, feed).select("page_id", "item_pos", raw.alias("raw"),
                                                 location_city(raw).alias("location_city"),
                                                 state.alias("location_state"))
         out = df if out is None else out.unionByName(df)
@@ -278,25 +278,25 @@ def run_parse_locations(spark, data_dir):
 def run_state_from_area(spark, data_dir):
     """State of adzuna items recovered from their area list when the display name has none."""
     raw = blank(F.col("item.location.display_name"))
-    return accepted_items(_pages(spark, data_dir), "adzuna").select(
+    return accepted_items(split_pages(_pages(spark, data_dir), ["adzuna"]), "adzuna").select(
         "page_id", "item_pos", state_from_area(location_state(raw), F.col("item.location.area")).alias("location_state"))
 
 
 def run_parse_salaries(spark, data_dir):
     """Salary range and basis parsed from each jooble item's salary text."""
     raw = blank(F.col("item.salary"))
-    return accepted_items(_pages(spark, data_dir), "jooble").select(
+    return accepted_items(split_pages(_pages(spark, data_dir), ["jooble"]), "jooble").select(
         "page_id", "item_pos", raw.alias("raw"), salary_min(raw).alias("salary_min"),
         salary_max(raw).alias("salary_max"), salary_basis(raw).alias("salary_basis"))
 
 
 def run_parse_feed_timestamps(spark, data_dir):
     """Posting dates of every item parsed from ISO or RFC 822 text into UTC."""
-    pages = _pages(spark, data_dir)
+    texts = split_pages(_pages(spark, data_dir), list(RAW_DATE))
     out = None
     for feed, raw_fn in RAW_DATE.items():
         raw = raw_fn(F.col("item"))
-        df = accepted_items(pages, feed).select(F.lit(feed).alias("source"), "page_id", "item_pos",
+        df = accepted_items(texts, feed).select(F.lit(feed).alias("source"), "page_id", "item_pos",
                                                 raw.alias("raw"), feed_timestamp(raw).alias("posted_date"))
         out = df if out is None else out.unionByName(df)
     return out
@@ -305,7 +305,7 @@ def run_parse_feed_timestamps(spark, data_dir):
 def run_split_title_org(spark, data_dir):
     """Role and organization split from civic-board titles."""
     raw = blank(F.col("item.title"))
-    return accepted_items(_pages(spark, data_dir), "idealist").select(
+    return accepted_items(split_pages(_pages(spark, data_dir), ["idealist"]), "idealist").select(
         "page_id", "item_pos", split_title(raw).alias("title"), split_org(raw).alias("organization"))
 
 

@@ -80,7 +80,7 @@ def publish(spark: SparkSession, staged: str, final: str) -> str:
     return final
 
 
-def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new Parquet folder on shared storage and read it back.
 
     Used after the merge and between passes to cut lineage, so later filters do
@@ -88,5 +88,6 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     written table instead of the whole plan.
     """
     path = run_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+    # The schema is known, so partition values keep their type and an empty table can be read.
+    return spark.read.schema(df.schema).parquet(path)

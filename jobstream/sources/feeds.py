@@ -23,7 +23,7 @@ from jobstream.functions.parsing import (
 )
 from jobstream.functions.text import blank, first_chars, lower_text, strip_html
 from jobstream.operators.classify import org_type_expr
-from jobstream.sources.pages import page_records, spread_pages
+from jobstream.sources.pages import feed_items, page_texts, split_pages
 
 DESCRIPTION_CHARS = 2000
 ALL_FEEDS = ["usajobs", "jooble", "adzuna", "google_jobs", "findwork", "careerjet", "jobicy", "idealist"]
@@ -128,7 +128,7 @@ def normalize_usajobs(items: DataFrame, profile: str = "full") -> DataFrame:
         feed_timestamp(m["PublicationStartDate"]).alias("posted_date"),
         feed_timestamp(m["ApplicationCloseDate"]).alias("closing_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
-        F.to_json("item").alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, org, desc).alias("_gate_text"),
     )
 
@@ -154,7 +154,7 @@ def normalize_jooble(items: DataFrame, profile: str = "full") -> DataFrame:
         F.coalesce(it["type"], F.lit("full_time")).alias("employment_type"),
         link.alias("application_url"), feed_timestamp(it["updated"]).alias("posted_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
-        F.to_json("item").alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, org, desc).alias("_gate_text"),
     )
 
@@ -183,7 +183,7 @@ def normalize_adzuna(items: DataFrame, profile: str = "full") -> DataFrame:
         emp.alias("employment_type"), F.when(it["contract_type"] != "", it["contract_type"]).alias("schedule"),
         blank(it["redirect_url"]).alias("application_url"), feed_timestamp(it["created"]).alias("posted_date"),
         _fingerprint(profile, raw_title, org, state).alias("fingerprint"),
-        F.to_json("item").alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(strip_html(raw_title), org, desc).alias("_gate_text"),
     )
 
@@ -210,7 +210,7 @@ def normalize_google_jobs(items: DataFrame, profile: str = "full") -> DataFrame:
         emp.alias("employment_type"),
         F.lit(None).cast("string").alias("application_url"), F.lit(None).cast("timestamp").alias("posted_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
-        F.to_json("item").alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, org, desc).alias("_gate_text"),
     )
 
@@ -233,7 +233,7 @@ def normalize_findwork(items: DataFrame, profile: str = "full") -> DataFrame:
         _flag(it["remote"]).alias("is_remote"), emp.alias("employment_type"),
         blank(it["url"]).alias("application_url"), feed_timestamp(it["date_posted"]).alias("posted_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
-        F.to_json("item").alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, org, full_desc).alias("_gate_text"),
     )
 
@@ -263,7 +263,7 @@ def normalize_careerjet(items: DataFrame, profile: str = "full") -> DataFrame:
         F.lit("full_time").alias("employment_type"), url.alias("application_url"),
         feed_timestamp(it["date"]).alias("posted_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
-        F.to_json("item").alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, org, desc).alias("_gate_text"),
     )
 
@@ -291,7 +291,7 @@ def normalize_jobicy(items: DataFrame, profile: str = "full") -> DataFrame:
         link.alias("application_url"), feed_timestamp(it["pubDate"]).alias("posted_date"),
         cats.alias("categories"),
         (F.lit(None).cast("string") if profile == "basic" else fp).alias("fingerprint"),
-        F.to_json(F.struct(title.alias("title"), link.alias("link"), cats.alias("categories"))).alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, F.lit(""), full_desc).alias("_gate_text"),
     )
 
@@ -317,7 +317,7 @@ def normalize_idealist(items: DataFrame, profile: str = "full") -> DataFrame:
         F.when(_has(title, "intern"), "internship").otherwise("full_time").alias("employment_type"),
         link.alias("application_url"), feed_timestamp(it["pubDate"]).alias("posted_date"),
         _fingerprint(profile, title, org, state).alias("fingerprint"),
-        F.to_json(F.struct(title.alias("title"), link.alias("link"), org.alias("org"))).alias("raw_data"),
+        F.col("_raw").alias("raw_data"),
         lower_text(title, org, full_desc).alias("_gate_text"),
     )
 
@@ -332,14 +332,14 @@ NORMALIZERS = {
 REJECT_COLUMNS = ["_reject", "_raw"]
 
 
-def feed_records(pages: DataFrame, feed: str, profile: str = "full") -> DataFrame:
-    """Normalized postings of one feed together with its rejected pages and items (one parse)."""
-    return NORMALIZERS[feed](page_records(pages, feed), profile)
+def feed_records(texts: DataFrame, feed: str, profile: str = "full") -> DataFrame:
+    """Normalized postings of one feed together with its rejected pages and items, from item texts."""
+    return NORMALIZERS[feed](feed_items(texts, feed), profile)
 
 
 def read_feed(pages: DataFrame, feed: str, profile: str = "full") -> DataFrame:
     """Normalized postings of one feed: one row per accepted item, with bookkeeping columns."""
-    records = feed_records(spread_pages(pages), feed, profile)
+    records = feed_records(page_texts(pages, [feed]), feed, profile)
     return records.filter(F.col("_reject").isNull()).drop(*REJECT_COLUMNS)
 
 
@@ -354,13 +354,13 @@ def union_feeds(pages: DataFrame, feeds: list[str] | None = None, profile: str =
 
     With ``with_rejects`` the frame also holds the rejected pages and items
     (``_reject`` set, the posting columns meaningless), so one parse of every
-    body serves both the postings and the quarantine table.
+    body serves both the postings and the quarantine table.  The pages are scanned once.
     """
     feeds = feeds or (BASIC_PROFILE_FEEDS if profile == "basic" else FULL_PROFILE_FEEDS)
-    pages = spread_pages(pages)
+    texts = split_pages(pages, feeds)
     out = None
     for feed in feeds:
-        df = feed_records(pages, feed, profile)
+        df = feed_records(texts, feed, profile)
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     if with_rejects:
         return out

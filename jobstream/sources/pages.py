@@ -1,10 +1,10 @@
-"""Landed feed pages: explicit schemas, parsing and quarantine.
+"""Landed feed pages: item texts, item schemas and quarantine.
 
-A landed page is one HTTP response body.  JSON bodies are parsed with
-``from_json`` and RSS bodies with ``from_xml``, each against an explicit schema
-with a corrupt-record column, so a truncated body is recognised without
-failing the job and without touching any other page.  Scalars whose JSON type
-varies between records are read as strings and decoded afterwards.
+A landed page is one HTTP response body.  Its item list is taken apart into the items'
+own texts first, and each item is then parsed alone against its feed's schema, so an
+oddly typed item never costs its page and every item's full text is kept.  Scalars whose
+JSON type varies between records are read as strings and decoded afterwards; a nested
+field of the wrong type reads as NULL.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobstream.session import spread
+from jobstream.session import materialize
 
 S = T.StringType()
 
@@ -65,69 +65,65 @@ ENVELOPES: dict[str, tuple[str, list[str], T.StructType]] = {
     "idealist": ("xml", ["channel", "item"], RSS_ITEM),
 }
 
-_CORRUPT = "_corrupt_record"
+_STRICT = {"allowSingleQuotes": "false"}
+_ITEMS = "array<string>"
 
 
-def envelope_schema(feed: str) -> T.StructType:
-    _, path, item = ENVELOPES[feed]
-    dtype: T.DataType = T.ArrayType(item)
-    for name in reversed(path):
-        dtype = T.StructType([T.StructField(name, dtype)])
-    return T.StructType(list(dtype.fields) + [T.StructField(_CORRUPT, S)])
+def _json_items(feeds: list[str]) -> tuple[Column, Column]:
+    """Whether a body is one valid JSON value, and the texts of its feed's item list (NULL without a list)."""
+    # Inside brackets, anything after the first value breaks the syntax or adds an element.
+    valid = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _ITEMS, _STRICT)) == 1
+    listed = F.coalesce(F.lit(None).cast("string"), *[
+        F.when(F.col("feed") == feed, F.get_json_object("body", "$." + ".".join(ENVELOPES[feed][1]))) for feed in feeds])
+    return valid, F.when(F.ltrim(listed).startswith("["), F.from_json(listed, _ITEMS))
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread landed pages over the cluster before parsing (see :func:`jobstream.session.spread`).
+def _rss_items() -> tuple[Column, Column]:
+    """Whether a body is a whole RSS document, and its items as JSON texts (NULL without a channel)."""
+    schema = T.StructType([T.StructField("channel", _struct(("item", T.ArrayType(RSS_ITEM)))),
+                           T.StructField("_corrupt_record", S)])
+    # Only the location counts in any namespace; other elements with a prefix are not the item's own.
+    body = F.regexp_replace("body", r"<(/?)[\w.-]+:location\b", "<$1location")
+    doc = F.from_xml(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    valid = (doc.isNotNull() & doc["_corrupt_record"].isNull()
+             & F.col("body").rlike(r"(?s)</rss\s*>\s*(?:<!--.*?-->\s*)*$"))
+    items = F.transform(F.coalesce(doc["channel"]["item"], F.array().cast(T.ArrayType(RSS_ITEM))), lambda item: F.to_json(item))
+    return valid, F.when(doc["channel"].isNotNull(), items)
 
-    A day's pages may land as a few large files whose bodies would otherwise be
-    parsed by a handful of tasks.
-    """
-    return spread(pages)
-
-
-def _parse(body: Column, feed: str) -> Column:
-    fmt = ENVELOPES[feed][0]
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    if fmt == "json":
-        return F.from_json(body, envelope_schema(feed), opts)
-    opts["ignoreNamespace"] = "true"
-    return F.from_xml(body, envelope_schema(feed), opts)
 
+def page_texts(pages: DataFrame, feeds: list[str]) -> DataFrame:
+    """Every item text of the feeds' pages from one scan, and one row per rejected page.
 
-def parse_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """One row per landed page of ``feed`` with its item list and, for a rejected page, a reason.
-
-    Reasons: 'http_status' (status other than 200), 'unparseable' (the body is
-    not valid for the feed's format), 'no_envelope' (the item list is missing).
-    An empty list is accepted.
+    Columns: page_id, feed, batch_id, fetched_at, item_pos (from 0, NULL for a page), reason
+    and text (the item, or a rejected page's body).  Reasons: 'http_status' (status other
+    than 200), 'unparseable' (the body is not valid for the feed's format), 'no_envelope'
+    (the item list is missing).  An empty list is accepted.
     """
-    fmt, path, _ = ENVELOPES[feed]
-    p = pages.filter(F.col("feed") == feed).withColumn("_doc", _parse(F.col("body"), feed))
-    doc = F.col("_doc")
-    parent = doc
-    for name in path[:-1]:
-        parent = parent.getField(name)
-    items = parent.getField(path[-1])
-    if fmt == "xml":
-        # An RSS channel without item elements is an empty list, not a missing one.
-        missing = parent.isNull()
-        items = F.when(parent.isNotNull(), F.coalesce(items, F.array().cast(T.ArrayType(RSS_ITEM))))
-    else:
-        missing = items.isNull()
-    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(doc.isNull() | doc.getField(_CORRUPT).isNotNull(), F.lit("unparseable"))
-              .when(missing, F.lit("no_envelope")))
-    # The outcome leaves through a generator: a later filter on it cannot be pushed below the
-    # parse, where it would inline from_json and parse every body again.
-    outcome = F.inline(F.array(F.struct(reason.alias("reason"), F.when(reason.isNull(), items).alias("items"))))
-    return p.select("page_id", "feed", "batch_id", "fetched_at", "http_status", "body", outcome)
-
-
-def page_items(parsed: DataFrame) -> DataFrame:
-    """One row per item of an accepted page, in document order (item_pos from 0)."""
-    return (parsed.filter(F.col("reason").isNull())
-            .select("page_id", "feed", "batch_id", "fetched_at",
-                    F.posexplode("items").alias("item_pos", "item")))
+    out = None
+    for kinds, parsed in ((JSON_FEEDS, _json_items), (RSS_FEEDS, lambda _: _rss_items())):
+        chosen = [f for f in feeds if f in kinds]
+        if chosen:
+            parts = parsed(chosen)
+            choice = F.col("feed").isin(chosen)
+            outcome = F.when(choice, F.struct(F.coalesce(parts[0], F.lit(False)).alias("valid"), parts[1].alias("items")))
+            out = outcome if out is None else F.coalesce(out, outcome)
+    # The outcome leaves through a generator, so no later filter is pushed below the parse.
+    parsed = pages.where(F.col("feed").isin(feeds)).select(
+        "page_id", "feed", "batch_id", "fetched_at", "http_status", "body", F.inline(F.array(out)))
+    reason = (F.when(F.coalesce(F.col("http_status"), F.lit(0)) != 200, "http_status").when(~F.col("valid"), "unparseable")
+              .when(F.col("items").isNull(), "no_envelope"))
+    # A rejected page is one element; so no item row carries its page's body.
+    texts = F.when(reason.isNotNull(), F.array("body")).otherwise(F.col("items"))
+    slim = parsed.select("page_id", "feed", "batch_id", "fetched_at", reason.alias("reason"), texts.alias("texts"))
+    return slim.select("page_id", "feed", "batch_id", "fetched_at", "reason", F.posexplode("texts").alias("pos", "text")).select(
+        "page_id", "feed", "batch_id", "fetched_at", F.when(F.col("reason").isNull(), F.col("pos")).alias("item_pos"),
+        "reason", "text")
+
+
+def split_pages(pages: DataFrame, feeds: list[str]) -> DataFrame:
+    """The item texts written once, in a folder per feed, for jobs that read several feeds."""
+    texts = page_texts(pages, feeds)
+    return materialize(texts, pages.sparkSession, "item_texts", partition_by="feed") if len(feeds) > 1 else texts
 
 
 def item_identity(feed: str) -> Column:
@@ -150,28 +146,25 @@ def item_identity(feed: str) -> Column:
     return F.lit("always")
 
 
-def page_records(pages: DataFrame, feed: str) -> DataFrame:
-    """Every item of every page of ``feed`` from one parse, with rejected units marked.
+def feed_items(texts: DataFrame, feed: str) -> DataFrame:
+    """The rows of :func:`page_texts` of one feed with each item parsed.
 
-    Rows: one per item of an accepted page, plus one (item_pos NULL) per
-    rejected page.  ``_reject`` is the reject reason or NULL, and ``_raw`` the
-    rejected text (the page body, or the item as JSON).  The body is carried
-    only for rejected pages, so items never copy their page's body.
+    ``_reject`` is the reason of a rejected page or item, or NULL, and ``_raw`` the full text.
     """
-    parsed = parse_pages(pages, feed)
-    reason = F.col("reason")
-    # The rejected body is chosen before the explode: an expression next to a generator is
-    # evaluated above it, which would copy each page's body onto every one of its items.
-    slim = parsed.select("page_id", "feed", "batch_id", "fetched_at", "reason",
-                         F.when(reason.isNotNull(), F.col("body")).alias("_page_raw"), "items")
-    ex = (slim.select("page_id", "feed", "batch_id", "fetched_at", "reason", "_page_raw",
-                      F.posexplode_outer("items").alias("item_pos", "item"))
-          .filter(reason.isNotNull() | F.col("item_pos").isNotNull()))
-    ident = item_identity(feed)
-    reject = F.when(reason.isNotNull(), reason).when(ident.isNull(), F.lit("no_key"))
-    raw = F.when(reason.isNotNull(), F.col("_page_raw")).when(ident.isNull(), F.to_json("item"))
-    return ex.select("page_id", "feed", "batch_id", "fetched_at", "item_pos", "item",
-                     reject.alias("_reject"), raw.alias("_raw"))
+    # An entry that is no object has no identity; it reads as an item without fields.
+    item = F.coalesce(F.from_json("text", ENVELOPES[feed][2]), F.from_json(F.lit("{}"), ENVELOPES[feed][2]))
+    # Through a generator, as above: the readers use many fields of one parse.
+    own = texts.where(F.col("feed") == feed).select(
+        "page_id", "feed", "batch_id", "fetched_at", "item_pos", "reason", "text",
+        F.inline(F.array(F.struct(F.when(F.col("reason").isNull(), item).alias("item")))))
+    reject = F.coalesce("reason", F.when(item_identity(feed).isNull(), "no_key"))
+    return own.select("page_id", "feed", "batch_id", "fetched_at", "item_pos", "item", reject.alias("_reject"),
+                      F.col("text").alias("_raw"))
+
+
+def page_records(pages: DataFrame, feed: str) -> DataFrame:
+    """Every item of every page of ``feed``, and its rejected pages (see :func:`feed_items`)."""
+    return feed_items(page_texts(pages, [feed]), feed)
 
 
 def rejects_of(records: DataFrame) -> DataFrame:
@@ -181,10 +174,9 @@ def rejects_of(records: DataFrame) -> DataFrame:
         "batch_id", F.col("_raw").alias("raw"))
 
 
-def accepted_items(pages: DataFrame, feed: str) -> DataFrame:
-    """Items of accepted pages that carry their identity."""
-    items = page_items(parse_pages(pages, feed))
-    return items.filter(item_identity(feed).isNotNull())
+def accepted_items(texts: DataFrame, feed: str) -> DataFrame:
+    """All items of the accepted pages of ``feed``, with or without identity, from :func:`split_pages`."""
+    return feed_items(texts, feed).where(F.col("item_pos").isNotNull())
 
 
 def quarantine_feed_records(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
@@ -194,9 +186,9 @@ def quarantine_feed_records(pages: DataFrame, feeds: list[str] | None = None) ->
     other items to the feed's reader.
     """
     feeds = feeds or JSON_FEEDS + RSS_FEEDS
-    pages = spread_pages(pages)
+    texts = split_pages(pages, feeds)
     out = None
     for feed in feeds:
-        rejects = rejects_of(page_records(pages, feed))
+        rejects = rejects_of(feed_items(texts, feed))
         out = rejects if out is None else out.unionByName(rejects)
     return out
