@@ -202,7 +202,6 @@ UNLOCATED_SOURCES = ["jooble", "adzuna"]
 # Keep tests of the no-signal pass over the five aggregator feeds.
 NO_SIGNAL_SOURCES = ["jooble", "adzuna", "findwork", "jobicy", "google_jobs"]
 NO_SIGNAL_KEEP = [
-    # Title signals
     ("title", "%government%"),
     ("title", "%public sector%"),
     ("title", "%public policy%"),
@@ -226,7 +225,6 @@ NO_SIGNAL_KEEP = [
     ("title", "%transit%"),
     ("title", "%housing authority%"),
     ("title", "%public works%"),
-    # Description signals
     ("description", "%government%"),
     ("description", "%public sector%"),
     ("description", "%federal agency%"),
@@ -249,7 +247,6 @@ NO_SIGNAL_KEEP = [
     ("description", "%municipal%"),
     ("description", "%legislature%"),
     ("description", "%legislative%"),
-    # Organization signals
     ("organization", "%department%"),
     ("organization", "%bureau%"),
     ("organization", "%commission%"),
@@ -281,19 +278,13 @@ LOCAL_BOARD_SIGNALS = [
 
 # Private employers deactivated by exact, case-sensitive name.
 NAMED_PRIVATE_ORGS = [
-    # Travel nursing
     "TravelNurseSource", "LocumJobsNetwork", "LocumJobsOnline", "CompHealth", "DocGo",
-    # Private security contractors
     "Allied Universal", "Allied Universal Inc", "Inter-Con Security",
-    # Private finance / consulting
     "EY", "Fidelity Investments", "Citigroup", "SMBC Group", "TD Bank", "Compass Inc",
-    # Defense contractors
     "ClearanceJobs", "Clearance Jobs", "Booz Allen Hamilton",
     "General Dynamics Information Technology", "Leidos", "AECOM", "Serco",
     "ProSidian Consulting", "Genesis10",
-    # Private healthcare systems
     "MedStar Health", "Optum", "Adventist HealthCare", "AMR",
-    # Real estate / other private
     "Equity Lifestyle Properties", "InSite Real Estate LLC", "Headway",
     "DiversityJobs", "DiversityJobs Inc", "Confidential",
 ]
@@ -445,13 +436,9 @@ REMAINING_FEEDS_KEEP = [
 # Non-US cleanup: accepted country spellings and foreign city names (ILIKE '%name%').
 US_COUNTRY_NAMES = ["US", "USA", "UNITED STATES", "UNITED STATES OF AMERICA"]
 FOREIGN_CITIES = [
-    # UK
     "london", "manchester", "birmingham", "edinburgh", "glasgow",
-    # Canada
     "toronto", "vancouver", "montreal", "ottawa", "calgary",
-    # Australia
     "sydney", "melbourne", "brisbane",
-    # Europe
     "berlin", "paris", "amsterdam", "dublin",
 ]
 

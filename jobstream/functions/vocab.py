@@ -29,23 +29,18 @@ PILOT_STATE_CODES = ["IL", "DC", "VA", "MD", "NY", "CA"]
 
 # Employers dropped at ingest, compared with the lower-cased, stripped organization.
 ORG_BLOCKLIST = [
-    # Travel nursing / locum staffing
     "travelnursesource", "locumjobsnetwork", "locumjobsonline", "comphealth",
     "docgo", "aya healthcare", "host healthcare", "lancesoft", "atlas medstaff",
     "ahs staffing", "onestaff medical", "talent4health", "care career",
     "malone healthcare",
-    # Private security
     "allied universal", "allied universal inc", "inter-con security",
-    # Finance / banking / consulting
     "ey", "fidelity investments", "citigroup", "smbc group", "td bank",
     "goldman sachs", "morgan stanley", "jpmorgan", "blackrock", "kpmg",
     "pwc", "bcg", "mckinsey", "bain", "deloitte",
-    # Defense contractors
     "clearancejobs", "clearance jobs", "booz allen hamilton",
     "general dynamics information technology", "leidos", "aecom", "serco",
     "prosidian consulting", "genesis10", "koniag government services",
     "sosi", "venesco", "ripple effect", "alert it solutions",
-    # Private healthcare / real estate / other
     "medstar health", "optum", "adventist healthcare", "amr",
     "equity lifestyle properties", "insite real estate llc", "headway",
     "diversityjobs", "diversityjobs inc", "compass inc", "sunbit",
@@ -54,19 +49,15 @@ ORG_BLOCKLIST = [
 
 # Terms that admit an aggregator posting at ingest (the public-sector gate).
 PUBLIC_SECTOR_TERMS = [
-    # Government / federal
     "government", "federal government", "federal agency", "federal employee",
     "u.s. department", "us department", "united states department",
     "department of ", "bureau of ", "office of ",
     "usajobs", "general schedule", "gs-", "competitive service",
-    # State / local
     "state government", "state agency", "state of ", "commonwealth of ",
     "city of ", "county of ", "town of ", "village of ",
     "municipal", "public works", "transit authority", "school district",
-    # Civic / nonprofit
     "nonprofit", "non-profit", "501(c)", "public interest", "civic",
     "public administration", "public policy", "public health", "public sector",
-    # Legislative / judicial
     "legislature", "legislative", "judicial", "city council", "county board",
 ]
 

@@ -7,6 +7,8 @@ aggregate.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,8 @@ def board_page(jobs: DataFrame, sort: str = "posted", page: int = 1, size: int =
 
 
 def board_regex_filter(jobs: DataFrame, pattern: str) -> DataFrame:
+    """Active listings with a text field that matches; '$' means the very end, not before a last line break."""
+    pattern = re.sub(r"(?<!\\)\$", r"\\z", pattern)
     cols = ["title", "organization", "description", "location_city", "location_state"]
     hit = None
     for c in cols:

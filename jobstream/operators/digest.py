@@ -159,7 +159,7 @@ def salary_text(smin: str = "salary_min", smax: str = "salary_max") -> Column:
     ok = a.isNotNull() & b.isNotNull() & (a != 0) & (b != 0)
 
     def fmt(c: Column) -> Column:
-        return F.concat(F.lit("$"), F.format_number(c.cast("long"), 0))
+        return F.concat(F.lit("$"), F.format_number(c - c % 1, 0))  # stays a double, so huge amounts don't overflow
 
     return F.when(ok, F.concat(F.lit(" | "), fmt(a), F.lit(" - "), fmt(b))).otherwise(F.lit(""))
 

@@ -110,6 +110,9 @@ def post_sync_curation(jobs: DataFrame, as_of=DEFAULT_AS_OF, profile: str = "ful
 def change_counts(curated: DataFrame, profile: str = "full") -> DataFrame:
     """Per pass: rows changed, or the totals the sector and entry-level passes report."""
     active = F.col("is_active") == F.lit(True)
+    if "_chg_dedup_by_title_state" in curated.columns:
+        # The totals are as of their own pass; the dedup after it retires more rows.
+        active = active | F.col("_chg_dedup_by_title_state")
     names = [c[len("_chg_"):] for c in curated.columns if c.startswith("_chg_")]
     aggs = []
     for n in names:

@@ -27,14 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
-    neither is set, as in a plain local session, a folder under the SQL
-    warehouse is used and registered as the checkpoint dir.
+    neither is set, a local session uses a folder under the SQL warehouse and
+    registers it as the checkpoint dir.  A cluster must name a folder that all
+    its machines share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/" + _FALLBACK_SUBDIR
         spark.sparkContext.setCheckpointDir(root)

@@ -64,3 +64,51 @@ def test_a_time_without_a_date_is_no_date(spark):
     from jobstream.functions.parsing import feed_timestamp
     rows = spark.createDataFrame([("12:30",), ("2024-01-02T03:04:05Z",), ("Wed, 10 Jan 2024 14:00:00 +0000",)], "t string")
     assert [r.d is not None for r in rows.select(feed_timestamp("t").alias("d")).collect()] == [False, True, True]
+
+
+def test_federal_items_worked_by_hand(spark):
+    import datetime as dt
+    full = {"PositionID": "A-1", "PositionTitle": "Park Ranger", "OrganizationName": "Forest Office",
+            "QualificationSummary": "<p>Likes trees</p>", "PublicationStartDate": "2024-01-02T00:00:00Z",
+            "ApplicationCloseDate": "2024-02-01", "ApplyURI": ["http://a/1", "http://a/2"],
+            "PositionLocation": [{"CityName": "Boise", "CountrySubDivisionCode": "Idaho"}, {"CityName": "Reno"}],
+            "PositionRemuneration": [{"MinimumRange": "50000.5", "MaximumRange": "0", "Description": "PA"}],
+            "UserArea": {"Details": {"HiringPath": ["public", "vet"], "LowGrade": "07", "TeleworkEligible": "YES",
+                                     "PositionSchedule": [{"Name": "Part-Time"}]}}}
+    bare = {"PositionID": "A-2", "OrganizationName": None,
+            "UserArea": {"Details": {"HiringPath": "student", "TeleworkEligible": False, "PositionSchedule": ["Internship"]}}}
+    body = json.dumps({"SearchResult": {"SearchResultItems": [{"MatchedObjectDescriptor": x} for x in (full, bare)]}})
+    page = spark.createDataFrame([(1, "usajobs", 1, None, 200, body), (2, "usajobs", 1, None, 500, body)], PAGES)
+    a, b = FE.read_feed(page, "usajobs").orderBy("item_pos").collect()
+    assert (a.source_id, a.title, a.organization, a.organization_type) == ("A-1", "Park Ranger", "Forest Office", "federal")
+    assert (a.location_city, a.location_state, a.location_country, a.is_remote) == ("Boise", "Idaho", "US", True)
+    assert (a.salary_min, a.salary_max, a.salary_basis, a.pay_grade) == (50000.5, None, "PA", "GS-07")
+    assert (a.employment_type, a.hiring_path, a.application_url) == ("part_time", ["public", "vet"], "http://a/1")
+    assert (a.description.strip(), a.posted_date, a.closing_date) == ("Likes trees", dt.datetime(2024, 1, 2), dt.datetime(2024, 2, 1))
+    assert (b.source_id, b.title, b.organization, b.location_city, b.location_state) == ("A-2", "", "", "", "")
+    assert (b.salary_min, b.salary_basis, b.pay_grade, b.employment_type) == (None, "Per Year", None, "internship")
+    assert (b.hiring_path, b.is_remote, b.application_url, b.posted_date) == (["student"], False, "", None)
+
+
+def test_small_repairs(spark):
+    """A huge salary, a line break after a match, and the order of committed batches."""
+    from jobstream.operators import board, digest
+    jobs = spark.createDataFrame([("a", 1e20, 1234.9, "analyst\n"), ("b", None, 5.0, "analyst")],
+                                 "id string, salary_min double, salary_max double, title string")
+    got = [r[0] for r in jobs.select(digest.salary_text()).collect()]
+    assert got == [" | $100,000,000,000,000,000,000 - $1,234", ""]
+    text = ["organization", "description", "location_city", "location_state"]
+    wide = jobs.selectExpr("*", "true AS is_active", *[f"CAST(NULL AS string) AS {c}" for c in text])
+    assert [r.id for r in board.board_regex_filter(wide, "analyst$").collect()] == ["b"]
+
+
+def test_manifest_follows_commits_and_reports_read_errors(spark, tmp_path):
+    from jobstream.streaming.incremental import IncrementalSync
+    sync = IncrementalSync(spark, str(tmp_path / "state"), None)
+    assert sync._committed_folders() == []
+    for seq, batch in enumerate((5, 3, 5)):  # an older batch lands late, then one runs again
+        spark.createDataFrame([(batch, f"run{seq}", None, seq)], sync.manifest().schema).write.mode("append").parquet(sync.manifest_path)
+    assert [f for _, f in sync._committed_folders()] == ["run0", "run1", "run2"]
+    (tmp_path / "state" / "manifest" / "part-broken.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        sync._committed_folders()

@@ -27,12 +27,12 @@ def pages(spark, sf_small):
     return session.load(spark, sf_small, "feed_pages")
 
 
-def test_each_body_parsed_once(pages):
-    plan = optimized(FE.union_feeds(pages, with_rejects=True))
-    json_feeds = [f for f in FE.FULL_PROFILE_FEEDS if f in PG.JSON_FEEDS]
-    # one envelope parse per JSON feed, plus two small list decodes (hiring path, apply URI) of one feed
-    assert plan.count("from_json(") == len(json_feeds) + 2
-    assert plan.count("from_xml(") == len([f for f in FE.FULL_PROFILE_FEEDS if f in PG.RSS_FEEDS])
+def test_pages_are_scanned_once_for_all_feeds(pages):
+    plan = executed(PG.page_texts(pages, FE.ALL_FEEDS))
+    assert plan.count("FileScan parquet") == plan.count("feed_pages.parquet") == 1
+    # The readers and the quarantine then read their feed's items, not the pages.
+    for df in (FE.union_feeds(pages, with_rejects=True), PG.quarantine_feed_records(pages)):
+        assert "feed_pages.parquet" not in executed(df) and "item_texts" in executed(df)
 
 
 def test_items_never_carry_the_page_body(pages):

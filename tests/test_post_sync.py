@@ -36,9 +36,11 @@ def test_curation_equals_passes_in_turn(spark, request, which):
         joined = table.select("id", F.col(column).alias("_b")).join(after.select("id", F.col(column).alias("_a")), "id")
         expected_counts[name] = joined.filter(~F.col("_b").eqNullSafe(F.col("_a"))).count()
         table = after
-    active = F.col("is_active") == F.lit(True)
-    expected_counts["classify_job_sectors"] = None
-    expected_counts["classify_entry_levels"] = None
+        active = F.col("is_active") == F.lit(True)
+        if name == "classify_job_sectors":  # these two report totals as of their own pass
+            expected_counts[name] = table.filter(active & F.col("sector").isNotNull()).count()
+        if name == "classify_entry_levels":
+            expected_counts[name] = table.filter(active & (F.col("is_entry_level") == F.lit(True))).count()
 
     curated = session.materialize(SY.post_sync_curation(jobs, AS_OF), spark, "curated")
     got = sorted(tuple(r) for r in curated.select(*COLS).collect())
@@ -46,11 +48,8 @@ def test_curation_equals_passes_in_turn(spark, request, which):
     assert got == want
 
     counts = {r["pass"]: r["value"] for r in SY.change_counts(curated).collect()}
-    assert counts["classify_job_sectors"] == table.filter(active & F.col("sector").isNotNull()).count()
-    assert counts["classify_entry_levels"] == table.filter(active & (F.col("is_entry_level") == F.lit(True))).count()
     for name, value in expected_counts.items():
-        if value is not None:
-            assert counts[name] == value, name
+        assert counts[name] == value, name
 
 
 def test_sync_quarantine_matches_standalone(spark, data_root, tmp_path):
