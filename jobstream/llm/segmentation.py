@@ -32,6 +32,7 @@ _BLANK = "▁"  # how pieces write a space
 _LITERAL = 0xDC00  # stands for that very character in a text; no valid text holds it
 _LONGEST_UNIT = 4096  # longer words are segmented in parts
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_STRIDE = np.uint64(0xD1342543DE82EF95)  # odd, and apart from multiples of the step
 
 
 def _uniform(seeds: np.ndarray) -> np.ndarray:
@@ -153,8 +154,8 @@ class Lattice:
         codes, which = np.unique(chars[unknown], return_inverse=True)
         spelt = [[vocabulary.bytes_[b] for b in (_BLANK if c == _LITERAL else chr(c)).encode("utf-8", "replace")]
                  for c in codes]
-        n = len(vocabulary.weights)
-        parts.append((unknown, unknown + 1, which + n))
+        n = self.plain = len(vocabulary.weights)  # symbols below it are pieces, the others spelt characters
+        parts.append((unknown, unknown + 1, np.array([b[0] if len(b) == 1 else n + i for i, b in enumerate(spelt)], np.int64)[which]))
         # By node, longest piece first: that is the likeliest, so draws find it at once.
         node, to, symbol = (np.concatenate(x).astype(np.int32) for x in zip(*parts[::-1]))
         del parts, at, keys
@@ -185,6 +186,8 @@ class Lattice:
             total[within[nodes]] = np.logaddexp.reduceat(value[edges] + total[self.to[edges]], first)
         self.chance = np.minimum(value + total[self.to] - total[self.node], 0)
         self.share = np.exp(self.chance)
+        # Log probability of leaving a node by another edge; none is left beside a sure edge.
+        self.others = np.log1p(-self.share, where=self.share < 1 - 1e-9, out=np.full(len(self.share), -np.inf))
 
     def finish(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from nodes to the ends of their units: all edges, and where each path starts."""
@@ -212,6 +215,8 @@ class Lattice:
     def spell(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids that a path writes."""
         symbols = self.symbol[edges]
+        if symbols.max(initial=0) < self.plain:
+            return symbols
         lengths = self.lengths[symbols]
         ends = np.cumsum(lengths)
         return self.written[np.repeat(self.starts[symbols] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
@@ -220,33 +225,33 @@ class Lattice:
 class _Search:
     """Best-first search over the segmentations of one text."""
 
-    def __init__(self, lattice: Lattice, units: np.ndarray, seed: int, samples: int):
-        self.lattice, self.nodes, self.seed, self.samples = lattice, lattice.first[units], np.uint64(seed), samples
+    def __init__(self, lattice: Lattice, units: np.ndarray, seeds: np.ndarray, samples: int):
+        self.lattice, self.nodes, self.first_seeds, self.samples = lattice, lattice.first[units], seeds, samples
         self.paths: list[tuple[np.ndarray, np.ndarray]] = []
         self.queue: list[tuple[float, int, int, tuple[int, ...]]] = []
-        self.opened = (-np.log(-np.log(_uniform(np.array([self.seed]))[0])), 0, ())  # score, choice, edges left out
+        self.opened = (-np.log(-np.log(_uniform(seeds[-1:])[0])), 0, ())  # score, choice, edges left out
         self.kept = (np.empty(0, np.int64), np.zeros(1, np.int64))
 
-    def seeds(self, count: int) -> np.ndarray:
-        return mix(np.arange(1, count + 1, dtype=np.uint64) * _STEP + self.seed + np.uint64(len(self.paths) << 40))
+    def seeds(self, count: int, use: int) -> np.ndarray:
+        """Seeds of the draws for one use (0 to 2), given the number of paths found so far."""
+        return self.first_seeds[3 * len(self.paths) + use] + np.arange(count, dtype=np.uint64) * _STRIDE
 
     def add(self, edges: np.ndarray, starts: np.ndarray) -> None:
         """Take in a whole path, and queue the sets of paths that leave it at each of its choices."""
         top, since, left_out = self.opened
         self.paths.append((edges, starts))
         chance = self.lattice.chance[edges]
-        taken = np.exp(chance)
+        mass = self.lattice.others[edges] + np.cumsum(chance) - chance
         if left_out:
-            taken[since] += np.exp(self.lattice.chance[list(left_out)]).sum()
-        with np.errstate(divide="ignore"):
-            mass = np.log(np.maximum(1 - taken, 0)) + np.cumsum(chance) - chance
+            left = 1 - self.lattice.share[[*left_out, edges[since]]].sum()
+            mass[since] = chance[:since].sum() + np.log(left) if left > 1e-9 else -np.inf
         mass[:since] = -np.inf
-        mass[taken > 1 - 1e-9] = -np.inf
         # Of sets this much less likely than another, none is ever drawn before it.
         some = np.flatnonzero(mass > max(mass.max(initial=-np.inf) - 60, -1e300))
-        draws = np.log(-np.log(_uniform(self.seeds(len(some)) ^ _STEP)))
-        score = mass[some] - np.logaddexp(mass[some] - top, draws)
-        for i in np.argsort(-score, kind="stable")[:self.samples + 1]:
+        mass = mass[some]
+        score = mass - np.log(np.exp(mass - top) - np.log(_uniform(self.seeds(len(some), 0))))
+        best = np.argpartition(-score, self.samples)[:self.samples + 1] if len(some) > self.samples else range(len(some))
+        for i in best:
             choice = int(some[i])
             out = (*left_out, int(edges[choice])) if choice == since else (int(edges[choice]),)
             heapq.heappush(self.queue, (-float(score[i]), len(self.paths) - 1, choice, out))
@@ -261,9 +266,9 @@ class _Search:
         table = self.lattice
         node = table.node[edges[choice]]
         options = np.arange(table.head[node], np.searchsorted(table.node, node, side="right"))
-        options = options[~np.isin(options, left_out)]
+        options = np.delete(options, np.array(left_out) - table.head[node])
         share = np.cumsum(np.exp(table.chance[options]))
-        draw = _uniform(self.seeds(1) + _STEP)[0]
+        draw = _uniform(self.seeds(1, 1))[0]
         edge = options[min(np.searchsorted(share, draw * share[-1], side="right"), len(options) - 1)]
         unit = int(np.searchsorted(starts, choice, side="right")) - 1
         self.kept = np.append(edges[:choice], edge), starts[:unit + 1]
@@ -292,8 +297,9 @@ def sample_segmentations(vocabulary: Vocabulary, texts: list[str | None], seeds:
     chars, starts, owner = split_units(texts)
     _, first, which = np.unique(range_hashes(chars, starts[:-1], starts[1:]), return_index=True, return_inverse=True)
     lattice = Lattice(vocabulary, chars, starts[first], np.diff(starts)[first])
-    searches = [_Search(lattice, which[a:b], seed % (1 << 64), samples)
-                for a, b, seed in zip(owner, owner[1:], seeds)]
+    uses = np.arange(1, 3 * samples + 5, dtype=np.uint64) * _STEP
+    own_seeds = mix(mix(np.array([seed % (1 << 64) for seed in seeds], np.uint64))[:, None] + uses)
+    searches = [_Search(lattice, which[a:b], own, samples) for a, b, own in zip(owner, owner[1:], own_seeds)]
     todo = [(s, s.nodes) for s in searches]
     for n in range(samples):
         if n:
@@ -301,7 +307,7 @@ def sample_segmentations(vocabulary: Vocabulary, texts: list[str | None], seeds:
         if not todo:
             break
         edges, starts = lattice.finish(np.concatenate([nodes for _, nodes in todo]),
-                                       np.concatenate([s.seeds(len(nodes)) for s, nodes in todo]))
+                                       np.concatenate([s.seeds(len(nodes), 2) for s, nodes in todo]))
         at = 0
         for search, nodes in todo:
             own = starts[at:at + len(nodes) + 1]
