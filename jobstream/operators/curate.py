@@ -473,3 +473,49 @@ DEACTIVATE_NO_SIGNAL_SQL = single_pass_sql("deactivate_no_signal")
 DEACTIVATE_PRIVATE_PATTERNS_SQL = single_pass_sql("deactivate_private_patterns")
 DEACTIVATE_MINOR_FEEDS_SQL = single_pass_sql("deactivate_minor_feeds")
 DEACTIVATE_AGGREGATOR_RESIDUE_SQL = single_pass_sql("deactivate_aggregator_residue")
+
+
+# ------------------------------------------------- by id, and by employer
+
+
+def deactivate_by_ids(jobs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Listings with those soft-deleted whose id stands in the only column of ``ids``.
+
+    ``changed`` is true on the rows this call deactivated.  The list may have any size and
+    may hold NULLs, repeats and unknown ids.
+    """
+    listed = ids.toDF("_id").where("_id IS NOT NULL").distinct()
+    hit = F.col("_id").isNotNull()
+    return (jobs.join(listed, F.col("id") == F.col("_id"), "left")
+            .withColumns({"changed": hit & F.coalesce("is_active", F.lit(True)),
+                          "is_active": F.when(hit, False).otherwise(F.col("is_active"))}).drop("_id"))
+
+
+def unify_employer_types(jobs: DataFrame) -> DataFrame:
+    """Active unknown listings take the type on which all typed listings of their employer agree.
+
+    Employers are compared without case and spacing.  ``changed`` is true on the rows filled.
+    """
+    name = F.trim(F.regexp_replace(F.lower("organization"), r"(?U)\s+", " "))
+    typed = jobs.where(F.col("organization_type").isin("federal", "state", "local", "nonprofit") & (name != ""))
+    agreed = (typed.groupBy(name.alias("_employer")).agg(F.min("organization_type").alias("_type"), F.max("organization_type").alias("_other"))
+              .where("_type = _other").drop("_other"))
+    target = is_true("is_active") & (F.col("organization_type") == "unknown") & (name != "")
+    # Rows that can't change get keys of their own, so they spread over all tasks of the join.
+    keyed = jobs.withColumn("_key", F.when(target, name).otherwise(F.concat(F.lit("\n"), "id")))
+    changed = F.col("_type").isNotNull()
+    return (keyed.join(agreed, F.col("_key") == F.col("_employer"), "left")
+            .withColumns({"changed": changed, "organization_type": F.coalesce("_type", "organization_type")})
+            .drop("_key", "_employer", "_type"))
+
+
+UNIFY_EMPLOYER_TYPES_SQL = r"""
+WITH j AS (SELECT *, nullif(trim(regexp_replace(lower(organization), '\s+', ' ', 'g')), '') AS employer FROM jobs),
+t AS (SELECT employer, min(organization_type) AS type FROM j
+      WHERE organization_type IN ('federal', 'state', 'local', 'nonprofit') AND employer IS NOT NULL
+      GROUP BY employer HAVING count(DISTINCT organization_type) = 1)
+SELECT id, CASE WHEN hit THEN type ELSE organization_type END AS organization_type, hit AS changed
+FROM (SELECT j.id, j.organization_type, t.type,
+        coalesce(t.type IS NOT NULL AND j.is_active AND j.organization_type = 'unknown', false) AS hit
+      FROM j LEFT JOIN t USING (employer))
+"""

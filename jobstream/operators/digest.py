@@ -150,6 +150,15 @@ def digest_selections(jobs: DataFrame, picks: DataFrame, as_of) -> DataFrame:
     return digest_items(jobs, picks, as_of).select("segment", "section", F.col("rank").cast("int"), "item_id")
 
 
+def mark_sent(picks: DataFrame, as_of) -> DataFrame:
+    """The picks table with ``in_issue``, and the picks of the digest for ``as_of`` marked as sent then."""
+    chosen = latest_network_picks(picks).select(F.col("pick_id").alias("_pick"))  # five rows at most
+    sent = F.col("_pick").isNotNull()
+    return (picks.join(F.broadcast(chosen), F.col("id") == F.col("_pick"), "left")
+            .withColumns({"in_issue": sent, "included": F.when(sent, True).otherwise(F.col("included")),
+                          "updated_at": F.when(sent, _ts(as_of)).otherwise(F.col("updated_at"))}).drop("_pick"))
+
+
 # ------------------------------------------------------------------- cards
 
 

@@ -15,19 +15,13 @@ from jobstream.functions import vocab
 from jobstream.functions.text import blank, is_true
 from jobstream.operators import digest as G
 
-SEGMENT_LABELS = {"federal": "Federal Focus", "state_local": "State & Local Focus", "all": "All Government Levels"}
-GROUP_ORDER = ["Federal", "State & Local", "Other"]
-RULE = "-" * 50
-
-
-def _group(t: Column) -> Column:
-    return (F.when(t == "federal", F.lit("Federal")).when(t.isin("state", "local"), F.lit("State & Local"))
-            .otherwise(F.lit("Other")))
-
-
-def _lines(*parts: Column) -> Column:
-    """Non-NULL parts joined by newlines."""
-    return F.concat_ws("\n", *parts)
+SEGMENT_LABELS = {"federal": "Federal jobs", "state_local": "State and local jobs", "all": "Public-service jobs"}
+LEVEL_NAMES = {"federal": "Federal government", "state": "State and local government", "local": "State and local government"}
+OTHER_LEVEL = "Nonprofits and others"
+#: (section, heading, what stands there when the section is empty)
+SECTIONS = [("top", "Open positions", "Nothing new fits this week."),
+            ("pick", "Tips from colleagues", "No tips came in."),
+            ("radar", "Fellowships and internships with a deadline", "None is open right now.")]
 
 
 def html_escape(c: Column) -> Column:
@@ -38,59 +32,54 @@ def html_escape(c: Column) -> Column:
 
 
 def _item_blocks(items: DataFrame, html: bool) -> DataFrame:
-    """One rendered block per digest item with its sort position inside the body."""
-    card = dict(zip(["title", "org", "location", "salary", "closing", "url"], G.job_card_columns()))
-
-    def esc(c: Column) -> Column:
-        return html_escape(c) if html else c
-
-    def link(u: Column, t: Column) -> Column:
-        return F.concat(F.lit("<p><strong><a href=\""), u, F.lit("\">"), t, F.lit("</a></strong><br>"))
-
-    title, org, loc = esc(card["title"]), esc(card["org"]), esc(card["location"])
-    salary, closing, url = esc(card["salary"]), esc(card["closing"]), esc(card["url"])
-    p_title, p_org = esc(blank("title")), esc(blank("organization"))
-    p_loc, p_notes = esc(blank("pick_location")), esc(blank("notes"))
-    p_contact, p_url = esc(blank("contact")), esc(blank("pick_url"))
-    section = F.col("section")
+    """One rendered block per digest item: its title, a line of facts, a note and the link."""
+    title, org, place, salary, closing, url = G.job_card_columns()
+    tip, top = F.col("section") == "pick", F.col("section") == "top"
+    esc = html_escape if html else (lambda c: c)
+    bare = lambda c: F.regexp_replace(c, r"^ \| ", "")  # cards part their facts so
+    link = esc(F.when(tip, blank("pick_url")).otherwise(url))
+    name = esc(F.when(tip, blank("title")).otherwise(title))
+    facts = F.array(org, F.when(tip, blank("pick_location")).otherwise(place), F.when(top, bare(salary)), F.when(~tip, bare(closing)),
+                    F.when(tip & (blank("contact") != ""), F.concat(F.lit("via "), "contact")))
+    line = esc(F.array_join(F.filter(facts, lambda f: f != ""), "; "))
+    note = esc(F.when(tip & (blank("notes") != ""), F.col("notes")))
     if html:
-        top = _lines(link(url, title), F.concat(org, F.lit(" — "), loc, salary, F.lit("<br>")),
-                     F.when(card["closing"] != "", F.concat(
-                         F.lit("<span>"), F.regexp_replace(closing, r"^ \| ", ""), F.lit("</span>"))),
-                     F.lit("</p>"))
-        pick = _lines(link(p_url, p_title), F.concat(p_org, F.when(p_loc != "", F.concat(F.lit(" — "), p_loc))
-                                                      .otherwise(F.lit(""))),
-                      F.when(p_contact != "", F.concat(F.lit("<em>Shared by "), p_contact, F.lit("</em>"))),
-                      F.when(p_notes != "", F.concat(F.lit("<br>"), p_notes)), F.lit("</p>"))
-        radar = _lines(link(url, title), F.concat(org, F.lit(" — "), loc, closing, F.lit("</p>")))
+        linked = F.when(link != "", F.concat(F.lit('<a href="'), link, F.lit('">'), name, F.lit("</a>"))).otherwise(name)
+        block = F.concat(F.lit("<li>"), F.concat_ws("<br>", linked, line, note), F.lit("</li>"))
     else:
-        top = _lines(F.concat(F.lit("  • "), title), F.concat(F.lit("    "), org, F.lit(" — "), loc, salary, closing),
-                     F.when(url != "", F.concat(F.lit("    Apply: "), url)), F.lit(""))
-        pick = _lines(F.concat(F.lit("  • "), p_title),
-                      F.concat(F.lit("    "), p_org, F.when(p_loc != "", F.concat(F.lit(" — "), p_loc))
-                               .otherwise(F.lit(""))),
-                      F.when(p_contact != "", F.concat(F.lit("    Shared by "), p_contact)),
-                      F.when(p_notes != "", F.concat(F.lit("    "), p_notes)),
-                      F.when(p_url != "", F.concat(F.lit("    Apply: "), p_url)), F.lit(""))
-        radar = _lines(F.concat(F.lit("  • "), title), F.concat(F.lit("    "), org, F.lit(" — "), loc, closing),
-                       F.when(url != "", F.concat(F.lit("    More info: "), url)), F.lit(""))
-    block = F.when(section == "top", top).when(section == "pick", pick).otherwise(radar)
-    group = F.when(section == "top", _group(F.col("organization_type")))
+        block = F.concat_ws("\n   ", F.concat(F.lit("*  "), name), line, note, F.when(link != "", link))
+    level = F.create_map(*[F.lit(x) for pair in LEVEL_NAMES.items() for x in pair])
+    group = F.when(top, F.coalesce(F.try_element_at(level, F.col("organization_type")), F.lit(OTHER_LEVEL)))
     return items.select("segment", "section", "rank", group.alias("grp"), block.alias("block"))
 
 
+def _joined(blocks: Column, html: bool) -> Column:
+    text = F.array_join(F.transform(blocks, lambda x: x["block"]), "\n")
+    return F.concat(F.lit("<ul>\n"), text, F.lit("\n</ul>")) if html else text
+
+
 def _section_text(blocks: DataFrame, html: bool) -> DataFrame:
-    """Per segment: the ordered item blocks of each section, with group headings for top picks."""
-    gorder = F.create_map(*[x for i, g in enumerate(GROUP_ORDER) for x in (F.lit(g), F.lit(i))])
-    keyed = blocks.withColumn("_g", F.coalesce(F.try_element_at(gorder, F.col("grp")), F.lit(0)))
-    first_in_group = F.row_number().over(Window.partitionBy("segment", "section", "_g").orderBy("rank")) == 1
-    heading = (F.concat(F.lit("<p><strong>"), html_escape(F.col("grp")), F.lit("</strong></p>\n")) if html
-               else F.concat(F.lit("\n  "), F.col("grp"), F.lit(":\n")))
-    keyed = keyed.withColumn("block", F.when((F.col("section") == "top") & first_in_group,
-                                             F.concat(heading, F.col("block"))).otherwise(F.col("block")))
-    return (keyed.groupBy("segment", "section")
-            .agg(F.array_sort(F.collect_list(F.struct("_g", "rank", "block"))).alias("_b"))
-            .select("segment", "section", F.array_join(F.transform("_b", lambda x: x["block"]), "\n").alias("text")))
+    """Per segment and section the items in order; open positions stand under their level of government."""
+    levels = F.array(*[F.lit(x) for x in dict.fromkeys([*LEVEL_NAMES.values(), OTHER_LEVEL])])
+    groups = (blocks.groupBy("segment", "section", "grp")
+              .agg(F.array_sort(F.collect_list(F.struct("rank", "block"))).alias("_b"))
+              .withColumn("text", _joined(F.col("_b"), html)))
+    heading = F.concat(F.lit("<h3>"), "grp", F.lit("</h3>\n")) if html else F.concat(F.lit("["), "grp", F.lit("]\n"))
+    block = F.concat(F.coalesce(heading, F.lit("")), "text")
+    return (groups.groupBy("segment", "section")
+            .agg(F.array_sort(F.collect_list(F.struct(F.array_position(levels, F.col("grp")).alias("place"), block.alias("block")))).alias("_g"))
+            .select("segment", "section", F.array_join(F.transform("_g", lambda x: x["block"]), "\n").alias("text")))
+
+
+def _body(title: Column, texts: dict[str, Column], as_of, browse_url: str, html: bool = False) -> Column:
+    """A digest body from the text of each section (NULL if it is empty)."""
+    week = F.date_format(F.lit(as_of).cast("timestamp"), "d MMMM yyyy")
+    parts = [F.concat(F.lit("<h1>"), title, F.lit(", "), week, F.lit("</h1>")) if html else F.concat(title, F.lit(", "), week)]
+    for section, heading, empty in SECTIONS:
+        parts += [F.lit(f"<h2>{heading}</h2>" if html else f"\n{heading}\n{'=' * len(heading)}"),
+                  F.coalesce(texts[section], F.lit(f"<p>{empty}</p>" if html else empty))]
+    parts.append(F.lit(f'<p><a href="{browse_url}">See every listing</a></p>' if html else f"\nEvery listing: {browse_url}"))
+    return F.concat_ws("\n", *parts)
 
 
 def render_digest(jobs: DataFrame, picks: DataFrame, as_of, html: bool = False,
@@ -103,31 +92,9 @@ def render_digest(jobs: DataFrame, picks: DataFrame, as_of, html: bool = False,
     base = sections.sparkSession.range(1).select(segs.alias("s")).select("s.*")
     wide = (sections.groupBy("segment")
             .agg(F.map_from_entries(F.collect_list(F.struct("section", "text"))).alias("_t")))
-    frame = base.join(wide, "segment", "left")
-
-    def sec(name: str, empty: str) -> Column:
-        return F.coalesce(F.try_element_at(F.col("_t"), F.lit(name)), F.lit(empty))
-
-    day = F.date_format(F.lit(as_of).cast("timestamp"), "MMMM dd, yyyy")
-    if html:
-        body = F.concat_ws("\n",
-                           F.concat(F.lit("<p><em>Weekly public-service jobs — "), day, F.lit("</em></p>")),
-                           F.lit("<h2>This Week's Top Picks</h2>"), sec("top", "<p>No matching jobs found this week.</p>"),
-                           F.lit("<h2>From Our Network</h2>"), sec("pick", "<p>No network picks this week.</p>"),
-                           F.lit("<h2>On Our Radar</h2>"),
-                           sec("radar", "<p>No fellowships or programs to flag this week.</p>"),
-                           F.lit(f"<p><a href=\"{browse_url}\">Browse all jobs</a></p>"))
-    else:
-        body = F.concat_ws("\n",
-                           F.concat(F.lit("DIGEST: "), F.upper(F.col("label"))),
-                           F.concat(F.lit("Weekly public-service jobs — "), day), F.lit(RULE),
-                           F.lit("THIS WEEK'S TOP PICKS"), F.lit(RULE),
-                           sec("top", "  No matching jobs found for this segment."), F.lit(RULE),
-                           F.lit("FROM OUR NETWORK"), F.lit(RULE), sec("pick", "  No network picks this week."),
-                           F.lit(RULE), F.lit("ON OUR RADAR"), F.lit(RULE),
-                           sec("radar", "  No fellowships or programs closing soon."), F.lit(RULE),
-                           F.concat(F.lit("Browse all "), F.col("segment"), F.lit(f" jobs: {browse_url}")))
-    return frame.select("segment", "label", body.alias("body"))
+    texts = {section: F.try_element_at("_t", F.lit(section)) for section, _, _ in SECTIONS}
+    return base.join(wide, "segment", "left").select(
+        "segment", "label", _body(F.col("label"), texts, as_of, browse_url, html).alias("body"))
 
 
 def subscriber_digest_text(subscribers: DataFrame, jobs: DataFrame, picks: DataFrame, as_of, k: int = 10,
@@ -157,18 +124,8 @@ def subscriber_digest_text(subscribers: DataFrame, jobs: DataFrame, picks: DataF
     # A global aggregate: exactly one row, an empty map when there are no picks or radar items.
     frame = active.join(own, "subscriber_id", "left").join(F.broadcast(shared), how="inner")
 
-    def sec(name: str, empty: str) -> Column:
-        return F.coalesce(F.try_element_at(F.col("_t"), F.lit(name)), F.lit(empty))
-
-    day = F.date_format(F.lit(as_of).cast("timestamp"), "MMMM dd, yyyy")
-    body = F.concat_ws("\n",
-                       F.concat(F.lit("Weekly public-service jobs — "), day), F.lit(RULE),
-                       F.lit("YOUR TOP PICKS"), F.lit(RULE),
-                       F.coalesce(F.col("top"), F.lit("  No matching jobs found for your preferences.")), F.lit(RULE),
-                       F.lit("FROM OUR NETWORK"), F.lit(RULE), sec("pick", "  No network picks this week."),
-                       F.lit(RULE), F.lit("ON OUR RADAR"), F.lit(RULE),
-                       sec("radar", "  No fellowships or programs closing soon."), F.lit(RULE),
-                       F.lit(f"Browse all jobs: {browse_url}"))
+    texts = {"top": F.col("top"), **{x: F.try_element_at("_t", F.lit(x)) for x in ("pick", "radar")}}
+    body = _body(F.lit("Jobs for you"), texts, as_of, browse_url)
     return frame.select("subscriber_id", "email", body.alias("body"))
 
 

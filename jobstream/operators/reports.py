@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstream.functions.text import first_chars, is_true
+from jobstream.functions import vocab
+from jobstream.functions.text import blank, first_chars, is_true, lower_text
+from jobstream.operators.classify import (CLASSIFY_JOB_SECTORS_SQL, NORMALIZE_STATE_NAMES_SQL, classify_job_sectors, normalize_state_names,
+                                          org_type_expr)
+from jobstream.operators.dedup import title_state_key_expr
 
 def _active():
     return is_true("is_active")
@@ -271,3 +275,91 @@ SELECT source, count(*) AS active,
        count(*) FILTER (WHERE closing_date IS NOT NULL) AS with_closing_date
 FROM jobs WHERE is_active GROUP BY source ORDER BY source
 """
+
+
+# --------------------------------------------------- feeds, pay and rule terms
+
+
+def feed_contribution(jobs: DataFrame) -> DataFrame:
+    """Per source: listings, distinct postings, and how many of these no other source has.
+
+    Listings are one posting if their reduced title and state agree.  A posting's list of
+    sources is bounded by the number of sources.
+    """
+    counted = normalize_state_names(jobs).groupBy("source", title_state_key_expr().alias("posting")).agg(F.count("*").alias("n"))
+    per_posting = counted.groupBy("posting").agg(F.collect_list(F.struct("source", "n")).alias("held"))
+    return (per_posting.select(F.size("held").alias("sources"), F.inline("held")).groupBy("source")
+            .agg(F.sum("n").alias("listings"), F.count("*").alias("postings"), F.count_if(F.col("sources") == 1).alias("exclusive"),
+                 F.count_if(F.col("sources") > 1).alias("shared")))
+
+
+def salary_benchmarks(jobs: DataFrame) -> DataFrame:
+    """Quartiles of the pay of active listings by basis, sector and state; exact, without interpolation."""
+    usable = lambda c: F.when((F.col(c) > 0) & (F.col(c) < float("inf")) & ~F.isnan(c), F.col(c))
+    low, high = usable("salary_min"), usable("salary_max")
+    pay = F.coalesce((low + high) / 2, low, high)
+    basis = F.lower(blank("salary_basis"))
+    rows = normalize_state_names(classify_job_sectors(jobs.where(is_true("is_active")))).select(
+        F.when(basis.contains("hour"), "hourly").when(basis.contains("month"), "monthly").otherwise("annual").alias("basis"),
+        "sector", F.when(F.col("location_state").isin(list(vocab.STATE_NAMES)), F.col("location_state")).alias("state"), pay.alias("pay"))
+    part = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY pay)")
+    return rows.where("pay IS NOT NULL").groupBy("basis", "sector", "state").agg(
+        F.count("*").alias("listings"), part(0.25).alias("p25"), part(0.5).alias("median"), part(0.75).alias("p75"))
+
+
+def org_type_term_audit(jobs: DataFrame) -> DataFrame:
+    """Per term of the employer classifier: listings it hits, decides alone, or hits only inside longer words.
+
+    Words get a mark on both sides, in the text and in the terms; a term whose marked form
+    is missing from the marked text stands only inside longer words.
+    """
+    word, mark = r"([\p{L}\p{Nd}]+)", "\u0001"
+    text = F.translate(lower_text("organization", "title", "description"), mark, " ")
+    rows = jobs.select(text.alias("text")).select(
+        "text", F.regexp_replace("text", word, f"{mark}$1{mark}").alias("marked"), org_type_expr(F.col("text")).alias("decided"))
+    terms = F.inline(F.array(*[F.struct(F.lit(cls).alias("org_type"), F.lit(t).alias("term"))
+                               for cls, found in vocab.ORG_TYPE_TERMS.items() for t in dict.fromkeys(found)]))
+    terms = jobs.sparkSession.range(1).select(terms)
+
+    def hits(cls: str) -> DataFrame:
+        listed = F.array(*[F.struct(F.lit(t).alias("term"), F.regexp_replace(F.lit(t), word, f"{mark}$1{mark}").alias("marked"))
+                           for t in dict.fromkeys(vocab.ORG_TYPE_TERMS[cls])])
+        found = F.filter(listed, lambda t: F.col("text").contains(t["term"]))
+        alone = (F.size("found") == 1) & (F.col("decided") == cls)
+        return rows.select("marked", "decided", found.alias("found")).select(
+            alone.alias("decisive"), F.explode(F.transform("found", lambda t: F.struct(
+                t["term"].alias("term"), (~F.col("marked").contains(t["marked"])).alias("embedded")))).alias("hit")).select(
+            F.lit(cls).alias("org_type"), "hit.term", "decisive", "hit.embedded")
+
+    found = None
+    for cls in vocab.ORG_TYPE_TERMS:
+        found = hits(cls) if found is None else found.unionByName(hits(cls))
+    counts = found.groupBy("org_type", "term").agg(
+        F.count("*").alias("hits"), F.count_if("decisive").alias("decisive"), F.count_if("embedded").alias("embedded"))
+    return terms.join(counts, ["org_type", "term"], "left").na.fill(0)
+
+
+_POSTING_SQL = f"""SELECT j.source, regexp_replace(lower(coalesce(j.title, '')), '[^a-z0-9 ]', '', 'g') || '|' ||
+    lower(coalesce(s.location_state, '')) AS posting
+  FROM jobs j JOIN ({NORMALIZE_STATE_NAMES_SQL}) s USING (id)"""
+FEED_CONTRIBUTION_SQL = f"""
+WITH p AS ({_POSTING_SQL}), n AS (SELECT posting, count(DISTINCT source) AS sources FROM p GROUP BY posting)
+SELECT source, count(*) AS listings, count(DISTINCT posting) AS postings,
+  count(DISTINCT posting) FILTER (WHERE sources = 1) AS exclusive, count(DISTINCT posting) FILTER (WHERE sources > 1) AS shared
+FROM p JOIN n USING (posting) GROUP BY source
+"""
+
+_CODES = ", ".join(f"'{code}'" for code in vocab.STATE_NAMES)
+SALARY_BENCHMARKS_SQL = f"""
+WITH j AS (SELECT j.*, c.sector AS sector_after, CASE WHEN s.location_state IN ({_CODES}) THEN s.location_state END AS state,
+    CASE WHEN salary_min > 0 AND isfinite(salary_min) THEN salary_min END AS low,
+    CASE WHEN salary_max > 0 AND isfinite(salary_max) THEN salary_max END AS high
+  FROM jobs j JOIN ({CLASSIFY_JOB_SECTORS_SQL}) c USING (id) JOIN ({NORMALIZE_STATE_NAMES_SQL}) s USING (id) WHERE j.is_active),
+p AS (SELECT CASE WHEN lower(salary_basis) LIKE '%hour%' THEN 'hourly' WHEN lower(salary_basis) LIKE '%month%' THEN 'monthly'
+    ELSE 'annual' END AS basis, sector_after AS sector, state, coalesce((low + high) / 2, low, high) AS pay FROM j),
+r AS (SELECT *, row_number() OVER (PARTITION BY basis, sector, state ORDER BY pay) AS n,
+    count(*) OVER (PARTITION BY basis, sector, state) AS listings FROM p WHERE pay IS NOT NULL)
+SELECT basis, sector, state, any_value(listings) AS listings, min(pay) FILTER (WHERE 4 * n >= listings) AS p25,
+  min(pay) FILTER (WHERE 2 * n >= listings) AS median, min(pay) FILTER (WHERE 4 * n >= 3 * listings) AS p75
+FROM r GROUP BY basis, sector, state
+"""

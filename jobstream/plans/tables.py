@@ -22,6 +22,7 @@ from jobstream.operators import classify as K
 from jobstream.operators import curate as C
 from jobstream.operators import dedup as D
 from jobstream.operators import digest as G
+from jobstream.operators import history as H
 from jobstream.operators import ingest as I
 from jobstream.operators import render as RD
 from jobstream.operators import reports as R
@@ -641,3 +642,61 @@ def run_incremental_sync(spark, data_dir, as_of=AS_OF):
     table = incremental_sync(spark, data_dir, _jobs(spark, data_dir), as_of=as_of)
     return table.select("id", "source", "source_id", "organization_type", "sector", "is_entry_level",
                         "is_active", "updated_at")
+
+
+# --------------------------------------------- retirement, history, publishing
+
+
+def run_deactivate_by_ids(spark, data_dir, ids):
+    """Snapshot with the listings of an id table retired; the number of rows deactivated is written beside it."""
+    folder = session.run_folder(spark, "deactivate_by_ids")
+    C.deactivate_by_ids(_jobs(spark, data_dir), ids).write.parquet(f"{folder}/listings")
+    table = spark.read.parquet(f"{folder}/listings")
+    table.agg(F.count_if("changed").alias("deactivated")).write.parquet(f"{folder}/deactivated")
+    return table.select("id", "is_active", "changed")
+
+
+def run_unify_employer_types(spark, data_dir):
+    """Unknown listings typed like the other listings of the same employer."""
+    return C.unify_employer_types(_jobs(spark, data_dir)).select("id", "organization_type", "changed")
+
+
+def run_feed_contribution(spark, data_dir):
+    """Postings each source has alone or shares with others."""
+    return R.feed_contribution(_jobs(spark, data_dir))
+
+
+def run_salary_benchmarks(spark, data_dir):
+    """Pay quartiles of active listings by basis, sector and state."""
+    return R.salary_benchmarks(_jobs(spark, data_dir))
+
+
+def run_org_type_term_audit(spark, data_dir):
+    """Hits of every term of the employer classifier."""
+    return R.org_type_term_audit(_jobs(spark, data_dir))
+
+
+def run_late_landing_report(spark, data_dir):
+    """Late and repeated pages per feed and batch."""
+    return H.late_landing_report(_pages(spark, data_dir))
+
+
+def run_posting_history(spark, data_dir):
+    """Versions of every posting across the landed batches."""
+    return H.posting_history(_union(spark, data_dir))
+
+
+def run_listing_last_seen(spark, data_dir):
+    """When each stored listing was last on a landed page of its feed."""
+    pages = _pages(spark, data_dir)
+    return H.listing_last_seen(_t(spark, data_dir, "jobs"), FE.union_feeds(pages, FE.ALL_FEEDS), pages)
+
+
+def run_publish_weekly_digest(spark, data_dir, as_of=AS_OF):
+    """One digest issue: its bodies are written first, then the picks table with the issue's picks marked as sent."""
+    folder = session.run_folder(spark, "digest_issue")
+    jobs, picks = _jobs(spark, data_dir), _t(spark, data_dir, "network_picks")
+    for name, html in (("text", False), ("html", True)):
+        RD.render_digest(jobs, picks, as_of, html).write.parquet(f"{folder}/{name}")
+    G.mark_sent(picks, as_of).write.parquet(f"{folder}/network_picks")
+    return spark.read.parquet(f"{folder}/network_picks").select("id", "in_issue", "included", "updated_at")

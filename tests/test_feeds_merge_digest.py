@@ -201,12 +201,12 @@ def test_rendered_bodies_escape_and_empty_sections(spark):
     picks = _picks(spark, [("p", "Pick", "Org", "", None, None, None, False, T0)])
     html = {r.segment: r.body for r in render_digest(jobs, picks, as_of, html=True).collect()}
     assert "Analyst &lt;b&gt;&amp;&lt;/b&gt;" in html["state_local"] and "<b>" not in html["state_local"]
-    assert "State &amp; Local" in html["state_local"]
-    assert "No matching jobs found this week." in html["federal"]
-    assert "No network picks this week." in html["all"]
+    assert "<h3>State and local government</h3>" in html["state_local"]
+    assert "<p>Nothing new fits this week.</p>" in html["federal"]
+    assert "<p>No tips came in.</p>" in html["all"]
     text = {r.segment: r.body for r in render_digest(jobs, picks, as_of).collect()}
-    assert "Analyst <b>&</b>" in text["all"] and "State & Local:" in text["all"]
-    assert "No fellowships or programs closing soon." in text["federal"]
+    assert "Analyst <b>&</b>" in text["all"] and "[State and local government]" in text["all"]
+    assert "None is open right now." in text["federal"]
 
 
 def test_fill_digest_template(spark, sf_small):
@@ -275,5 +275,5 @@ def test_subscriber_digest_text(spark):
     assert set(bodies) == {"s1", "s2", "s3"}
     assert "Budget Analyst" in bodies["s1"] and "Policy Analyst" not in bodies["s1"]
     assert bodies["s2"].index("Budget Analyst") < bodies["s2"].index("Policy Analyst")
-    assert "No matching jobs found for your preferences." in bodies["s3"]
-    assert all("• Pick" in b for b in bodies.values())
+    assert "Nothing new fits this week." in bodies["s3"]
+    assert all("*  Pick" in b for b in bodies.values())
