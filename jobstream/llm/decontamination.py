@@ -65,11 +65,12 @@ class ItemIndex:
     """Fingerprints of a bounded block of benchmark items, by window size.
 
     Window sizes come from a grid with steps of a fifth, so their number grows with the
-    logarithm of the longest item.  An item takes the largest size that fits it and is
-    fingerprinted there at its start and at its end.
+    logarithm of the longest item.  An item is fingerprinted at places so close that, of
+    however many words it may lack at its two ends at the similarity ``least``, one whole
+    window is left.
     """
 
-    def __init__(self, items: list[tuple[int | None, bytes]]):
+    def __init__(self, items: list[tuple[int | None, bytes]], least: float = 0.8):
         self.items, self.sizes = [], {}
         prints = defaultdict(list)
         grid = sorted({round(1.2 ** i) for i in range(100)})
@@ -77,9 +78,10 @@ class ItemIndex:
             words, _ = hash_words((text or b"").translate(FOLD))
             if not len(words):
                 continue
-            size = max(g for g in grid if g <= len(words))
+            lacking = int((1 - least) * max(len(words) - 4, 0) + 1e-9)
+            size = max(g for g in grid if g <= max(1, len(words) - lacking - (lacking + 1) // 2))
             found = next(_window_prints(words, [size]))[1]
-            for at in {0, len(words) - size}:
+            for at in {*range(0, len(words) - size, len(words) - lacking - size + 1), len(words) - size}:
                 prints[size].append((found[at], len(self.items), at))
             self.items.append((item_id, len(words), Counter(_shingles(words).tolist())))
         flips = [0] + [1 << i for i in range(16)]
@@ -95,8 +97,8 @@ class ItemIndex:
                 tables.append((ends, counts, counts > 0, order // len(flips)))
             self.sizes[size] = fps, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), tables
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(first word, item) of windows within ``MAX_BITS`` of an item's fingerprint."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word, middle of the window, item) of windows within ``MAX_BITS`` of an item's fingerprint."""
         for size, prints in _window_prints(words, sorted(self.sizes)):
             fps, item, offset, tables = self.sizes[size]
             found = set()
@@ -108,7 +110,7 @@ class ItemIndex:
                 print_of = entry[first + np.arange(len(first))]
                 window = np.repeat(where, count)
                 near = np.flatnonzero(np.bitwise_count(prints[window] ^ fps[print_of]) <= MAX_BITS)
-                found.update(zip((window[near] - offset[print_of[near]]).tolist(), item[print_of[near]].tolist()))
+                found.update(zip((window[near] - offset[print_of[near]]).tolist(), (window[near] + size // 2).tolist(), item[print_of[near]].tolist()))
             yield from found
 
     def search(self, texts: list[bytes | None], least: float) -> list[tuple[int, int | None, float, int, int]]:
@@ -122,11 +124,15 @@ class ItemIndex:
             sizes = np.fromiter((len(t or b"") + 1 for t in texts[a:b]), np.int64, b - a)
             text_of = np.searchsorted(np.cumsum(sizes), places, side="right") + a
             shingles = _shingles(words)
-            for start, item in self.candidates(words):
-                item_id, length, wanted = self.items[item]
-                start = min(max(start, 0), len(words) - 1)
-                owner = text_of[start]
+            seen = set()
+            for start, middle, item in self.candidates(words):
+                owner = text_of[middle]  # the item may begin before this text or end after it
+                if (start, owner, item) in seen:
+                    continue
+                seen.add((start, owner, item))
+                _, length, wanted = self.items[item]
                 end = min(start + length, int(np.searchsorted(text_of, owner, side="right")))
+                start = max(start, int(np.searchsorted(text_of, owner)))
                 window = shingles[start:end - 4] if end - start >= 5 else _shingles(words[start:end])
                 score = weighted_similarity(wanted, Counter(window.tolist()))
                 first = start - int(np.searchsorted(text_of, owner))
@@ -136,13 +142,13 @@ class ItemIndex:
                 for (text, item), (score, first) in sorted(best.items())]
 
 
-def item_indexes(benchmark: DataFrame, items_at_once: int = 2000) -> Iterator[ItemIndex]:
+def item_indexes(benchmark: DataFrame, least: float = 0.8, items_at_once: int = 2000) -> Iterator[ItemIndex]:
     """Indexes of the benchmark in blocks of about ``items_at_once`` items, which bounds what tasks receive."""
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
     blocks = -(-items.count() // items_at_once)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield ItemIndex(sorted(((r.item_id, bytes(r.text)) for r in rows), key=repr))
+        yield ItemIndex(sorted(((r.item_id, bytes(r.text)) for r in rows), key=repr), least)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -156,7 +162,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_similarity: f
     schema = "doc_id long, item_id long, similarity double, first_word long, words long"
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in item_indexes(benchmark):
+    for index in item_indexes(benchmark, least_similarity):
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 hits = index.search(batch.column(1).to_pylist(), least_similarity)
@@ -181,7 +187,7 @@ def _clean(index: ItemIndex, text: Column, least: float) -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """Documents, with all their columns, in which no benchmark item is found."""
-    for index in item_indexes(benchmark):
+    for index in item_indexes(benchmark, least_similarity):
         docs = docs.where(_clean(index, F.col("text"), least_similarity))
     return docs
 

@@ -34,6 +34,23 @@ def test_benchmark_items_are_found_where_they_stand(spark, make_docs):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_cut_at_the_edge_of_a_document_are_found(spark, make_docs):
+    rng = random.Random(12)
+    items = {n: words(rng, n).split() for n in (20, 27, 33, 40, 48, 59)}
+    rows, want = [], set()
+    for n, item in items.items():
+        most = (n - 4) // 5
+        for a, b in {(most, 0), (0, most), (1, most - 1), (most // 2, most - most // 2)}:
+            part = " ".join(item[a:n - b])
+            for text in (part, part + " " + words(rng, 30) if not b else part, words(rng, 30) + " " + part if not a else part):
+                rows.append((len(rows), text))
+                want.add((len(rows) - 1, n))
+                rows.append((len(rows), words(rng, 25)))
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    got = decontamination.benchmark_matches(make_docs(rows).coalesce(1), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+
+
 def test_sampled_segmentations_are_distinct_exact_and_follow_their_chances(spark, make_docs):
     model = segmentation.default_model()
     docs = make_docs([(1, "Two  words\nand ñ 🙂 ▁"), (2, None), (3, ""), (None, "x" * 20_000)])
