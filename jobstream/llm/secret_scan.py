@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstream.llm.settings import prepare_corpus
-from jobstream.session import load
+from jobstream.session import load, materialize
 
 KINDS = ("assign", "access", "hex")
 LEARNT = "format"
@@ -154,10 +154,10 @@ class FormatModel:
 
 
 def learn_formats(docs: DataFrame, sample_docs: int = 20_000, formats: int = 400) -> FormatModel:
-    """Learn from about ``sample_docs`` documents, picked by hash; at most ``formats`` formats a kind.
+    """Learn at most ``formats`` formats a kind, the most frequent and of equals a choice by hash.
 
-    Credentials are what the fixed patterns find; ordinary tokens are long tokens of
-    letters only.  A corpus without credentials gives a model that finds nothing.
+    Credentials are what the fixed patterns find in all documents; ordinary tokens are long
+    tokens of letters only, from about ``sample_docs`` documents picked by hash.  A corpus without credentials gives a model that finds nothing.
     """
     rows = docs.count()
     share = min(1.0, sample_docs / max(rows, 1))
@@ -165,20 +165,22 @@ def learn_formats(docs: DataFrame, sample_docs: int = 20_000, formats: int = 400
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
-            for text in batch.column(0).to_pylist():
+            for text, picked in zip(*(c.to_pylist() for c in batch.columns)):
                 known = known_secrets(text or "")
                 seen.update((KINDS[k], token_format(secret)) for _, k, _, secret in known)
-                seen.update(("", token_format(t)) for _, _, t in other_tokens(text or "", known) if t.isalpha())
+                if picked:
+                    seen.update(("", token_format(t)) for _, _, t in other_tokens(text or "", known) if t.isalpha())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in seen], pa.string()), pa.array([f for _, f in seen], pa.string()),
                  pa.array(list(seen.values()), pa.int64())], names=["kind", "format", "n"])
 
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
-    counted = (picked.mapInArrow(run, "kind string, format string, n long").where(F.length("format") <= 512)
+    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20)
+    counted = (docs.select("text", picked.alias("picked")).mapInArrow(run, "kind string, format string, n long").where(F.length("format") <= 512)
                .groupBy("kind", "format").agg(F.sum("n").alias("n")))
+    counted = materialize(counted, docs.sparkSession, "secret-formats")
     learnt: dict[str, dict[str, int]] = {}
     for kind in ("", *KINDS):
-        top = counted.where(F.col("kind") == kind).orderBy(F.desc("n"), "format").limit(formats).collect()
+        top = counted.where(F.col("kind") == kind).orderBy(F.desc("n"), F.xxhash64("format"), "format").limit(formats).collect()
         learnt[kind] = {r.format: r.n for r in top}
     return FormatModel({k: v for k, v in learnt.items() if k}, learnt[""])
 

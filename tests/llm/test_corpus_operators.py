@@ -96,6 +96,18 @@ def test_secret_spans(spark, make_docs):
     assert secret_scan.learn_formats(docs.limit(0)).score("x" * 20) < 0
 
 
+def test_formats_are_learnt_from_all_documents_and_not_by_alphabet(spark, make_docs, monkeypatch):
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choices("abcdefgh01234567", k=24))  # made-up credentials
+    docs = make_docs([(i, f"secret={key()}") for i in range(600)])
+    monkeypatch.setattr(secret_scan, "FormatModel", lambda credentials, ordinary: credentials)
+    learnt = secret_scan.learn_formats(docs, formats=40)["assign"]
+    first = Counter(form[0] for form in learnt)
+    assert first.total() == 40 and min(first["a"], first["0"]) >= 8
+    few = make_docs([(i, f"plain {words(rng, 3)}") for i in range(200)] + [(900, f"secret={key()}")])
+    assert len(secret_scan.learn_formats(few, sample_docs=1)["assign"]) == 1
+
+
 def test_url_rules_and_trust(spark):
     html = '<a href="http://Bad.net/x">'
     rows = [(1, "http://A.example.org/es/1?q", None), (2, "http://a.example.org/fr", html), (3, "http://x.com/de/", html),
