@@ -210,7 +210,8 @@ def similar_documents(docs: DataFrame, percent: int = 85, words: int = 5,
     members = clusters.join(distinct.select("node", "doc_id", "text_hash", "n_shingles"), "node")
     tiles = clusters.join(distinct.select("node", "n_shingles"), "node").groupBy("root").agg(
         F.ceil(F.greatest(F.count("*") / _TILE_SETS, F.sum("n_shingles") / _TILE_SHINGLES)).alias("tiles"))
-    members = materialize(members.join(tiles, "root").drop("n_shingles"), spark, "likely-copies").alias("m")
+    # These grow with the table, so they are joined by sorting at any size, never broadcast.
+    members = materialize(members.join(tiles, "root").drop("n_shingles"), spark, "likely-copies").hint("merge").alias("m")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"),
                         F.col(text_col).cast("binary").alias("text"))
     texts = texts.join(members, F.col("id").eqNullSafe(F.col("m.doc_id")) & (F.col("hash") == F.col("m.text_hash")))
