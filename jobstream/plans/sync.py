@@ -1,10 +1,10 @@
 """The daily sync and the table-wide curation that follows a merge.
 
-``ingest`` turns landed pages into one merge batch (readers, validity, gate,
-within-feed dedup, blocklist, key dedup, enrichment).  ``post_sync_curation``
+``ingest`` turns landed pages into merge batches, one per batch_id (readers, validity,
+gate, within-feed dedup, blocklist, key dedup, enrichment).  ``post_sync_curation``
 runs the table passes in order and records which rows each pass changed.
-``daily_sync`` ties both to the listings table and writes its outputs to a
-run folder on shared storage, the new listings snapshot last.
+``daily_sync`` ties both to the listings table, writes its outputs to a run folder
+on shared storage and publishes them together with one commit record.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from jobstream.operators import classify as K
 from jobstream.operators import curate as C
 from jobstream.operators import dedup as D
 from jobstream.operators import ingest as I
-from jobstream.operators.merge import sync_log_rows, upsert_jobs
+from jobstream.operators.merge import fold_batches, sync_log_rows, upsert_jobs
 from jobstream.operators.reports import job_stats
+from jobstream.plans.runs import RunHistory
 from jobstream.schemas import JOBS_COLUMNS
 from jobstream.sources import feeds as FE
 from jobstream.sources.pages import quarantine_feed_records, rejects_of
@@ -31,7 +32,7 @@ DEFAULT_AS_OF = "2024-01-15 00:00:00"
 @dataclass
 class IngestResult:
     fetched: DataFrame      # postings after the gate and within-feed dedup
-    batch: DataFrame        # one enriched row per (source, source_id)
+    batch: DataFrame        # one enriched row per (batch_id, source, source_id)
     blocked: DataFrame      # blocked rows per source
     rejects: DataFrame      # quarantined pages and items, from the same parse
 
@@ -41,7 +42,7 @@ def select_batches(pages: DataFrame, batches: list[int] | None) -> DataFrame:
 
 
 def ingest(pages: DataFrame, profile: str = "full", stage_dir: str | None = None) -> IngestResult:
-    """Landed pages to one merge batch, following the profile's steps in order.
+    """Landed pages to merge batches, following the profile's steps in order for each batch_id alone.
 
     With ``stage_dir`` the parsed records (postings and rejects from one parse
     of every body) are written there once and read back, so the dedup joins
@@ -59,12 +60,12 @@ def ingest(pages: DataFrame, profile: str = "full", stage_dir: str | None = None
     postings = I.filter_valid_postings(parsed)
     if profile == "basic":
         fetched = postings
-        batch = I.dedup_batch_keys(fetched)
+        batch = I.dedup_batch_keys(fetched, per_batch=True)
         blocked = pages.sparkSession.createDataFrame([], "source string, blocked bigint")
         return IngestResult(fetched, batch, blocked, rejects)
-    fetched = I.dedup_within_feed(I.public_sector_gate(postings))
+    fetched = I.dedup_within_feed(I.public_sector_gate(postings), per_batch=True)
     kept = I.drop_blocklisted_orgs(fetched)
-    batch = K.enrich_jobs(I.dedup_batch_keys(kept))
+    batch = K.enrich_jobs(I.dedup_batch_keys(kept, per_batch=True))
     return IngestResult(fetched, batch, I.blocked_counts(fetched), rejects)
 
 
@@ -163,6 +164,9 @@ def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: s
               stage_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """One sync over ``pages``: (merged table with merge_status, sync_log rows, rejects, blocked counts).
 
+    The table is as if the batches had been merged one after the other in batch_id order; the
+    log counts each batch as a run of its own.
+
     With ``stage_dir`` every intermediate that is used twice (postings, the
     merge batch, the merged table, the rejects) is written once and read back,
     so no feed is parsed and no dedup join is run more than once.
@@ -177,38 +181,42 @@ def sync_once(jobs: DataFrame, pages: DataFrame, as_of=DEFAULT_AS_OF, profile: s
         df.write.parquet(f"{stage_dir}/{name}")
         return spark.read.parquet(f"{stage_dir}/{name}")
 
-    merged = stage(upsert_jobs(jobs, result.batch, as_of), "merged")
+    batches = stage(result.batch, "batches")
+    merged = stage(upsert_jobs(jobs, fold_batches(batches), as_of), "merged")
     rejects = stage(result.rejects, "quarantine")
-    written = (merged.filter(F.col("merge_status").isNotNull())
-               .select("source", F.col("merge_batch_id").alias("batch_id"), "merge_status"))
-    log = sync_log_rows(pages, result.fetched, written, rejects, feeds, as_of)
+    added = merged.filter("merge_status = 'new'").select("source", F.col("merge_batch_id").alias("batch_id"))
+    log = sync_log_rows(pages, result.fetched, batches, added, rejects, feeds, as_of)
     return merged, log, rejects, result.blocked
 
 
 def daily_sync(spark: SparkSession, pages: DataFrame, jobs: DataFrame, as_of=DEFAULT_AS_OF,
                batches: list[int] | None = None, profile: str = "full", folder: str | None = None,
-               with_stats: bool = True) -> SyncResult:
+               with_stats: bool = True, history: RunHistory | None = None, run_id: str | None = None) -> SyncResult:
     """Run the whole sync and write quarantine, sync_log rows, stats and the new snapshot.
 
-    The merged table is written once, cutting lineage before the table-wide
-    passes.  The curated table is written to a staging folder, the statistics
-    are computed from it, and only then is it published as ``snapshot`` with one
-    rename: the new snapshot appears last and complete, in its own folder,
-    never over the table being read.
+    All tables go to the run's own folder, and none that is being read is touched.  With a
+    ``history`` the run is committed there once everything is written: its snapshot becomes
+    the current one and its log rows join those of earlier runs.  A ``run_id`` that is
+    already committed is not run again; its tables are returned.
     """
-    folder = folder or session.run_folder(spark, f"daily_sync_{profile}")
-    pages = select_batches(pages, batches)
-    merged, log, rejects, blocked = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
+    run_folder = folder or session.run_folder(spark, f"daily_sync_{profile}")
+    run_id = run_id or run_folder
+    done = history.folders().get(run_id) if history else None
+    if done is None:
+        _write_run(select_batches(pages, batches), jobs, as_of, profile, run_folder, with_stats)
+        done = history.commit(run_id, run_folder) if history else run_folder
+    table, log, rejects = (spark.read.parquet(f"{done}/{name}") for name in ("snapshot", "sync_log", "quarantine"))
+    return SyncResult(table, log, rejects, spark.read.parquet(f"{done}/job_stats") if with_stats else None, done)
+
+
+def _write_run(pages: DataFrame, jobs: DataFrame, as_of, profile: str, folder: str, with_stats: bool) -> None:
+    """Write a run's tables; the merged table is written once, which cuts lineage before the table-wide passes."""
+    spark = pages.sparkSession
+    merged, log, _, blocked = sync_once(jobs, pages, as_of, profile, stage_dir=folder)
     log.write.parquet(f"{folder}/sync_log")
     blocked.write.parquet(f"{folder}/blocked")
-    curated = post_sync_curation(merged.drop(*[c for c in merged.columns if c.startswith("merge_")]), as_of,
-                                 profile)
-    curated.select(*JOBS_COLUMNS).write.parquet(f"{folder}/_snapshot_staged")
-    sync_log = spark.read.parquet(f"{folder}/sync_log")
-    stats = None
+    merged = merged.drop(*[c for c in merged.columns if c.startswith("merge_")])
+    post_sync_curation(merged, as_of, profile).select(*JOBS_COLUMNS).write.parquet(f"{folder}/snapshot")
     if with_stats:
-        job_stats(spark.read.parquet(f"{folder}/_snapshot_staged"), sync_log, as_of) \
-            .write.parquet(f"{folder}/job_stats")
-        stats = spark.read.parquet(f"{folder}/job_stats")
-    session.publish(spark, f"{folder}/_snapshot_staged", f"{folder}/snapshot")
-    return SyncResult(spark.read.parquet(f"{folder}/snapshot"), sync_log, rejects, stats, folder)
+        table, log = (spark.read.parquet(f"{folder}/{name}") for name in ("snapshot", "sync_log"))
+        job_stats(table, log, as_of).write.parquet(f"{folder}/job_stats")

@@ -30,6 +30,7 @@ from jobstream.operators.merge import append_sync_log
 from jobstream.operators.merge import upsert_jobs as merge_jobs
 from jobstream.operators.merge import upsert_network_picks as merge_picks
 from jobstream.plans import sync as SY
+from jobstream.plans.runs import RunHistory
 from jobstream.schemas import conform_schema as conform
 from jobstream.sources import feeds as FE
 from jobstream.sources.pages import accepted_items, quarantine_feed_records as quarantine, split_pages
@@ -54,9 +55,14 @@ def _pages(spark, data_dir):
 # ---------------------------------------------------------------- pipelines
 
 
-def run_daily_sync(spark, data_dir, as_of=AS_OF, batches=None, profile="full"):
-    """Full daily sync over the landed pages: ingest, merge into the listings, curate; returns the new snapshot."""
-    res = SY.daily_sync(spark, _pages(spark, data_dir), _jobs(spark, data_dir), as_of, batches, profile)
+def run_daily_sync(spark, data_dir, as_of=AS_OF, batches=None, profile="full", run_id=None):
+    """Full daily sync over the landed pages: ingest, merge into the listings, curate; returns the new snapshot.
+
+    The run is recorded in a history under the checkpoint folder, which keeps the run log of all runs.
+    """
+    history = RunHistory(spark, f"{session.checkpoint_root(spark)}/daily_sync_history/{profile}")
+    res = SY.daily_sync(spark, _pages(spark, data_dir), _jobs(spark, data_dir), as_of, batches, profile,
+                        history=history, run_id=run_id)
     return res.table.select(
         "id", "source", "source_id", "title", "organization", "organization_type", "location_city",
         "location_state", "location_country", "is_remote", "salary_min", "salary_max", "employment_type",

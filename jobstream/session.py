@@ -69,20 +69,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
-def publish(spark: SparkSession, staged: str, final: str) -> str:
-    """Make a fully written folder visible under its final name with one rename.
-
-    Readers of ``final`` see either nothing or the complete table.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = src.getFileSystem(conf)
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(final)):
-        raise RuntimeError(f"could not publish {staged} as {final}")
-    return final
-
-
 def materialize(df: DataFrame, spark: SparkSession, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new Parquet folder on shared storage and read it back.
 

@@ -65,8 +65,10 @@ def test_sync_quarantine_matches_standalone(spark, data_root, tmp_path):
     got = sorted(tuple(r) for r in rejects.select(*cols).collect())
     want = sorted(tuple(r) for r in quarantine_feed_records(pages, FE.FULL_PROFILE_FEEDS).select(*cols).collect())
     assert got == want
-    written = merged.filter(F.col("merge_status").isNotNull()).count()
+    # A key counts in every batch that shows it, and as new only in the first.
+    written = spark.read.parquet(str(tmp_path / "run" / "batches")).count()
     totals = log.agg(F.sum("jobs_new"), F.sum("jobs_updated")).first()
+    assert totals[0] == merged.filter("merge_status = 'new'").count()
     assert totals[0] + totals[1] == written
 
 
@@ -81,11 +83,13 @@ def test_sync_lifecycle_report(spark, data_root, tmp_path):
         SY.post_sync_curation(merged.drop(*[c for c in merged.columns if c.startswith("merge_")]), AS_OF),
         spark, "lifecycle")
     report = {r.source: r for r in SY.sync_lifecycle(merged, curated).collect()}
-    per_log = {r.source: (r.n, r.u) for r in log.groupBy("source").agg(
-        F.sum("jobs_new").alias("n"), F.sum("jobs_updated").alias("u")).collect()}
-    for source, (n, u) in per_log.items():
+    per_log = {r.source: r.n for r in log.groupBy("source").agg(F.sum("jobs_new").alias("n")).collect()}
+    keys = spark.read.parquet(str(tmp_path / "run" / "batches")).select("source", "source_id").distinct()
+    stored = keys.join(jobs, ["source", "source_id"], "left_semi").groupBy("source").count()
+    stored = {r.source: r["count"] for r in stored.collect()}
+    for source, n in per_log.items():
         row = report.get(source)
-        assert (row.new if row else 0) == n and (row.updated if row else 0) == u
+        assert (row.new if row else 0) == n and (row.updated if row else 0) == stored.get(source, 0)
     stored_inactive = jobs.filter("is_active = false").select("source", "source_id")
     revived = merged.filter(F.col("merge_status") == "updated").join(stored_inactive, ["source", "source_id"])
     assert sum(r.revived for r in report.values()) == revived.count()
