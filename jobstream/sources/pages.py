@@ -78,19 +78,62 @@ def _json_items(feeds: list[str]) -> tuple[Column, Column]:
     return valid, F.when(F.ltrim(listed).startswith("["), F.from_json(listed, _ITEMS))
 
 
+#: One child element of an item: its name, its attributes and what it holds.
+_ELEMENT = r'(?s)<([\w:.-]+)((?:\s+[\w:.-]+="[^"]*")*)\s*>(.*?)</\1>'
+_ELEMENTS = "array<struct<name: string, attributes: string, text: string>>"
+_KEEP_SPACES = {"ignoreSurroundingSpaces": "false"}
+
+
+def _escaped_twice(body: Column) -> Column:
+    """A document whose texts, once parsed, are still escaped, so that markup in them can't be taken for elements."""
+    cdata = "<![CDATA["
+
+    def plain(part: Column, i: Column) -> Column:
+        text = F.substring_index(part, "]]>", 1)
+        escaped = F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        closed = F.concat(escaped, F.substring(part, F.length(text) + 4, F.length(part)))
+        return F.when(i == 0, part).when(part.contains("]]>"), closed).otherwise(F.concat(F.lit(cdata), part))
+
+    body = F.array_join(F.transform(F.split(body, r"<!\[CDATA\["), plain), "")
+    return F.regexp_replace(body, r"&(?=(?:amp|lt|gt|quot|apos|#\d+|#x[0-9A-Fa-f]+);)", "&amp;")
+
+
+def _elements(item: Column) -> Column:
+    """Every child element of an item, in order and repeats included, as JSON text."""
+    texts = F.from_xml(F.concat(F.lit("<item>"), F.regexp_replace(item, _ELEMENT, "<f>$3</f>"), F.lit("</item>")),
+                       "f array<string>", _KEEP_SPACES)["f"]
+    parts = F.arrays_zip(F.regexp_extract_all(item, F.lit(_ELEMENT), F.lit(1)).alias("name"),
+                         F.regexp_extract_all(item, F.lit(_ELEMENT), F.lit(2)).alias("attributes"),
+                         F.coalesce(texts, F.array().cast("array<string>")).alias("text"))
+    return F.to_json(F.transform(parts, lambda p: F.struct(
+        p["name"], F.when(p["attributes"] != "", F.trim(p["attributes"])).alias("attributes"), p["text"])))
+
+
 def _rss_items() -> tuple[Column, Column]:
     """Whether a body is a whole RSS document, and its items as JSON texts (NULL without a channel)."""
-    schema = T.StructType([T.StructField("channel", _struct(("item", T.ArrayType(RSS_ITEM)))),
+    schema = T.StructType([T.StructField("channel", _struct(("item", T.ArrayType(S)))),
                            T.StructField("_corrupt_record", S)])
-    # Only the location counts in any namespace; other elements with a prefix are not the item's own.
-    body = F.regexp_replace("body", r"<(/?)[\w.-]+:location\b", "<$1location")
-    doc = F.from_xml(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    doc = F.from_xml(_escaped_twice(F.col("body")), schema,
+                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"} | _KEEP_SPACES)
     valid = (doc.isNotNull() & doc["_corrupt_record"].isNull()
              & F.col("body").rlike(r"(?s)</rss\s*>\s*(?:<!--.*?-->\s*)*$"))
-    items = F.transform(F.coalesce(doc["channel"]["item"], F.array().cast(T.ArrayType(RSS_ITEM))), lambda item: F.to_json(item))
+    items = F.transform(F.coalesce(doc["channel"]["item"], F.array().cast("array<string>")), _elements)
     return valid, F.when(doc["channel"].isNotNull(), items)
 
 
+def _rss_item(text: Column) -> Column:
+    """The fields that the readers use of an RSS item's elements; the last counts where a single one is expected."""
+    elements = F.from_json(text, _ELEMENTS)
+
+    def texts(name: str) -> Column:
+        # Only the location counts in any namespace; other elements with a prefix are not the item's own.
+        own = lambda e: (F.substring_index(e["name"], ":", -1) if name == "location" else e["name"]) == name
+        return F.transform(F.filter(elements, own), lambda e: F.trim(e["text"]))
+
+    return F.struct(*[(F.when(F.size(texts(f.name)) > 0, texts(f.name)) if isinstance(f.dataType, T.ArrayType)
+                       else F.get(F.reverse(texts(f.name)), F.lit(0))).alias(f.name) for f in RSS_ITEM.fields])
+
+
 def page_texts(pages: DataFrame, feeds: list[str]) -> DataFrame:
     """Every item text of the feeds' pages from one scan, and one row per rejected page.
 
@@ -152,7 +195,8 @@ def feed_items(texts: DataFrame, feed: str) -> DataFrame:
     ``_reject`` is the reason of a rejected page or item, or NULL, and ``_raw`` the full text.
     """
     # An entry that is no object has no identity; it reads as an item without fields.
-    item = F.coalesce(F.from_json("text", ENVELOPES[feed][2]), F.from_json(F.lit("{}"), ENVELOPES[feed][2]))
+    item = (_rss_item(F.col("text")) if feed in RSS_FEEDS else
+            F.coalesce(F.from_json("text", ENVELOPES[feed][2]), F.from_json(F.lit("{}"), ENVELOPES[feed][2])))
     # Through a generator, as above: the readers use many fields of one parse.
     own = texts.where(F.col("feed") == feed).select(
         "page_id", "feed", "batch_id", "fetched_at", "item_pos", "reason", "text",
