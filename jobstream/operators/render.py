@@ -214,58 +214,44 @@ def fill_digest_template(jobs: DataFrame, picks: DataFrame, subscribers: DataFra
 
 
 def subscriber_digests(subscribers: DataFrame, jobs: DataFrame, as_of, k: int = 10,
-                       max_broadcast_pairs: int = 10000, with_fields: bool = False) -> DataFrame:
+                       with_fields: bool = False) -> DataFrame:
     """Top k listings per active subscriber over all their (level, area) preference pairs.
 
-    The global order is the same for every pair, so a subscriber's top k is
-    the top k of the union of each pair's top k.  Pair top lists are computed
-    once per distinct pair (a set bounded by the preference vocabulary); pairs
-    are matched to listings with a broadcast of that distinct set when it is
-    within ``max_broadcast_pairs``, and with an equi-join on the level beyond.
+    The global order is the same for every pair, so a subscriber's top k is the top k of the
+    union of each pair's top k.  Every open listing is filed under the pairs it satisfies
+    (NULL stands for any level or area), the top k of each pair are kept, and subscribers
+    look theirs up by equality.
     """
     active = subscribers.filter(is_true("is_active"))
 
-    def prefs(c: str) -> Column:
+    def prefs(c: str) -> DataFrame:
         vals = F.array_distinct(F.filter(F.coalesce(F.col(c), F.array()), lambda x: x.isNotNull()))
-        return F.when(F.size(vals) > 0, vals).otherwise(F.array(F.lit(None).cast("string")))
-
-    sub_pairs = (active.select(F.col("id").alias("subscriber_id"), F.explode(prefs("gov_levels")).alias("level"))
-                 .join(active.select(F.col("id").alias("subscriber_id"), F.explode(prefs("func_areas")).alias("area")),
-                       "subscriber_id"))
-    pairs = sub_pairs.select("level", "area").distinct()
-    n_pairs = pairs.count()
-    area_map = F.create_map(*[x for a, kw in vocab.AREA_KEYWORDS.items() for x in (F.lit(a), F.lit(kw))])
-    pairs = pairs.withColumn("_kw", F.lower(F.coalesce(F.try_element_at(area_map, F.col("area")), F.col("area"))))
-    fields = [c for c in G.JOB_FIELDS if c not in ("closing_date", "organization_type")] if with_fields else []
-    cand = jobs.filter(G.open_in_pilot_area(as_of)).select(
-        "id", "closing_date", "organization_type", F.lower(F.col("title")).alias("_lt"), *fields)
-    area_ok = F.col("area").isNull() | F.col("_lt").contains(F.col("_kw"))
-    if n_pairs <= max_broadcast_pairs:
-        level_ok = F.col("level").isNull() | (F.col("organization_type") == F.col("level"))
-        joined = cand.join(F.broadcast(pairs), level_ok & area_ok)
-    else:
-        # Too many pairs to broadcast: an equi-join on the level (a listing's own type, or 'any').
-        any_level = "\u0000any"
-        tagged = cand.withColumn("_lvl", F.explode(F.array(F.col("organization_type"), F.lit(any_level))))
-        keyed = pairs.withColumn("_lvl", F.coalesce(F.col("level"), F.lit(any_level)))
-        joined = tagged.join(keyed, "_lvl").filter(area_ok).drop("_lvl")
-    rn = F.row_number().over(Window.partitionBy("level", "area")
-                             .orderBy(F.col("closing_date").desc_nulls_last(), F.col("id")))
-    tops = joined.withColumn("_rn", rn).filter(F.col("_rn") <= k).select(
-        "level", "area", "id", "closing_date", *(["organization_type"] + fields if with_fields else []))
-    # At most k rows per distinct pair: broadcast under the same bound, so a pair that a third of all
-    # subscribers share is never gathered into one task.
-    tops_side = F.broadcast(tops) if n_pairs <= max_broadcast_pairs else tops
-    per_sub = (sub_pairs.join(tops_side, sub_pairs["level"].eqNullSafe(tops["level"])
-                              & sub_pairs["area"].eqNullSafe(tops["area"]))
-               .select("subscriber_id", "id", "closing_date",
-                       *(["organization_type"] + fields if with_fields else [])).distinct())
-    rn = F.row_number().over(Window.partitionBy("subscriber_id")
-                             .orderBy(F.col("closing_date").desc_nulls_last(), F.col("id")))
-    ranked = per_sub.withColumn("rank", rn).filter(F.col("rank") <= k)
-    if with_fields:
-        return ranked.withColumn("rank", F.col("rank").cast("int"))
-    return ranked.select("subscriber_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("job_id"))
+        any_value = F.array(F.lit(None).cast("string"))
+        return active.select(F.col("id").alias("subscriber_id"), F.explode(F.when(F.size(vals) > 0, vals).otherwise(any_value)))
+
+    sub_pairs = (prefs("gov_levels").withColumnRenamed("col", "level")
+                 .join(prefs("func_areas").withColumnRenamed("col", "area"), "subscriber_id"))
+
+    # The areas that subscribers choose from, in one value: a listing's areas are found in its own row.
+    keywords = F.create_map(*[x for a, kw in vocab.AREA_KEYWORDS.items() for x in (F.lit(a), F.lit(kw))])
+    area = F.struct(F.col("col").alias("name"), F.lower(F.coalesce(F.try_element_at(keywords, F.col("col")), F.col("col"))).alias("kw"))
+    areas = prefs("func_areas").where("col IS NOT NULL").agg(F.collect_set(area)).scalar()
+    fields = [c for c in G.JOB_FIELDS if c != "closing_date"] if with_fields else []
+    filed = jobs.filter(G.open_in_pilot_area(as_of)).withColumn("_areas", areas).select(
+        "id", "closing_date", F.array_distinct(F.array("organization_type", F.lit(None).cast("string"))).alias("levels"),
+        F.filter("_areas", lambda a: F.contains(F.lower(F.col("title")), a["kw"]))["name"].alias("areas"), *fields)
+    filed = filed.withColumn("level", F.explode("levels")).withColumn(
+        "area", F.explode(F.array_append(F.coalesce("areas", F.array().cast("array<string>")), F.lit(None).cast("string"))))
+
+    def first_k(rows: DataFrame, rank: str, *by: str) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(F.col("closing_date").desc_nulls_last(), F.col("id"))
+        return rows.withColumn(rank, F.row_number().over(order)).filter(F.col(rank) <= k)
+
+    tops = first_k(filed.drop("levels", "areas"), "_rn", "level", "area").drop("_rn").alias("t")
+    same = F.col("p.level").eqNullSafe(F.col("t.level")) & F.col("p.area").eqNullSafe(F.col("t.area"))
+    found = sub_pairs.alias("p").join(tops, same).select("subscriber_id", "id", "closing_date", *fields).distinct()
+    ranked = first_k(found, "rank", "subscriber_id").withColumn("rank", F.col("rank").cast("int"))
+    return ranked if with_fields else ranked.select("subscriber_id", "rank", F.col("id").alias("job_id"))
 
 
 # Reference SQL (DuckDB): every active subscriber checked against every open listing, k = 10.

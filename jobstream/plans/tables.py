@@ -8,7 +8,7 @@ under the session's checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobstream import session
@@ -16,7 +16,7 @@ from jobstream.functions.parsing import (
     feed_timestamp, ingest_fingerprint, location_city, location_state, salary_basis, salary_max, salary_min, split_org, split_title,
     state_from_area,
 )
-from jobstream.functions.text import blank, strip_html as strip_html_expr
+from jobstream.functions.text import blank, is_true, strip_html as strip_html_expr
 from jobstream.operators import board as B
 from jobstream.operators import classify as K
 from jobstream.operators import curate as C
@@ -33,6 +33,7 @@ from jobstream.plans import sync as SY
 from jobstream.plans.runs import RunHistory
 from jobstream.schemas import conform_schema as conform
 from jobstream.sources import feeds as FE
+from jobstream.sources.archive import archive_raw_records, feed_schema_drift
 from jobstream.sources.pages import accepted_items, quarantine_feed_records as quarantine, split_pages
 from jobstream.streaming.incremental import incremental_sync
 
@@ -379,14 +380,27 @@ def run_infer_entry_level(spark, data_dir):
     return K.infer_entry_level(_jobs(spark, data_dir))
 
 
+def _counted(spark, df, name, counted, *columns):
+    """The result of a table pass, written once; the rows it counts are taken in the same pass and written beside it."""
+    seen, folder = Observation(), session.run_folder(spark, name)
+    df.observe(seen, F.count_if(counted).alias("rows")).select(*columns).write.parquet(f"{folder}/table")
+    count = spark.createDataFrame([(name, seen.get["rows"])], "pass string, value bigint")
+    count.write.parquet(f"{folder}/count")
+    return spark.read.parquet(f"{folder}/table")
+
+
 def run_classify_job_sectors(spark, data_dir):
-    """Missing sectors of active listings filled by the table-side rules."""
-    return K.classify_job_sectors(_jobs(spark, data_dir)).select("id", "sector")
+    """Missing sectors of active listings filled by the table-side rules; counts the active ones with a sector."""
+    filled = K.classify_job_sectors(_jobs(spark, data_dir))
+    return _counted(spark, filled, "classify_job_sectors", is_true("is_active") & F.col("sector").isNotNull(),
+                    "id", "sector")
 
 
 def run_classify_entry_levels(spark, data_dir):
-    """Missing entry-level flags of active listings filled, unclear ones as entry level."""
-    return K.classify_entry_levels(_jobs(spark, data_dir)).select("id", "is_entry_level")
+    """Missing entry-level flags of active listings filled, unclear ones as entry level; counts the active entry-level ones."""
+    filled = K.classify_entry_levels(_jobs(spark, data_dir))
+    return _counted(spark, filled, "classify_entry_levels", is_true("is_active") & is_true("is_entry_level"),
+                    "id", "is_entry_level")
 
 
 def run_classify_experience_levels(spark, data_dir):
@@ -429,8 +443,9 @@ run_deactivate_remaining_feeds = _pass("deactivate_remaining_feeds", "is_active"
 
 
 def run_cleanup_non_us_jobs(spark, data_dir):
-    """Active listings outside the US soft-deleted."""
-    return C.cleanup_non_us_jobs(_jobs(spark, data_dir)).select("id", "is_active", "changed")
+    """Active listings outside the US soft-deleted, and counted."""
+    return _counted(spark, C.cleanup_non_us_jobs(_jobs(spark, data_dir)), "cleanup_non_us_jobs", F.col("changed"),
+                    "id", "is_active", "changed")
 
 
 def run_deactivate_missing_country(spark, data_dir):
@@ -449,8 +464,9 @@ def run_dedup_by_fingerprint(spark, data_dir):
 
 
 def run_dedup_by_title_state(spark, data_dir):
-    """Active duplicates sharing a title-and-state key soft-deleted, best source kept."""
-    return D.dedup_by_title_state(_jobs(spark, data_dir)).select("id", "is_active", "changed")
+    """Active duplicates sharing a title-and-state key soft-deleted, best source kept; counts the deleted ones."""
+    return _counted(spark, D.dedup_by_title_state(_jobs(spark, data_dir)), "dedup_by_title_state", F.col("changed"),
+                    "id", "is_active", "changed")
 
 
 def run_duplicate_cluster_report(spark, data_dir):
@@ -706,3 +722,18 @@ def run_publish_weekly_digest(spark, data_dir, as_of=AS_OF):
         RD.render_digest(jobs, picks, as_of, html).write.parquet(f"{folder}/{name}")
     G.mark_sent(picks, as_of).write.parquet(f"{folder}/network_picks")
     return spark.read.parquet(f"{folder}/network_picks").select("id", "in_issue", "included", "updated_at")
+
+
+# ------------------------------------------------------ raw records and fields
+
+
+def run_archive_raw_records(spark, data_dir):
+    """Complete raw record of every landed item, to parse postings again after the rules change."""
+    session.prepare(spark)
+    return archive_raw_records(_pages(spark, data_dir))
+
+
+def run_feed_schema_drift(spark, data_dir):
+    """Every field that the JSON feeds send, with its types and the batches that show it."""
+    session.prepare(spark)
+    return feed_schema_drift(_pages(spark, data_dir))
