@@ -1,17 +1,19 @@
 """A class-based bigram language model that scores documents.
 
-Frequent words are clustered by exchange: each in turn moves to the class that raises the
-likelihood of the corpus most.  A text's probability is the product of class transitions
-and of word emissions from their class.  All other words share one class, whose emissions
-follow the words' own counts.
-
-Frequent words' counts travel to the tasks in a table of fixed size.  Counts of rare words
-have no bound, so rare tokens are joined with them in Spark.
+The most frequent words are clustered by exchange: each in turn moves to the class that
+raises the likelihood of the corpus most.  Every other word of the vocabulary then joins the
+class that fits the words around it best: each of its occurrences votes, and most votes win.
+A text's probability is the product of class transitions and of word emissions from their
+class.  Words seen once, or too rarely for the vocabulary, say nothing about their company;
+they share one class with unseen words, whose emissions follow the words' own counts.
+
+The vocabulary travels to the tasks in a table of fixed size.  Counts of rare words have no
+bound, so rare tokens are joined with them in Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,22 +65,62 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each of the sorted ``words`` follows another; the last two rows and columns are other words and ends."""
-    size = len(words) + 2
-
+def _counted(texts: DataFrame, size: int, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all texts of ``count``, which turns tokens into cells of a table of ``size``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
+        total = np.zeros(size, np.int64)
         for _, _, found, _ in _slices(batches, 0):
-            symbol = np.where(found == _END, size - 1, _find(words, found))
-            total += np.bincount(np.append(size - 1, symbol[:-1]) * size + symbol, minlength=size * size)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
+            total += np.bincount(count(found), minlength=size)
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], names=["cell", "n"])
+
+    return _table(texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), size)
+
+
+def _table(cells: DataFrame, size: int) -> np.ndarray:
+    rows, out = cells.toArrow(), np.zeros(size)
+    out[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return out
+
+
+def count_pairs(texts: DataFrame, words: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
+    """How often each of the sorted ``words`` follows another; the last two rows and columns are other words and ends.
+
+    With ``group``, the class of each of these symbols, classes are counted instead.
+    """
+    group = np.arange(len(words) + 2) if group is None else group
+    size = int(group.max()) + 1
 
-    counted = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size * size)
-    out[counted["pair"].to_numpy()] = counted["n"].to_numpy()
-    return out.reshape(size, size)
+    def pairs(found: np.ndarray) -> np.ndarray:
+        symbol = group[np.where(found == _END, len(words) + 1, _find(words, found))]
+        return np.append(group[-1], symbol[:-1]) * size + symbol
+
+    return _counted(texts, size * size, pairs).reshape(size, size)
+
+
+def join_classes(texts: DataFrame, words: np.ndarray, clustered: np.ndarray, group: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Class of each of the sorted ``words``: its own if it is ``clustered``, else the one that fits its neighbours best."""
+    classes = len(move) - 2
+    fits = (move[:, None, :classes] + move.T[None, :, :classes]).argmax(axis=2)  # by the classes before and after
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(words) * classes, np.int32)
+        for _, _, found, _ in _slices(batches, 0):
+            symbol = np.where(found == _END, len(clustered) + 1, _find(clustered, found))
+            kind = np.concatenate((group[-1:], group[symbol], group[-1:]))
+            at = _find(words, found)
+            other = np.flatnonzero((symbol == len(clustered)) & (at < len(words)))
+            cell, n = np.unique(at[other] * classes + fits[kind[other], kind[other + 2]], return_counts=True)
+            total[cell] += n.astype(np.int32)
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell].astype(np.int64))], names=["cell", "n"])
+
+    votes = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    word = F.floor(F.col("cell") / classes)
+    best = votes.groupBy(word.alias("cell")).agg(F.max(F.struct("n", (-F.col("cell")).alias("first"))).alias("best"))
+    joined = _table(best.select("cell", F.pmod(-F.col("best.first"), F.lit(classes)).alias("n")), len(words)).astype(np.int64)
+    joined[_find(words, clustered)] = group[:-2]
+    return joined
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -129,37 +171,48 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
 class ClassModel:
     """Counts of the training tokens and the class bigram model over them."""
 
-    def __init__(self, texts: DataFrame, classes: int = 32, clustered_words: int = 1000, known_words: int = 1 << 17):
-        """Learn from one binary text column.  The three sizes bound what tasks and driver hold."""
+    def __init__(self, texts: DataFrame, classes: int = 32, clustered_words: int = 1000, known_words: int = 1 << 18):
+        """Learn from one binary text column.
+
+        Of the words seen at least twice, the most frequent ``known_words`` are the vocabulary,
+        all of which get a class.  The three sizes bound what tasks and driver hold.
+        """
         self.counts = materialize(count_words(texts), texts.sparkSession, "word-counts")
         row = self.counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.total, self.distinct = int(row[0]), int(row[1])
-        top = self.counts.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
+        ends = self.counts.where(F.col("word") == int(_END.astype(np.int64))).first()
+        top = (self.counts.where((F.col("n") > 1) & (F.col("word") != int(_END.astype(np.int64))))
+               .orderBy(F.desc("n"), "word").limit(known_words).toArrow())
         word, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
         order = np.argsort(word)
-        self.words, self.n = word[order], np.append(n[order], 0)
-        self.clustered = np.sort(word[word != _END][:clustered_words])
-        pairs = count_pairs(texts, self.clustered)
-        self.group = exchange_classes(pairs, classes)
+        self.words = word[order]
+        self.n = np.concatenate((n[order], [0, ends["n"] if ends else 0]))  # then other words and ends
+        clustered = np.sort(word[:clustered_words])
+        pairs = count_pairs(texts, clustered)
+        group = exchange_classes(pairs, classes)
         between = np.zeros((classes + 2, classes + 2))
-        np.add.at(between, (self.group[:, None], self.group[None, :]), pairs)
-        self.move = np.log10((between + 0.1) / (between.sum(axis=1, keepdims=True) + 0.1 * len(between)))
-        emitted = self.n[_find(self.words, self.clustered)]
-        size = np.bincount(self.group[:-2], emitted, classes + 2)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            self.emit = np.log10(emitted / size[self.group[:-2]])
-        ends = int(self.n[_find(self.words, np.array([_END]))][0])
-        self.rare_total = self.total - ends - int(emitted.sum()) + 0.5 * (self.distinct - bool(ends) - len(self.clustered) + 1)
+        np.add.at(between, (group[:, None], group[None, :]), pairs)
+        joined = join_classes(texts, self.words, clustered, group, _transitions(between))
+        self.group = np.append(joined, [classes, classes + 1])
+        self.move = _transitions(count_pairs(texts, self.words, self.group))
+        size = np.bincount(joined, self.n[:-2], classes)
+        self.emit = np.append(np.log10(self.n[:-2] / size[joined]), [0.0, 0.0])
+        self.rare_total = self.total - int(self.n.sum()) + 0.5 * (self.distinct - bool(ends) - len(self.words) + 1)
         self.base_total = self.total + 0.5 * (self.distinct + 1)
 
 
+def _transitions(between: np.ndarray) -> np.ndarray:
+    """Smoothed log10 probabilities of the class that follows each class."""
+    return np.log10((between + 0.1) / (between.sum(axis=1, keepdims=True) + 0.1 * len(between)))
+
+
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score (log10 probabilities) of every row.
 
     ``base_score`` treats tokens as independent.  A null text counts as empty and is
     scored for its end alone; rows that repeat are scored each.
     """
-    words, n, clustered, group = model.words, model.n, model.clustered, model.group
+    words, n, group = model.words, model.n, model.group
     move, emit, base_total, rare_total = model.move, model.emit, model.base_total, model.rare_total
     names = ["row", "doc_id", "word", "n", "n_tokens", "n_known", "base_score", "score"]
 
@@ -167,23 +220,20 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         row = TaskContext.get().partitionId() << 36
         for batch, first, found, owner in _slices(batches, 1):
             texts = int(owner[-1]) + 1
-            at, end = _find(words, found), found == _END
-            count, known = n[at], at < len(words)
-            symbol = np.where(end, len(clustered) + 1, _find(clustered, found))
-            kind = group[symbol]
+            at = np.where(found == _END, len(words) + 1, _find(words, found))
+            count, known = n[at], at != len(words)
+            kind = group[at]
             heads = np.flatnonzero(np.diff(owner, prepend=-1))
             previous = np.append(0, kind[:-1])
             previous[heads] = group[-1]
-            log_p = move[previous, kind] + np.append(emit, [0.0, 0.0])[symbol]
-            rare = symbol == len(clustered)
-            log_p[rare & known] += np.log10((count[rare & known] + 0.5) / rare_total)
+            log_p = move[previous, kind] + emit[at]
             base = np.where(known, np.log10((count + 0.5) / base_total), 0)
             add = lambda x: pa.array(np.bincount(owner, x, texts))
             null = lambda kind, size: pa.nulls(size, kind)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(texts)), batch.column(0).slice(first, texts), null(pa.int64(), texts),
                  null(pa.int64(), texts), pa.array(np.bincount(owner, minlength=texts)),
-                 pa.array(np.bincount(owner[known], minlength=texts)), add(base), add(log_p)], names=names)
+                 pa.array(np.bincount(owner[count > 0], minlength=texts)), add(base), add(log_p)], names=names)
             # Tokens that the table lacks, by text and word.
             order = np.flatnonzero(~known)
             order = order[np.lexsort((found[order], owner[order]))]
