@@ -6,7 +6,7 @@ merge.  Top-k reports sort only the grouped result, never the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstream.functions import vocab
@@ -321,19 +321,19 @@ def org_type_term_audit(jobs: DataFrame) -> DataFrame:
                                for cls, found in vocab.ORG_TYPE_TERMS.items() for t in dict.fromkeys(found)]))
     terms = jobs.sparkSession.range(1).select(terms)
 
-    def hits(cls: str) -> DataFrame:
+    def hits(cls: str) -> Column:
         listed = F.array(*[F.struct(F.lit(t).alias("term"), F.regexp_replace(F.lit(t), word, f"{mark}$1{mark}").alias("marked"))
                            for t in dict.fromkeys(vocab.ORG_TYPE_TERMS[cls])])
-        found = F.filter(listed, lambda t: F.col("text").contains(t["term"]))
-        alone = (F.size("found") == 1) & (F.col("decided") == cls)
-        return rows.select("marked", "decided", found.alias("found")).select(
-            alone.alias("decisive"), F.explode(F.transform("found", lambda t: F.struct(
-                t["term"].alias("term"), (~F.col("marked").contains(t["marked"])).alias("embedded")))).alias("hit")).select(
-            F.lit(cls).alias("org_type"), "hit.term", "decisive", "hit.embedded")
-
-    found = None
-    for cls in vocab.ORG_TYPE_TERMS:
-        found = hits(cls) if found is None else found.unionByName(hits(cls))
+        return F.filter(listed, lambda t: F.col("text").contains(t["term"])).alias(cls)
+
+    def judged(cls: str) -> Column:
+        alone = (F.size(cls) == 1) & (F.col("decided") == cls)
+        return F.transform(cls, lambda t: F.struct(
+            F.lit(cls).alias("org_type"), t["term"].alias("term"), alone.alias("decisive"),
+            (~F.col("marked").contains(t["marked"])).alias("embedded")))
+
+    classes = list(vocab.ORG_TYPE_TERMS)
+    found = rows.select("marked", "decided", *map(hits, classes)).select(F.inline(F.concat(*map(judged, classes))))
     counts = found.groupBy("org_type", "term").agg(
         F.count("*").alias("hits"), F.count_if("decisive").alias("decisive"), F.count_if("embedded").alias("embedded"))
     return terms.join(counts, ["org_type", "term"], "left").na.fill(0)

@@ -268,7 +268,7 @@ RAW_DATE = {
 
 
 def run_parse_locations(spark, data_dir):
-    """City and state code parsed from each item's free-text location."""
+    """City and state code parsed from the free-text location of each item that its reader accepts."""
     texts = split_pages(_pages(spark, data_dir), list(RAW_LOCATION))
     out = None
     for feed, raw_fn in RAW_LOCATION.items():
@@ -276,9 +276,8 @@ def run_parse_locations(spark, data_dir):
         state = location_state(raw)
         if feed == "adzuna":
             state = state_from_area(state, F.col("item.location.area"))
-        df = accepted_items(texts, feed).select("page_id", "item_pos", raw.alias("raw"),
-                                                location_city(raw).alias("location_city"),
-                                                state.alias("location_state"))
+        df = accepted_items(texts, feed).where("_reject IS NULL").select(
+            "page_id", "item_pos", raw.alias("raw"), location_city(raw).alias("location_city"), state.alias("location_state"))
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -299,13 +298,13 @@ def run_parse_salaries(spark, data_dir):
 
 
 def run_parse_feed_timestamps(spark, data_dir):
-    """Posting dates of every item parsed from ISO or RFC 822 text into UTC."""
+    """Posting dates of every item that its reader accepts, parsed from ISO or RFC 822 text into UTC."""
     texts = split_pages(_pages(spark, data_dir), list(RAW_DATE))
     out = None
     for feed, raw_fn in RAW_DATE.items():
         raw = raw_fn(F.col("item"))
-        df = accepted_items(texts, feed).select(F.lit(feed).alias("source"), "page_id", "item_pos",
-                                                raw.alias("raw"), feed_timestamp(raw).alias("posted_date"))
+        df = accepted_items(texts, feed).where("_reject IS NULL").select(
+            F.lit(feed).alias("source"), "page_id", "item_pos", raw.alias("raw"), feed_timestamp(raw).alias("posted_date"))
         out = df if out is None else out.unionByName(df)
     return out
 
