@@ -24,7 +24,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstream.llm.settings import prepare_corpus
@@ -45,6 +45,12 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(rest[:cut].split("."))) + ")" + rest[cut:]
 
 
+def shared_path(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system named, as Spark resolves it, so tasks on any machine open the same one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
@@ -184,39 +190,64 @@ class IndexReader:
                 yield from lines[bisect_left(keys, low):bisect_right(keys, high)]
 
 
-def look_up(requests: DataFrame, index_folder: str, files: list[tuple[str, int, str]], archive_folder: str) -> DataFrame:
-    """Find requests (key, id) in the index, read their records back and check the payloads.
+_RECORD = ("page_id long, record_id string, record_type string, refers_to_id string, header_digest string, "
+           "digest string, bytes long, agrees boolean")
+
 
-    Returns the captures with a column ``intact``: whether the record that was read agrees
-    with the index, and a payload also with its digest.
+def look_up(requests: DataFrame, index_folder: str, files: list[tuple[str, int, str]], archive_folder: str) -> DataFrame:
+    """Find requests (key, id) in the index, and read their records and the payloads these stand for.
+
+    Returns per capture, all from the archives: page_id, payload_bytes and payload_digest (of
+    the payload as read; a revisit's is its response's, read once), record_type, refers_to
+    (the response's page_id) and intact: whether the payload is there, has the digest that
+    the record states, and the record is the one that the index names.  Where a payload can't
+    be read, its size is null and its digest the one stated.  A revisit's response must be
+    among the requests.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = IndexReader(index_folder, files)
         archive = IndexReader(archive_folder, [])
+        names = [c.split()[0] for c in _RECORD.split(", ")]
+        kinds = [{"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}[c.split()[1]] for c in _RECORD.split(", ")]
         for batch in batches:
-            rows = [c for key, i in zip(*(c.to_pylist() for c in batch.columns)) for c in index.find(key, i)]
-            intact = []
-            for row in rows:
-                c = dict(zip(_NAMES, row))
-                headers, payload = read_record(archive._range(c["file"], c["offset"], c["length"]))
-                good = headers["WARC-Type"] == c["record_type"] and headers["WARC-Payload-Digest"] == f"sha1:{c['payload_digest']}"
-                if c["record_type"] == "response":
-                    good &= (base64.b32encode(hashlib.sha1(payload).digest()).decode() == c["payload_digest"]
-                             and len(payload) == c["payload_bytes"])
-                intact.append(good)
+            rows = []
+            for key, i in zip(*(c.to_pylist() for c in batch.columns)):
+                for line in index.find(key, i):
+                    c = dict(zip(_NAMES, line))
+                    try:
+                        headers, payload = read_record(archive._range(c["file"], c["offset"], c["length"]))
+                    except (OSError, EOFError, zlib.error):  # damaged: only the index knows of it
+                        rows.append((c["page_id"], None, c["record_type"], None, c["payload_digest"], None, None, False))
+                        continue
+                    stated, kind = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"]
+                    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if kind == "response" else None
+                    rows.append((c["page_id"], headers["WARC-Record-ID"], kind, headers.get("WARC-Refers-To"), stated, digest,
+                                 len(payload), (kind, stated) == (c["record_type"], c["payload_digest"])))
             if rows:
-                found = _batch(rows)
-                yield pa.RecordBatch.from_arrays([*found.columns, pa.array(intact)], names=[*_NAMES, "intact"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+    spark = requests.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = requests.select("key", "id").distinct().repartitionByRange(tasks, "key", "id").sortWithinPartitions("key", "id")
+    records = materialize(spread.mapInArrow(run, _RECORD), spark, "records-read")
+    responses = records.where("record_type = 'response'")
+    held = responses.groupBy(F.col("record_id").alias("refers_to_id"), "header_digest").agg(
+        F.min("page_id").alias("refers_to"), F.min("digest").alias("held_digest"), F.min("bytes").alias("held_bytes"))
+    revisits = records.where("record_type != 'response'").join(held, ["refers_to_id", "header_digest"], "left")
+
+    def result(rows: DataFrame, size: str, digest: str, refers_to: Column) -> DataFrame:
+        good = F.col("agrees") & F.coalesce(F.col(digest) == F.col("header_digest"), F.lit(False))
+        return rows.select("page_id", F.col(size).alias("payload_bytes"), F.coalesce(digest, "header_digest").alias("payload_digest"),
+                           "record_type", refers_to.alias("refers_to"), good.alias("intact"))
 
-    spread = requests.select("key", "id").distinct().repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
-    return spread.mapInArrow(run, CAPTURES + ", intact boolean")
+    return result(responses, "bytes", "digest", F.lit(None).cast("long")).unionByName(
+        result(revisits, "held_bytes", "held_digest", F.col("refers_to")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, index the captures, and read each back through the index."""
     prepare_corpus(spark)
-    archive, index = run_folder(spark, "archive"), run_folder(spark, "capture-index")
+    archive, index = (shared_path(spark, run_folder(spark, name)) for name in ("archive", "capture-index"))
     captures = write_archives(load(spark, data_dir, "pages"), archive)
-    files = write_index(captures, index)
-    return look_up(captures, index, files, archive).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+    files = write_index(captures, index, files=64 + captures.count() // 1_000_000)
+    return look_up(captures, index, files, archive)
