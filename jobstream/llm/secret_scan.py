@@ -2,8 +2,8 @@
 
 The formats of known credentials (their characters reduced to classes) go into a prefix
 tree with counts.  States whose next characters and endings agree within statistical
-bounds are merged, which generalises the tree to a probabilistic automaton.  A second
-automaton learns ordinary long tokens.  Every other long token is then scored by how much
+bounds are merged, which generalises the tree to a probabilistic automaton.  Two more
+automata learn ordinary long tokens: words and plain numbers.  Every other long token is then scored by how much
 likelier its format is as a credential.
 """
 
@@ -23,6 +23,7 @@ from jobstream.llm.settings import prepare_corpus
 from jobstream.session import load, materialize
 
 KINDS = ("assign", "access", "hex")
+ORDINARY = ("word", "number")
 LEARNT = "format"
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -56,6 +57,12 @@ def other_tokens(text: str, known: list[tuple[int, int, int, str]]) -> Iterator[
             yield m.start(), m.end(), m[0]
 
 
+def ordinary_kind(token: str) -> str | None:
+    """A token that doesn't mix letters and digits is a word or a number, whatever joins its parts."""
+    letters, digits = any(map(str.isalpha, token)), any(map(str.isdigit, token))
+    return None if letters == digits else ORDINARY[digits]
+
+
 def token_format(token: str) -> str:
     """Letters and digits reduced to their class."""
     return token.translate(_CLASSES)
@@ -137,9 +144,9 @@ class Automaton:
 class FormatModel:
     """Automata of credentials, by kind, and of ordinary tokens."""
 
-    def __init__(self, credentials: dict[str, dict[str, int]], ordinary: dict[str, int]):
+    def __init__(self, credentials: dict[str, dict[str, int]], ordinary: dict[str, dict[str, int]]):
         self.credentials = [Automaton(strings) for _, strings in sorted(credentials.items()) if strings]
-        self.ordinary = Automaton(ordinary)
+        self.ordinary = [Automaton(strings) for _, strings in sorted(ordinary.items()) if strings] or [Automaton({})]
         self.known: dict[str, float] = {}
 
     def score(self, token: str) -> float:
@@ -149,15 +156,17 @@ class FormatModel:
             if len(self.known) > 100_000:
                 self.known.clear()
             best = max((a.log_likelihood(form) for a in self.credentials), default=-math.inf)
-            self.known[form] = best - self.ordinary.log_likelihood(form)
+            self.known[form] = best - max(a.log_likelihood(form) for a in self.ordinary)
         return self.known[form]
 
 
-def learn_formats(docs: DataFrame, sample_docs: int = 20_000, formats: int = 400) -> FormatModel:
+def learn_formats(docs: DataFrame, sample_docs: int = 20_000, formats: int = 400, longest: int = 512) -> FormatModel:
     """Learn at most ``formats`` formats a kind, the most frequent and of equals a choice by hash.
 
     Credentials are what the fixed patterns find in all documents; ordinary tokens are long
-    tokens of letters only, from about ``sample_docs`` documents picked by hash.  A corpus without credentials gives a model that finds nothing.
+    words and plain numbers, from about ``sample_docs`` documents picked by hash.  Strings of
+    more than ``longest`` characters aren't learnt from, though they are scored.  A corpus
+    without credentials gives a model that finds nothing.
     """
     rows = docs.count()
     share = min(1.0, sample_docs / max(rows, 1))
@@ -169,20 +178,21 @@ def learn_formats(docs: DataFrame, sample_docs: int = 20_000, formats: int = 400
                 known = known_secrets(text or "")
                 seen.update((KINDS[k], token_format(secret)) for _, k, _, secret in known)
                 if picked:
-                    seen.update(("", token_format(t)) for _, _, t in other_tokens(text or "", known) if t.isalpha())
+                    seen.update((kind, token_format(t)) for _, _, t in other_tokens(text or "", known)
+                                if (kind := ordinary_kind(t)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in seen], pa.string()), pa.array([f for _, f in seen], pa.string()),
                  pa.array(list(seen.values()), pa.int64())], names=["kind", "format", "n"])
 
     picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20)
-    counted = (docs.select("text", picked.alias("picked")).mapInArrow(run, "kind string, format string, n long").where(F.length("format") <= 512)
+    counted = (docs.select("text", picked.alias("picked")).mapInArrow(run, "kind string, format string, n long").where(F.length("format") <= longest)
                .groupBy("kind", "format").agg(F.sum("n").alias("n")))
     counted = materialize(counted, docs.sparkSession, "secret-formats")
     learnt: dict[str, dict[str, int]] = {}
-    for kind in ("", *KINDS):
+    for kind in (*ORDINARY, *KINDS):
         top = counted.where(F.col("kind") == kind).orderBy(F.desc("n"), F.xxhash64("format"), "format").limit(formats).collect()
         learnt[kind] = {r.format: r.n for r in top}
-    return FormatModel({k: v for k, v in learnt.items() if k}, learnt[""])
+    return FormatModel({k: learnt[k] for k in KINDS}, {k: learnt[k] for k in ORDINARY})
 
 
 def scan_documents(docs: DataFrame, model: FormatModel, least_score: float = 5.0) -> DataFrame:
